@@ -1,0 +1,71 @@
+"""Run a streaming query over a captured table, chunk by chunk, restarting between chunks.
+
+Offline, the message bus is replaced by a folder of Parquet files. The
+captured table is cut into ``chunks`` ranges of arrival time; each range is
+appended to the input folder and the query is (re)started from its checkpoint
+with an ``availableNow`` trigger, which processes exactly the new files. Every
+chunk therefore exercises a stop and a restart, and arrival order between
+chunks is kept. Sinks are Parquet file sinks (exactly-once through their
+commit log) or ``foreachBatch`` writers that overwrite one folder per batch id.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from millstream.functions.time import micros
+from millstream.session import new_run_dir
+
+
+def replay(spark: SparkSession, table: DataFrame, arrival_col: str, name: str,
+           start: Callable[[DataFrame, str, str], DataStreamWriter], chunks: int = 4) -> str:
+    """Stream ``table`` in arrival order through the query built by ``start``.
+
+    ``start(stream, out_path, checkpoint)`` returns a configured writer (not
+    started). Returns the output folder.
+    """
+    run = new_run_dir(spark, name)
+    stage, inbox, ckpt, out = (f"{run}/stage", f"{run}/inbox", f"{run}/checkpoint", f"{run}/out")
+    bounds = table.agg(F.min(micros(arrival_col)).alias("lo"), F.max(micros(arrival_col)).alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None:
+        lo, hi = 0, 0
+    width = max(1, (hi - lo + chunks) // chunks)
+    staged = table.withColumn("_chunk", F.floor((micros(arrival_col) - F.lit(lo)) / F.lit(width)).cast("int"))
+    staged.write.mode("overwrite").partitionBy("_chunk").parquet(stage)
+    for i in range(chunks):
+        part = spark.read.parquet(stage).where(F.col("_chunk") == i).drop("_chunk")
+        part.select(*table.columns).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(table.schema).parquet(inbox)
+        query = start(stream, out, ckpt).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
+        query.awaitTermination()
+    return out
+
+
+def per_batch_writer(out: str, fn: Callable[[DataFrame, int], dict[str, DataFrame]]):
+    """foreachBatch function writing each named result to ``out/<name>/batch_id=<id>`` (overwrite).
+
+    Re-running a batch after a failure rewrites the same folders, so every
+    batch lands exactly once.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for name, df in fn(batch, batch_id).items():
+            writer = df.write.mode("overwrite")
+            if "day" in df.columns:
+                writer = writer.partitionBy("day")
+            writer.parquet(f"{out}/{name}/batch_id={batch_id}")
+        batch.unpersist()
+    return write
+
+
+def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a sink folder (all batches)."""
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
