@@ -87,10 +87,14 @@ def classify_records(records: DataFrame) -> DataFrame:
 
 def explode_readings(classified: DataFrame) -> DataFrame:
     """Valid records -> one row per reading, in the canonical readings layout."""
-    ok = classified.where(F.col("reason") == "ok")
-    per_sensor = ok.select(
+    # No filter on the parsed columns: Catalyst would push it below the projection
+    # and re-evaluate from_json inside it. Invalid records explode a null map, and
+    # explode_outer keeps the optimizer from inferring such a filter itself; the
+    # null rows it leaves are dropped after the generator.
+    valid_data = F.when(F.col("reason") == "ok", F.col("data"))
+    per_sensor = classified.select(
         "topic", "kafka_partition", F.col("msg_offset").alias("seq"), "device_id", "metadata",
-        "kafka_ts", F.explode("data").alias("sensor", "_readings"))
+        "kafka_ts", F.explode_outer(valid_data).alias("sensor", "_readings")).where(F.col("sensor").isNotNull())
     rows = per_sensor.select(
         "*", F.posexplode("_readings").alias("pos", "_r")).drop("_readings")
     return rows.select(
@@ -115,8 +119,15 @@ def parse_envelopes(msgs: DataFrame, dedup: bool = True) -> tuple[DataFrame, Dat
 
 
 def envelope_readings(msgs: DataFrame) -> DataFrame:
-    """Readings of all valid records, each bus record counted once."""
-    return parse_envelopes(msgs)[0]
+    """Readings of all valid records, each bus record counted once.
+
+    Records are parsed where they are read and copies are removed afterwards,
+    on the reading key: copies are identical, so they give identical readings.
+    The de-duplicating shuffle then carries only the reading columns a query
+    uses (Catalyst prunes the rest) instead of the raw JSON with its
+    kilobyte-long notes.
+    """
+    return explode_readings(classify_records(msgs)).dropDuplicates(READING_KEY)
 
 
 def message_stats(msgs: DataFrame) -> DataFrame:
