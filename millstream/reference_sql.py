@@ -3,4 +3,54 @@
 Each entry runs over views named after the captured tables.
 """
 
-QUERIES: dict[str, str] = {}
+# One row per bus record with the number of copies captured.
+DEDUP_ENVELOPE_RECORDS = """
+SELECT topic, kafka_partition, msg_offset, any_value(msg_key) AS msg_key, any_value(value) AS value,
+       min(kafka_ts) AS kafka_ts, count(*) AS copies
+FROM envelope_msgs
+GROUP BY topic, kafka_partition, msg_offset
+"""
+
+# Records of the merged topics, each once.
+MERGE_STREAMS = """
+SELECT DISTINCT topic, kafka_partition, msg_offset, msg_key, value
+FROM envelope_msgs
+WHERE topic IN ('edge.raw', 'edge.sim', 'edge.opcua')
+"""
+
+# One reading per register word.
+MODBUS_REGISTER_READINGS = """
+SELECT read_id, CAST(i - 1 AS INTEGER) AS pos, gateway || '/' || CAST(unit AS VARCHAR) AS device_id,
+       topic AS sensor, method, CAST(start_address + i - 1 AS INTEGER) AS address, ts,
+       CAST(registers[i] AS DOUBLE) AS value
+FROM register_reads, range(1, CAST(coalesce(len(registers), 0) + 1 AS BIGINT)) AS r(i)
+"""
+
+# Latest sample of every node with a value.
+LATEST_NODE_VALUES = """
+SELECT node_id, arg_max(source_ts, (source_ts, sample_id)) AS last_ts,
+       arg_max(sample_id, (source_ts, sample_id)) AS sample_id,
+       arg_max(value, (source_ts, sample_id)) AS value
+FROM node_samples
+WHERE value IS NOT NULL AND len(value) > 0
+GROUP BY node_id
+"""
+
+# Browse paths from the root.
+OPCUA_NODE_PATHS = """
+WITH RECURSIVE walk(node_id, path, depth) AS (
+  SELECT node_id, name, 0 FROM node_tree WHERE node_id = 'i=84'
+  UNION ALL
+  SELECT c.node_id, w.path || '/' || c.name, w.depth + 1
+  FROM walk w JOIN node_tree c ON c.parent_id = w.node_id
+)
+SELECT node_id, path, CAST(depth AS INTEGER) AS depth FROM walk
+"""
+
+QUERIES: dict[str, str] = {
+    "dedup_envelope_records": DEDUP_ENVELOPE_RECORDS,
+    "merge_streams": MERGE_STREAMS,
+    "ingest_modbus_registers": MODBUS_REGISTER_READINGS,
+    "latest_node_values": LATEST_NODE_VALUES,
+    "opcua_node_paths": OPCUA_NODE_PATHS,
+}
