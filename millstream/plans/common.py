@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.sources.envelopes import envelope_readings
-from millstream.sources.tables import read_table
+from millstream.sources.tables import read_table, spread
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings of the envelope capture, each bus record once."""
-    return envelope_readings(read_table(spark, base, "envelope_msgs"))
+    return envelope_readings(spread(read_table(spark, base, "envelope_msgs")))
 
 
 def numeric_readings(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millstream.plans.common import readings
 from millstream.plans.flow import run_flow
 from millstream.sources import envelopes
-from millstream.sources.tables import read_table
+from millstream.sources.tables import read_table, spread
 
 # Demo flow: mean per 5 s window, 'temp' as last value, 'door' passed through.
 DEMO_FLOW = [
@@ -81,6 +81,6 @@ def apply_user_step(records: DataFrame, step, value_col: str = "value") -> DataF
 
 def user_step_flow(spark: SparkSession, base: str) -> DataFrame:
     """Valid envelope records after the example user step."""
-    recs = envelopes.classify_records(envelopes.dedup_records(read_table(spark, base, "envelope_msgs")))
+    recs = envelopes.classify_records(envelopes.dedup_records(spread(read_table(spark, base, "envelope_msgs"))))
     ok = recs.where(recs.reason == "ok").select("topic", "kafka_partition", "msg_offset", "value")
     return apply_user_step(ok, celsius_to_kelvin_step)

@@ -35,6 +35,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the input has fewer splits than slots.
+
+    A capture delivered as a few large, unsplittable files would otherwise be
+    parsed by a few tasks. With many input files (the normal case on a cluster)
+    the frame is returned unchanged and no shuffle is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read files of captured table ``name`` under ``path`` as a stream."""
     reader = spark.readStream.schema(SCHEMAS[name])
