@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# JSON output keeps null fields as null instead of dropping the key.
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
 from millstream.functions.time import parse_utc_timestamp, utc_date
 from millstream.operators import rules
 from millstream.sources.records import parse_records
@@ -70,10 +73,10 @@ def route_rule_sets(spark: SparkSession, base: str) -> DataFrame:
     facts = read_table(spark, base, "fact_msgs")
     parts = graded_parts(facts.where(F.col("topic").isin(PART_TOPICS))).select(
         "msg_id", "topic", "out_topic", "id",
-        F.to_json(F.struct(*[F.col(c) for c in PART_COLUMNS[1:]])).alias("record"))
+        F.to_json(F.struct(*[F.col(c) for c in PART_COLUMNS[1:]]), KEEP_NULLS).alias("record"))
     products = checked_products(facts).select(
         "msg_id", "topic", F.lit(CHECKED_TOPIC).alias("out_topic"), "id",
-        F.to_json(F.struct(*[F.col(c) for c in PRODUCT_COLUMNS[1:]])).alias("record"))
+        F.to_json(F.struct(*[F.col(c) for c in PRODUCT_COLUMNS[1:]]), KEEP_NULLS).alias("record"))
     return parts.unionByName(products)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# JSON output keeps null fields as null instead of dropping the key.
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
 RAW_SCHEMA = "metadata string, data map<string, array<string>>"
 
 
@@ -26,7 +29,7 @@ def to_documents(records: DataFrame, value_col: str = "value") -> DataFrame:
     merged = F.transform(keys, lambda k: F.transform(
         F.flatten(F.transform(F.filter(entries, lambda e: e["k"] == k), lambda e: e["v"])),
         lambda x: F.parse_json(x)))
-    data_json = F.to_json(F.map_from_arrays(keys, merged))
+    data_json = F.to_json(F.map_from_arrays(keys, merged), KEEP_NULLS)
     meta = F.coalesce(raw["metadata"], F.lit('""'))
     doc = F.concat(F.lit('{"data":'), data_json, F.lit(',"metadata":'), meta, F.lit("}"))
     return records.withColumn("doc", doc)
@@ -38,7 +41,7 @@ def to_webhook_bodies(records: DataFrame, value_col: str = "value") -> DataFrame
     meta = F.get_json_object(F.col(value_col), "$.metadata")
     nested = F.concat(F.lit('{"data":'), F.coalesce(data, F.lit("null")), F.lit(',"metadata":'),
                       F.coalesce(meta, F.lit("null")), F.lit("}"))
-    stringified = F.to_json(F.struct(data.alias("data"), meta.alias("metadata")))
+    stringified = F.to_json(F.struct(data.alias("data"), meta.alias("metadata")), KEEP_NULLS)
     return records.withColumns({"nested": nested, "stringified": stringified})
 
 

@@ -90,7 +90,8 @@ def envelope_readings(msgs: pd.DataFrame) -> pd.DataFrame:
                 rows.append({"topic": r.topic, "kafka_partition": int(r.kafka_partition),
                              "seq": int(r.msg_offset), "sensor": sensor, "pos": pos, "device_id": dev,
                              "ts": parse_ts(e["timestamp"]), "value": value_of(tok),
-                             "value_text": text_of(tok), "kafka_ts": r.kafka_ts})
+                             "value_text": text_of(tok), "kafka_ts": r.kafka_ts,
+                             "metadata": json.dumps(meta) if meta is not None else None})
     return pd.DataFrame(rows)
 
 
@@ -342,3 +343,94 @@ def sample_at_ticks(samples: pd.DataFrame, step_s: int) -> dict:
             out[(node, t)] = rows[i][0]
             t += step
     return out
+
+
+FOREIGN = {
+    "weather-gw": dict(value=["station", "reading", "val"], time=["station", "time"], name=(["station", "field"], "temp_out"),
+                       field="temp_out", data=None, meta="metadata"),
+    "line-scada": dict(value=["v"], time=["t"], name=None, field="line_value", data=["device", "series"], meta="metadata"),
+    "lab-bench": dict(value=["val"], time=["ts"], name=(["field"], "ph"), field="ph", data=["payload"], meta="meta"),
+}
+
+
+def _get(obj, path):
+    for step in path:
+        if not isinstance(obj, dict) or step not in obj:
+            return None, False
+        obj = obj[step]
+    return obj, True
+
+
+def foreign_points(msgs: pd.DataFrame) -> dict:
+    out = {}
+    for r in msgs.itertuples(index=False):
+        try:
+            b = json.loads(r.body)
+        except ValueError:
+            continue
+        pts = []
+        if r.source == "energy-meter":
+            t, ok = _get(b, ["meter", "ts"])
+            for f in ("p1", "p2", "p3"):
+                v, has = _get(b, ["meter", f])
+                if has:
+                    pts.append((f, 0, t, v))
+        elif r.source in FOREIGN:
+            spec = FOREIGN[r.source]
+            if spec["data"]:
+                lst, has = _get(b, spec["data"])
+                elems = list(enumerate(lst)) if has and isinstance(lst, list) else []
+            else:
+                elems = [(0, b)]
+            for i, e in elems:
+                if spec["name"]:
+                    nm, has = _get(e, spec["name"][0])
+                    if not has or nm != spec["name"][1]:
+                        continue
+                v, has = _get(e, spec["value"])
+                if not has:
+                    continue
+                t, _ = _get(e, spec["time"])
+                if isinstance(v, list):
+                    pts += [(spec["field"], j, t, x) for j, x in enumerate(v)]
+                else:
+                    pts.append((spec["field"], i, t, v))
+        for f, i, t, v in pts:
+            ts = parse_ts(t)
+            if ts is None:
+                continue
+            out[(int(r.msg_id), f, i)] = (ts, value_of(v))
+    return out
+
+
+def documents(msgs: pd.DataFrame) -> dict:
+    out = {}
+    for r in msgs.drop_duplicates(["topic", "kafka_partition", "msg_offset"]).itertuples(index=False):
+        reason, msg = classify(r.value)
+        if reason != "ok":
+            continue
+        data = {}
+        for k, arr in msg["data"].items():
+            data.setdefault(k.replace(".", "-"), []).extend(arr)
+        meta = msg["metadata"] if "metadata" in msg else ""
+        out[(r.topic, int(r.kafka_partition), int(r.msg_offset))] = {"data": data, "metadata": meta}
+    return out
+
+
+def pack(readings: pd.DataFrame) -> dict:
+    out = {}
+    rs = readings.copy()
+    rs["minute"] = rs["ts"].apply(lambda t: _us(t) // 60_000_000)
+    for (dev, minute), g in rs.groupby(["device_id", "minute"]):
+        rows = sorted(g.to_dict("records"), key=_order)
+        data, meta = {}, {}
+        for r in rows:
+            ts = pd.Timestamp(r["ts"])
+            data.setdefault(r["sensor"], []).append(
+                {"timestamp": ts.strftime("%Y-%m-%dT%H:%M:%S.%f"), "value": r["value_text"]})
+            m = json.loads(r["metadata"]) if r["metadata"] else {}
+            if isinstance(m, dict):
+                for k, v in m.items():
+                    meta.setdefault(k, v)
+        out[(dev, minute)] = {"metadata": meta, "data": data}
+    return out
