@@ -47,7 +47,52 @@ WITH RECURSIVE walk(node_id, path, depth) AS (
 SELECT node_id, path, CAST(depth AS INTEGER) AS depth FROM walk
 """
 
+# OPC UA samples as readings: scalars keep the node id, arrays one sensor per element.
+OPCUA_SAMPLE_READINGS = """
+SELECT sample_id, CAST(i - 1 AS INTEGER) AS pos, coalesce(parent_id, '') AS device_id,
+       CASE WHEN len(value) = 1 THEN node_id ELSE node_id || ' ' || CAST(i - 1 AS VARCHAR) END AS sensor,
+       source_ts AS ts, server_ts,
+       CASE WHEN isnan(value[i]) THEN NULL ELSE value[i] END AS value
+FROM node_samples, range(1, CAST(coalesce(len(value), 0) + 1 AS BIGINT)) AS r(i)
+"""
+
+# Register words whose value changed since the previous poll of the same address.
+MODBUS_POLL_CHANGES = """
+WITH regs AS (
+  SELECT read_id, CAST(i - 1 AS INTEGER) AS pos, gateway || '/' || CAST(unit AS VARCHAR) AS device_id,
+         topic AS sensor, CAST(start_address + i - 1 AS INTEGER) AS address, ts, CAST(registers[i] AS DOUBLE) AS value
+  FROM register_reads, range(1, CAST(coalesce(len(registers), 0) + 1 AS BIGINT)) AS r(i)
+), ordered AS (
+  SELECT *, lag(value) OVER (PARTITION BY device_id, sensor, address ORDER BY ts, read_id) AS prev,
+         row_number() OVER (PARTITION BY device_id, sensor, address ORDER BY ts, read_id) AS rn
+  FROM regs
+)
+SELECT read_id, pos, device_id, sensor, address, ts, value
+FROM ordered WHERE rn = 1 OR value IS DISTINCT FROM prev
+"""
+
+# Readable numeric variables reachable through folders and plain objects.
+SELECT_OPCUA_NODES = """
+WITH RECURSIVE reached(node_id, descend) AS (
+  SELECT node_id, true FROM node_tree WHERE node_id = 'i=84'
+  UNION ALL
+  SELECT c.node_id,
+         (c.type_definition = 'FolderType' AND c.name NOT IN ('Views', 'Types', 'AccessLevels', 'Server', 'MyObjects', 'StaticData'))
+         OR (c.type_definition = 'BaseObjectType' AND c.name NOT IN ('Server', 'Views', 'Types', 'MyObjects', 'StaticData'))
+  FROM reached r JOIN node_tree c ON c.parent_id = r.node_id
+  WHERE r.descend
+)
+SELECT n.node_id, n.parent_id, n.name, n.data_type_id
+FROM node_tree n
+WHERE n.node_id IN (SELECT node_id FROM reached)
+  AND n.node_class = 'Variable' AND n.type_definition = 'BaseDataVariableType'
+  AND n.data_type_id BETWEEN 1 AND 11 AND (n.access & 1) = 1 AND (n.user_access & 1) = 1
+"""
+
 QUERIES: dict[str, str] = {
+    "ingest_opcua_samples": OPCUA_SAMPLE_READINGS,
+    "modbus_poll_changes": MODBUS_POLL_CHANGES,
+    "select_opcua_nodes": SELECT_OPCUA_NODES,
     "dedup_envelope_records": DEDUP_ENVELOPE_RECORDS,
     "merge_streams": MERGE_STREAMS,
     "ingest_modbus_registers": MODBUS_REGISTER_READINGS,
