@@ -40,7 +40,8 @@ def _aggregator_ts(df: DataFrame, config: Mapping) -> DataFrame:
 
 register_step("aggregator_ts", _aggregator_ts)
 register_step("aggregator", lambda df, c: windows.aggregate_count(df.where(F.col("value").isNotNull()), c))
-register_step("anonymizer", lambda df, c: anon.anonymize(df, c, seed=int(c.get("seed", 0)) if "seed" in c else 0))
+register_step("anonymizer", lambda df, c: anon.anonymize(
+    df, {k: v for k, v in c.items() if k != "seed"}, seed=int(c.get("seed", 0))))
 register_step("payperuse", lambda df, c: billing.pay_per_use(df, c))
 
 
