@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.time import from_micros, interval_micros, micros
-from millstream.operators.ordered import series_scan
+from millstream.operators.ordered import BUCKET, add_bucket, series_scan
 
 # Billing sensors of one machine: two voltage/current pairs and the piece counter.
 DEFAULT_CONFIG = {
@@ -59,11 +59,14 @@ def align_sensors(readings: DataFrame, sensors: Sequence[str], required: Sequenc
     """
     tie = F.struct("topic", "kafka_partition", "seq", "pos")
     data = readings.where(F.col("sensor").isin(list(sensors)) & F.col("value").isNotNull())
-    wide = (data.groupBy(device_col, "ts")
+    if BUCKET not in data.columns:
+        data = add_bucket(data)
+    # grouping by the bucket too keeps the rows where the bucketed scans need them
+    wide = (data.groupBy(device_col, BUCKET, "ts")
             .agg(*[F.max_by(F.when(F.col("sensor") == s, F.col("value")),
                             F.when(F.col("sensor") == s, tie)).alias(s) for s in sensors]))
-    filled = series_scan(wide, [device_col], ["ts"], ffill=list(sensors))
-    filled = filled.select(device_col, "ts", *[F.col(f"ffill_{s}").alias(s) for s in sensors])
+    filled = series_scan(wide, [device_col], ["ts"], ffill=list(sensors), keep_bucket=True)
+    filled = filled.select(device_col, BUCKET, "ts", *[F.col(f"ffill_{s}").alias(s) for s in sensors])
     cond = F.lit(True)
     for s in required:
         cond = cond & F.col(s).isNotNull()
@@ -74,7 +77,7 @@ def billing_rows(aligned: DataFrame, config: Mapping, device_col: str = "device_
     """Per aligned row: dt (s since previous row, 0 first), energy e (kWh) and piece (0/1)."""
     counter = config.get("counter_sensor")
     lags = ["ts"] + ([counter] if counter else [])
-    rows = series_scan(aligned, [device_col], ["ts"], lags=lags)
+    rows = series_scan(aligned, [device_col], ["ts"], lags=lags, keep_bucket=True)
     dt = F.coalesce((micros("ts") - micros("prev_ts")) / F.lit(1e6), F.lit(0.0))
     power = None
     for a, b in config["node_sets"]:
@@ -87,7 +90,7 @@ def billing_rows(aligned: DataFrame, config: Mapping, device_col: str = "device_
         rows = rows.withColumn("piece", piece.cast("long")).drop(f"prev_{counter}")
     else:
         rows = rows.withColumn("piece", F.lit(0).cast("long"))
-    return rows.drop("prev_ts")
+    return rows.drop("prev_ts", BUCKET)
 
 
 def billing_windows(rows: DataFrame, window, device_col: str = "device_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.operators import anonymize as anon
-from millstream.plans.common import numeric_readings, readings
+from millstream.plans.common import numeric_readings, readings, series_readings
 
 READING_COLUMNS = ["topic", "kafka_partition", "seq", "sensor", "pos", "device_id", "ts", "value", "value_text"]
 
@@ -27,7 +27,7 @@ DELETE_SENSORS = ["oil level", "humidity"]
 
 def anonymize_readings(spark: SparkSession, base: str) -> DataFrame:
     """Mixed per-sensor masking in one pass."""
-    out = anon.anonymize(readings(spark, base), ANONYMIZER_CONFIG, seed=NOISE_SEED)
+    out = anon.anonymize(series_readings(spark, base), ANONYMIZER_CONFIG, seed=NOISE_SEED)
     return out.select("device_id", "sensor", "ts", "topic", "kafka_partition", "seq", "pos", "value", "value_text")
 
 
@@ -39,7 +39,7 @@ def hide_sensors(spark: SparkSession, base: str) -> DataFrame:
 def threshold_blocks(spark: SparkSession, base: str) -> DataFrame:
     """Outliers replaced by substitutes within complete blocks of 5."""
     cfg = {"default": {"method": "threshold", "window": 5, "threshold": [3, 7], "substitution": [0, 10]}}
-    return anon.anonymize(readings(spark, base), cfg).select(*READING_COLUMNS)
+    return anon.anonymize(series_readings(spark, base), cfg).select(*READING_COLUMNS)
 
 
 def threshold_delete_or_mean(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +48,7 @@ def threshold_delete_or_mean(spark: SparkSession, base: str) -> DataFrame:
     cfg = {s: {"method": "threshold", "window": 5, "threshold": band, "substitution": "delete"}
            for s in DELETE_SENSORS}
     cfg["default"] = {"method": "threshold", "window": 5, "threshold": band, "substitution": "mean"}
-    out = anon.anonymize(readings(spark, base), cfg)
+    out = anon.anonymize(series_readings(spark, base), cfg)
     mode = F.when(F.col("sensor").isin(DELETE_SENSORS), "delete").otherwise("mean")
     return out.select("topic", "kafka_partition", "seq", "sensor", "pos", "device_id", "ts",
                       mode.alias("mode"), "value")
@@ -57,13 +57,13 @@ def threshold_delete_or_mean(spark: SparkSession, base: str) -> DataFrame:
 def add_integer_noise(spark: SparkSession, base: str) -> DataFrame:
     """Values plus a repeatable integer in 1..99 within complete blocks of 5."""
     cfg = {"default": {"method": "noise", "window": 5, "range": [1, 100]}}
-    return anon.anonymize(readings(spark, base), cfg, seed=NOISE_SEED).select(*READING_COLUMNS)
+    return anon.anonymize(series_readings(spark, base), cfg, seed=NOISE_SEED).select(*READING_COLUMNS)
 
 
 def add_window_noise(spark: SparkSession, base: str) -> DataFrame:
     """Values plus Gaussian noise scaled by the standard deviation of their block of 5."""
     cfg = {"default": {"method": "win_dist", "window": 5, "std": 1.0}}
-    return anon.anonymize(readings(spark, base), cfg, seed=NOISE_SEED).select(*READING_COLUMNS)
+    return anon.anonymize(series_readings(spark, base), cfg, seed=NOISE_SEED).select(*READING_COLUMNS)
 
 
 def categorize_bins(spark: SparkSession, base: str) -> DataFrame:

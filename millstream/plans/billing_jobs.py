@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.operators import billing
-from millstream.plans.common import readings
+from millstream.plans.common import series_readings
 
 # Billing configuration of the shipped jobs: hourly windows.
 BILLING_CONFIG = dict(billing.DEFAULT_CONFIG, window_size="3600s")
@@ -14,28 +14,33 @@ HISTORY_START = "2025-03-05T00:00:00Z"
 HISTORY_END = "2025-03-12T00:00:00Z"
 
 
+def _billing_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Readings shuffled once by device and hour bucket (alignment and scans reuse it)."""
+    return series_readings(spark, base, ("device_id",))
+
+
 def _windows(spark: SparkSession, base: str) -> DataFrame:
     cfg = BILLING_CONFIG
     sensors = billing.billing_sensors(cfg)
     required = [s for pair in cfg["node_sets"] for s in pair]
-    aligned = billing.align_sensors(readings(spark, base), sensors, required)
+    aligned = billing.align_sensors(_billing_readings(spark, base), sensors, required)
     rows = billing.billing_rows(aligned, cfg)
     return billing.billing_kpis(billing.billing_windows(rows, cfg["window_size"]), cfg)
 
 
 def pay_per_use_billing(spark: SparkSession, base: str) -> DataFrame:
     """Eleven KPIs per device and closed hourly window."""
-    return billing.pay_per_use(readings(spark, base), BILLING_CONFIG)
+    return billing.pay_per_use(_billing_readings(spark, base), BILLING_CONFIG)
 
 
 def pay_per_use_history(spark: SparkSession, base: str) -> DataFrame:
     """Billing over a stored week of history."""
-    return billing.pay_per_use_history(readings(spark, base), HISTORY_START, HISTORY_END, BILLING_CONFIG)
+    return billing.pay_per_use_history(_billing_readings(spark, base), HISTORY_START, HISTORY_END, BILLING_CONFIG)
 
 
 def pay_per_use_with_raw(spark: SparkSession, base: str) -> DataFrame:
     """KPIs together with the raw billing readings of the billed devices."""
-    data = readings(spark, base)
+    data = _billing_readings(spark, base)
     return billing.with_raw(billing.pay_per_use(data, BILLING_CONFIG), data, BILLING_CONFIG)
 
 
@@ -44,7 +49,7 @@ def align_sensors(spark: SparkSession, base: str) -> DataFrame:
     cfg = BILLING_CONFIG
     sensors = billing.billing_sensors(cfg)
     required = [s for pair in cfg["node_sets"] for s in pair]
-    return billing.align_sensors(readings(spark, base), sensors, required)
+    return billing.align_sensors(_billing_readings(spark, base), sensors, required).drop("_bkt")
 
 
 def energy_per_window(spark: SparkSession, base: str) -> DataFrame:
@@ -67,4 +72,4 @@ def fixed_and_risk_costs(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_energy_per_device(spark: SparkSession, base: str) -> DataFrame:
     """Daily energy, pieces and energy per piece per device."""
-    return billing.daily_energy(readings(spark, base), BILLING_CONFIG)
+    return billing.daily_energy(_billing_readings(spark, base), BILLING_CONFIG)

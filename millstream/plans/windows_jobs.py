@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millstream.operators import windows
-from millstream.plans.common import numeric_readings
+from pyspark.sql import functions as F
+
+from millstream.plans.common import numeric_readings, series_readings
 
 # Edge aggregator configuration: default mean over 5 s, two sensors overridden.
 TIME_WINDOW_CONFIG = {
@@ -39,12 +41,12 @@ def fill_empty_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def count_window_aggregation(spark: SparkSession, base: str) -> DataFrame:
     """Every n consecutive readings of a series -> one value."""
-    return windows.aggregate_count(numeric_readings(spark, base), COUNT_WINDOW_CONFIG)
+    return windows.aggregate_count(series_readings(spark, base).where(F.col("value").isNotNull()), COUNT_WINDOW_CONFIG)
 
 
 def block_features(spark: SparkSession, base: str) -> DataFrame:
     """Mean, std, variance and kurtosis of every complete block of 10 readings."""
-    return windows.block_features(numeric_readings(spark, base), 10)
+    return windows.block_features(series_readings(spark, base).where(F.col("value").isNotNull()), 10)
 
 
 def approx_window_median(spark: SparkSession, base: str) -> DataFrame:

@@ -130,6 +130,21 @@ def envelope_readings(msgs: DataFrame) -> DataFrame:
     return explode_readings(classify_records(msgs)).dropDuplicates(READING_KEY)
 
 
+def clustered_readings(msgs: DataFrame, keys: list[str], bucket_seconds: int = 3600) -> DataFrame:
+    """Readings de-duplicated by one shuffle that also serves later per-series work.
+
+    Rows are hash-partitioned by ``keys`` plus the event-time bucket used by
+    :func:`millstream.operators.ordered.series_scan`. Device and bucket are
+    fixed per reading, so adding them to the de-duplication key changes
+    nothing, but it lets the de-duplication, the bucketed windows and any
+    grouping that contains these columns share this single exchange.
+    """
+    from millstream.operators.ordered import BUCKET, add_bucket
+    rows = add_bucket(explode_readings(classify_records(msgs)), "ts", bucket_seconds)
+    extra = [k for k in keys if k not in READING_KEY] + [BUCKET]
+    return rows.repartition(*keys, BUCKET).dropDuplicates(READING_KEY + extra)
+
+
 def message_stats(msgs: DataFrame) -> DataFrame:
     """Records, copies received and readings produced per topic and reject reason."""
     classified = classify_records(dedup_records(msgs))
