@@ -434,3 +434,47 @@ def pack(readings: pd.DataFrame) -> dict:
                     meta.setdefault(k, v)
         out[(dev, minute)] = {"metadata": meta, "data": data}
     return out
+
+
+ARRIVAL = ["kafka_ts", "topic", "kafka_partition", "seq", "pos"]
+
+
+def stream_time_windows(readings: pd.DataFrame, config: dict, default: str, window_us: int) -> dict:
+    """Per-series windows from the first arriving reading, readings taken one at a time."""
+    out = {}
+    num = readings[readings["value"].notna()].sort_values(ARRIVAL)
+    for (dev, sen), g in num.groupby(["device_id", "sensor"], sort=False):
+        method = config.get(sen, default)
+        t0, k0, items = None, 0, []
+        for row in g.sort_values(ARRIVAL).itertuples(index=False):
+            us = _us(row.ts)
+            if t0 is None:
+                t0 = us
+            if us < t0:
+                continue
+            k = (us - t0) // window_us
+            if k < k0:
+                continue
+            if k > k0:
+                if items:
+                    vals = sorted(v for *_, v in items)
+                    n = len(vals)
+                    med = vals[n // 2] if n % 2 else (vals[n // 2 - 1] + vals[n // 2]) / 2
+                    val = {"mean": sum(vals) / n, "median": med, "last": max(items)[-1]}[method]
+                    out[(dev, sen, t0 + k0 * window_us)] = (val, len(items))
+                k0, items = k, []
+            items.append((us, row.topic, row.kafka_partition, row.seq, row.pos, row.value))
+    return out
+
+
+def accepted_billing_readings(readings: pd.DataFrame, sensors) -> pd.DataFrame:
+    """Billing readings in arrival order, dropping those older than the device's latest accepted one."""
+    r = readings[readings.sensor.isin(sensors) & readings.value.notna()].sort_values(ARRIVAL)
+    keep, last = [], {}
+    for row in r.itertuples(index=False):
+        t = _us(row.ts)
+        ok = row.device_id not in last or t >= last[row.device_id]
+        if ok:
+            last[row.device_id] = t
+        keep.append(ok)
+    return r[keep]

@@ -21,3 +21,37 @@ def test_stream_on_change_keeps_first_samples(spark, small_dir):
     nodes_with_values = ingest_jobs.latest_node_values(spark, small_dir).select("node_id").distinct().count()
     assert out.select("node_id").distinct().count() >= nodes_with_values
     assert out.select("sample_id").distinct().count() == out.count()
+
+
+def test_stream_aggregator_matches_arrival_order_simulation(spark, small_dir):
+    import os
+
+    import pandas as pd
+
+    from tests import brute
+    msgs = pd.read_parquet(os.path.join(small_dir, "envelope_msgs.parquet"))
+    want = brute.stream_time_windows(brute.envelope_readings(msgs), {"spindle.speed": "median", "temp": "last"},
+                                     "mean", 5_000_000)
+    got = {(r["device_id"], r["sensor"], int(pd.Timestamp(r["window_start"]).value // 1000)): (r["value"], r["n"])
+           for r in stream_jobs.stream_time_window_aggregation(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k][0] - v) < 1e-9 and got[k][1] == n for k, (v, n) in want.items())
+
+
+def test_stream_billing_equals_batch_over_accepted_readings(spark, small_dir):
+    import os
+
+    import pandas as pd
+
+    from millstream.operators import billing
+    from millstream.plans.billing_jobs import BILLING_CONFIG
+    from tests import brute
+    msgs = pd.read_parquet(os.path.join(small_dir, "envelope_msgs.parquet"))
+    acc = brute.accepted_billing_readings(brute.envelope_readings(msgs), billing.billing_sensors(BILLING_CONFIG))
+    acc = acc.assign(ts=pd.to_datetime(acc["ts"]).dt.tz_convert("UTC").dt.tz_localize(None))
+    df = spark.createDataFrame(acc[["topic", "kafka_partition", "seq", "sensor", "pos", "device_id", "ts", "value"]])
+    want = {(r["device_id"], r["window_end"], r["kpi"]): r["value"] for r in billing.pay_per_use(df, BILLING_CONFIG).collect()}
+    got = {(r["device_id"], r["window_end"], r["kpi"]): r["value"]
+           for r in stream_jobs.stream_pay_per_use(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)) for k, v in want.items())
