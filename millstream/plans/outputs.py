@@ -4,6 +4,9 @@ The query functions of the other plan modules return DataFrames; these
 functions add the writes each job is responsible for (tables, quarantine,
 topics, stores). Topic writes go to Kafka when ``kafka_servers`` is given and
 to JSON files under the output folder otherwise.
+
+Tables are appended to, and result folders must not exist yet: nothing under
+the output folder is deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def unified_readings(spark: SparkSession, base: str, out: str) -> None:
 
 def dedup_capture(spark: SparkSession, base: str, out: str) -> None:
     """The de-duplicated capture, for replay into other jobs."""
-    envelope_jobs.dedup_envelope_records(spark, base).write.mode("overwrite").parquet(f"{out}/capture")
+    envelope_jobs.dedup_envelope_records(spark, base).write.parquet(f"{out}/capture")
 
 
 def publish_windows(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
@@ -77,7 +80,7 @@ def node_state(spark: SparkSession, base: str, out: str, current_path: str | Non
     """Upsert the latest value of every node into the node state table."""
     current = spark.read.parquet(current_path) if current_path else None
     state = tables.upsert_latest(current, ingest_jobs.latest_node_values(spark, base))
-    state.write.mode("overwrite").parquet(f"{out}/node_state")
+    state.write.parquet(f"{out}/node_state")
 
 
 def csv_ingest(spark: SparkSession, base: str, out: str) -> None:
@@ -92,7 +95,7 @@ def demo_flow(spark: SparkSession, base: str, out: str) -> None:
     steps = [dict(s) for s in flow_jobs.DEMO_FLOW]
     steps[-1] = {"name": "tap", "config": {"path": f"{out}/demo_flow_input"}}
     result, _ = run_flow(readings(spark, base), steps, writers={"tap": write_files}, write=True)
-    result.write.mode("overwrite").parquet(f"{out}/demo_flow")
+    result.write.parquet(f"{out}/demo_flow")
 
 
 RUNNERS = {

@@ -44,7 +44,7 @@ def line_protocol(points: DataFrame, tag_cols: list[str]) -> Column:
 
 def write_lines(lines: DataFrame, path: str, col: str = "line") -> None:
     """Write line-protocol text files (one line per point), ready for a bulk loader."""
-    lines.select(col).write.mode("overwrite").text(path)
+    lines.select(col).write.text(path)
 
 
 def write_points_http(points: DataFrame, url: str, database: str, batch_size: int = 5000,
