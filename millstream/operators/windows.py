@@ -104,15 +104,23 @@ def series_bounds(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
 
 
 def assign_time_windows(readings: DataFrame, window_us: Column | int,
-                        keys: Sequence[str] = SERIES, closed_only: bool = True) -> DataFrame:
-    """Add ``window_index``, ``window_start`` and ``window_end`` (anchored at the first reading).
-
-    With ``closed_only`` only readings of windows that the series has left
-    (a reading at or after the window end exists) are kept.
+                        keys: Sequence[str] = SERIES, closed_only: bool = True,
+                        origin: str = "first") -> DataFrame:
+    """Add ``window_index``, ``window_start`` and ``window_end``.
+
+    ``origin='first'`` anchors each series' grid at its first reading; an ISO
+    timestamp (for example '2025-03-03T00:00:00Z') anchors every series at that
+    fixed instant, which needs no per-series anchor and keeps the grid stable
+    when earlier rows are filtered out. With ``closed_only`` only readings of
+    windows that the series has left (a reading at or after the window end
+    exists) are kept.
     """
     w = F.lit(window_us) if isinstance(window_us, int) else window_us
+    bounds = series_bounds(readings, keys)
+    if origin != "first":
+        bounds = bounds.withColumn("_t0", micros(F.lit(origin).cast("timestamp")))
     out = (readings.withColumn("_w", w.cast("long"))
-           .join(series_bounds(readings, keys), on=list(keys), how="inner"))
+           .join(bounds, on=list(keys), how="inner"))
     us = micros("ts")
     k = F.floor((us - F.col("_t0")) / F.col("_w"))
     out = out.withColumn("window_index", k)
@@ -125,7 +133,8 @@ def assign_time_windows(readings: DataFrame, window_us: Column | int,
 
 
 def aggregate_time(readings: DataFrame, sensor_config: Mapping, keys: Sequence[str] = SERIES,
-                   closed_only: bool = True, order: Sequence[str] = READING_ORDER) -> DataFrame:
+                   closed_only: bool = True, order: Sequence[str] = READING_ORDER,
+                   origin: str = "first") -> DataFrame:
     """Per-sensor tumbling time windows with a method each; a 'default' entry covers the rest.
 
     ``readings`` should hold non-null values only. Returns one row per series
@@ -136,7 +145,7 @@ def aggregate_time(readings: DataFrame, sensor_config: Mapping, keys: Sequence[s
     method_col = _by_sensor(overrides, default, "method", lambda m: m)
     size_col = _by_sensor(overrides, default, "size", lambda s: interval_micros(s) if s is not None else None)
     data = readings.withColumn("method", method_col).where(F.col("method").isNotNull())
-    data = assign_time_windows(data, size_col, keys, closed_only)
+    data = assign_time_windows(data, size_col, keys, closed_only, origin)
     used = sorted({e["method"] for e in list(overrides.values()) + [default] if e["method"]})
     order_struct = F.struct(*[F.col(c) for c in order])
     aggs = [method_aggregate(m, F.when(F.col("method") == m, F.col("value")), order_struct).alias(f"_m_{m}")

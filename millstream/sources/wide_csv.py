@@ -49,3 +49,40 @@ def parse_wide_lines(lines: DataFrame, sep: str = ";", key_col: str = "ID", time
     readings = out.select("file_name", "line_no", "sensor", "device_id", "ts",
                           to_double(F.col("cell")).alias("value"), F.col("cell").alias("value_text"))
     return readings, rejected
+
+
+def from_wide(df: DataFrame, key_col: str | None = None, ts_col: str | None = "auto") -> DataFrame:
+    """A wide frame (one column per sensor) -> readings, one per non-empty cell.
+
+    The first column is the key when ``key_col`` is not given. ``ts_col`` names
+    the time column, or 'auto' to stamp the current time. Sensor names stay
+    data, so any column name survives.
+    """
+    key = key_col or df.columns[0]
+    fixed = [key] + ([ts_col] if ts_col and ts_col != "auto" and ts_col in df.columns else [])
+    sensors = [c for c in df.columns if c not in fixed]
+    # names are quoted, so names with '.', spaces or backticks survive
+    def col(c):
+        return F.col("`" + c.replace("`", "``") + "`")
+    cells = F.array(*[F.struct(F.lit(c).alias("sensor"), col(c).cast("string").alias("value_text"))
+                      for c in sensors])
+    use_now = not ts_col or ts_col == "auto" or ts_col not in df.columns
+    if use_now:
+        ts = F.current_timestamp()
+    elif dict(df.dtypes)[ts_col] == "string":
+        from millstream.functions.time import parse_utc_timestamp
+        ts = parse_utc_timestamp(col(ts_col), CSV_TS_PATTERN)
+    else:
+        ts = col(ts_col)
+    long = df.select(col(key).cast("string").alias("device_id"), ts.alias("ts"), F.inline(cells))
+    return long.where(F.col("value_text").isNotNull() & (F.col("value_text") != "")).select(
+        "device_id", "sensor", "ts", to_double(F.col("value_text")).alias("value"), "value_text")
+
+
+def read_wide_csv(spark, path: str, sep: str = ";", key_col: str | None = None,
+                  ts_col: str | None = "auto", usecols: list[str] | None = None) -> DataFrame:
+    """Read wide CSV export files with a header and turn them into readings."""
+    df = spark.read.option("header", True).option("sep", sep).csv(path)
+    if usecols:
+        df = df.select(*usecols)
+    return from_wide(df, key_col, ts_col)

@@ -49,3 +49,27 @@ def test_stuck_runs(spark):
     df = readings(spark, [(i, v) for i, v in enumerate([1, 5, 5, 5, 5, 5, 2, 2, 2, 2, 2, 2, 3])])
     runs = sorted((r["value"], r["length"]) for r in series.stuck_runs(df, 5).collect())
     assert runs == [(2.0, 6), (5.0, 5)]
+
+
+def test_fixed_origin_grid(spark):
+    df = readings(spark, [(2, 1), (3, 2), (6, 9), (7, 10), (9, 20), (13, 5)])
+    out = windows.aggregate_time(df, {"default": {"method": "mean", "window_size": "5s"}},
+                                 origin="2024-01-01T00:00:00Z")
+    rows = sorted(out.collect(), key=lambda r: r["window_start"])
+    assert [(r["window_start"] - T0).total_seconds() for r in rows] == [0, 5]
+    assert [r["value"] for r in rows] == [1.5, 13]
+
+
+def test_from_wide(spark):
+    from millstream.sources.wide_csv import from_wide
+    df = spark.createDataFrame([("m1", "2024-01-01 00:00:00", "1.5", "", "3,5")],
+                               "ID string, Time string, `a.b` string, c string, `d e` string")
+    rows = sorted((r["sensor"], r["value"], r["value_text"]) for r in from_wide(df, "ID", "Time").collect())
+    assert rows == [("a.b", 1.5, "1.5"), ("d e", None, "3,5")]
+
+
+def test_from_wide_parses_time(spark):
+    from millstream.sources.wide_csv import from_wide
+    df = spark.createDataFrame([("m1", "2024-01-01 00:00:05.250", "2")], "ID string, Time string, s string")
+    row = from_wide(df, "ID", "Time").collect()[0]
+    assert (row["ts"] - T0).total_seconds() == 5.25
