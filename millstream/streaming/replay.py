@@ -22,7 +22,7 @@ from millstream.session import new_run_dir
 
 
 def replay(spark: SparkSession, table: DataFrame, arrival_col: str, name: str,
-           start: Callable[[DataFrame, str, str], DataStreamWriter], chunks: int = 4) -> str:
+           start: Callable[[DataFrame, str, str], DataStreamWriter], chunks: int = 3) -> str:
     """Stream ``table`` in arrival order through the query built by ``start``.
 
     ``start(stream, out_path, checkpoint)`` returns a configured writer (not
