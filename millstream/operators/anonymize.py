@@ -73,7 +73,8 @@ def _method_of(config: Mapping) -> tuple[dict, dict]:
 
 
 def anonymize(readings: DataFrame, sensor_config: Mapping, seed: int = 0,
-              keys: Sequence[str] = SERIES, order: Sequence[str] = READING_ORDER) -> DataFrame:
+              keys: Sequence[str] = SERIES, order: Sequence[str] = READING_ORDER,
+              time_window=None) -> DataFrame:
     """Mask readings with one method per sensor, in a single pass.
 
     ``sensor_config`` maps sensor -> {"method": name, ...params}, with a
@@ -86,6 +87,10 @@ def anonymize(readings: DataFrame, sensor_config: Mapping, seed: int = 0,
     - ``keep_every_nth`` / ``skip_n``: N -> keep readings N, 2N, ... (non-null values)
     - ``categorize``: cats, labels (or ``low``/``high``/``num`` for evenly spaced edges)
     - ``hide``: drop the sensor; ``None`` / ``pass_through``: unchanged
+
+    With ``time_window`` (for example '60s') the block methods work on time
+    windows anchored at each series' first reading instead of counts of
+    readings; only closed windows are output, the open one is held back.
     """
     overrides, default = _method_of(sensor_config)
     entries = [(s, e) for s, e in overrides.items()]
@@ -113,16 +118,21 @@ def anonymize(readings: DataFrame, sensor_config: Mapping, seed: int = 0,
     needs_nth = any(mname(e) == "keep_every_nth" for e in list(overrides.values()) + [default])
 
     sums = {}
-    if needs_blocks:
+    if needs_blocks and time_window is None:
         sums["_rn_all"] = F.lit(1).cast("long")
     if needs_nth:
         sums["_rn_val"] = F.when(F.col("value").isNotNull(), 1).otherwise(0).cast("long")
     if sums:
         data = series_scan(data, keys, order, sums=sums,
-                           series_count="_n_all" if needs_blocks else None,
+                           series_count="_n_all" if "_rn_all" in sums else None,
                            row_number=None)
     v = F.col("value")
-    if needs_blocks:
+    if needs_blocks and time_window is not None:
+        from millstream.functions.time import interval_micros
+        data = assign_time_windows(data, interval_micros(time_window), keys, closed_only=False)
+        data = (data.withColumnRenamed("window_index", "_block").withColumnRenamed("window_closed", "_complete")
+                .drop("window_start", "window_end"))
+    elif needs_blocks:
         block = F.floor((F.col("_rn_all") - 1) / win)
         data = data.withColumns({"_block": block,
                                  "_complete": (block + 1) * win <= F.col("_n_all")})
@@ -196,8 +206,5 @@ def anonymize_time_windows(readings: DataFrame, window, lo: float, hi: float, sl
 
     Readings of the last, still open window of each series are held back.
     """
-    from millstream.functions.time import interval_micros
-    data = assign_time_windows(readings, interval_micros(window), keys, closed_only=True)
-    return (data.withColumns({"value": threshold_value(F.col("value"), lo, hi, slo, shi),
-                              "value_text": F.lit(None).cast("string")})
-            .drop("window_index", "window_start", "window_end"))
+    cfg = {"default": {"method": "threshold", "threshold": [lo, hi], "substitution": [slo, shi]}}
+    return anonymize(readings, cfg, keys=keys, time_window=window)

@@ -129,6 +129,8 @@ def assign_time_windows(readings: DataFrame, window_us: Column | int,
                            "window_end": from_micros(start_us + F.col("_w"))})
     if closed_only:
         out = out.where(F.col("_tmax") >= start_us + F.col("_w"))
+    else:
+        out = out.withColumn("window_closed", F.col("_tmax") >= start_us + F.col("_w"))
     return out.drop("_t0", "_tmax", "_w")
 
 

@@ -51,3 +51,12 @@ def test_unknown_method_is_rejected(spark):
     except ValueError:
         return
     raise AssertionError("unknown method accepted")
+
+
+def test_time_window_blocks(spark):
+    # windows of 5 s from the first reading: [0, 5) and [5, 10) are closed, [10, 15) is open
+    df = readings(spark, [(0, 1), (2, 9), (5, 5), (7, None), (9, 8), (11, 1)])
+    cfg = {"default": {"method": "threshold", "threshold": [3, 7], "substitution": [0, 10]}}
+    assert _vals(anon.anonymize(df, cfg, time_window="5s")) == [0, 10, 5, 10]
+    noisy = anon.anonymize(df, {"default": {"method": "noise", "range": [1, 2]}}, time_window="5s")
+    assert _vals(noisy) == [2, 10, 6, 9]
