@@ -55,3 +55,18 @@ def test_stream_billing_equals_batch_over_accepted_readings(spark, small_dir):
            for r in stream_jobs.stream_pay_per_use(spark, small_dir).collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)) for k, v in want.items())
+
+
+def test_native_windows_emit_after_watermark(spark, tmp_path):
+    from millstream.streaming.native import windowed_aggregate
+    from tests.helpers import readings
+    df = readings(spark, [(0, 1), (1, 3), (6, 5), (30, 7)])
+    src = str(tmp_path / "in")
+    df.write.parquet(src)
+    stream = spark.readStream.schema(df.schema).parquet(src)
+    q = (windowed_aggregate(stream, "5 seconds", "10 seconds").writeStream.format("memory")
+         .queryName("native_windows_test").outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = spark.sql("SELECT * FROM native_windows_test ORDER BY window_start").collect()
+    # the watermark (30 s - 10 s) closes [0, 5) and [5, 10); [30, 35) stays open
+    assert [(r["value"], r["n"]) for r in rows] == [(2.0, 2), (5.0, 1)]
