@@ -46,7 +46,11 @@ def stream_ingest_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 def _state_query(spark, base, table, arrival, name, prepare, keys, fn, schema):
     def start(stream, out, ckpt):
-        grouped = prepare(stream).groupBy(*keys).applyInPandasWithState(
+        rows = prepare(stream)
+        # epoch microseconds computed by Spark, so state functions never depend on the session zone
+        if "ts" in rows.columns:
+            rows = rows.withColumn("ts_us", micros("ts"))
+        grouped = rows.groupBy(*keys).applyInPandasWithState(
             fn, schema, st.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         return grouped.writeStream.format("parquet").option("path", out).outputMode("append")
     out = replay(spark, read_table(spark, base, table), arrival, name, start)
