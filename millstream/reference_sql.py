@@ -89,7 +89,46 @@ WHERE n.node_id IN (SELECT node_id FROM reached)
   AND n.data_type_id BETWEEN 1 AND 11 AND (n.access & 1) = 1 AND (n.user_access & 1) = 1
 """
 
+# Part records of the quality topics, checked and graded by the vibration limits per machine.
+GRADE_PARTS = """
+WITH parts AS (
+  SELECT msg_id, try_cast(body AS JSON) AS b FROM fact_msgs WHERE starts_with(topic, 'quality.parts.raw.')
+), valid AS (
+  SELECT msg_id, b FROM parts
+  WHERE b IS NOT NULL AND json_type(b) = 'OBJECT'
+    AND list_sort(json_keys(b)) = ['id', 'machine_id', 'quality_class', 'timestamp',
+                                   'vibration_level_1', 'vibration_level_2', 'vibration_level_3']
+    AND json_type(b, '$.machine_id') = 'VARCHAR'
+    AND json_type(b, '$.vibration_level_1') IN ('BIGINT', 'UBIGINT')
+    AND json_type(b, '$.vibration_level_2') IN ('BIGINT', 'UBIGINT')
+    AND json_type(b, '$.vibration_level_3') IN ('BIGINT', 'UBIGINT')
+    AND json_type(b, '$.quality_class') IN ('VARCHAR', 'NULL')
+), typed AS (
+  SELECT msg_id, b->>'$.id' AS id, b->>'$.machine_id' AS machine_id,
+         CAST(b->>'$.vibration_level_1' AS INTEGER) AS v1, CAST(b->>'$.vibration_level_2' AS INTEGER) AS v2,
+         CAST(b->>'$.vibration_level_3' AS INTEGER) AS v3, b->>'$.quality_class' AS qc, b->>'$.timestamp' AS ts
+  FROM valid
+), limits AS (
+  SELECT * FROM (VALUES ('1', 41, 41, 201), ('2', 61, 61, 301), ('3', 201, 401, 361)) AS l(machine_id, l1, l2, l3)
+), counted AS (
+  SELECT t.*, l.l1 IS NOT NULL AS known,
+         CAST(v1 > -l1 AND v1 < l1 AS INTEGER) + CAST(v2 > -l2 AND v2 < l2 AS INTEGER)
+           + CAST(v3 > -l3 AND v3 < l3 AS INTEGER) AS n_in,
+         CAST(v1 > l1 OR v1 < -l1 AS INTEGER) + CAST(v2 > l2 OR v2 < -l2 AS INTEGER)
+           + CAST(v3 > l3 OR v3 < -l3 AS INTEGER) AS n_out
+  FROM typed t LEFT JOIN limits l USING (machine_id)
+)
+SELECT msg_id, id, machine_id, v1 AS vibration_level_1, v2 AS vibration_level_2, v3 AS vibration_level_3,
+       CASE WHEN known AND n_in = 3 AND n_out = 0 THEN 'A'
+            WHEN known AND n_in = 2 AND n_out = 1 THEN 'B'
+            WHEN known AND n_in = 1 AND n_out = 2 THEN 'C'
+            ELSE qc END AS quality_class,
+       ts AS timestamp, 'quality.parts.graded' AS out_topic
+FROM counted
+"""
+
 QUERIES: dict[str, str] = {
+    "grade_parts": GRADE_PARTS,
     "ingest_opcua_samples": OPCUA_SAMPLE_READINGS,
     "modbus_poll_changes": MODBUS_POLL_CHANGES,
     "select_opcua_nodes": SELECT_OPCUA_NODES,

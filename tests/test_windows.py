@@ -73,3 +73,20 @@ def test_from_wide_parses_time(spark):
     df = spark.createDataFrame([("m1", "2024-01-01 00:00:05.250", "2")], "ID string, Time string, s string")
     row = from_wide(df, "ID", "Time").collect()[0]
     assert (row["ts"] - T0).total_seconds() == 5.25
+
+
+def test_results_do_not_depend_on_session_zone(spark):
+    from pyspark.sql import functions as F
+    df = readings(spark, [(2, 1), (3, 2), (6, 9), (7, 10), (9, 20), (13, 5)])
+    cfg = {"default": {"method": "mean", "window_size": "5s"}}
+
+    def snap():
+        out = windows.aggregate_time(df, cfg)
+        return sorted(tuple(r) for r in out.select(F.unix_micros("window_start"), "value").collect())
+    before = snap()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert snap() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
