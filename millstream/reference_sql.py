@@ -127,7 +127,65 @@ SELECT msg_id, id, machine_id, v1 AS vibration_level_1, v2 AS vibration_level_2,
 FROM counted
 """
 
+# Product records after the three user rules, fired in descending salience.
+APPLY_PRODUCT_RULES = """
+WITH p AS (
+  SELECT msg_id, try_cast(body AS JSON) AS b FROM fact_msgs WHERE topic = 'shop.products.raw'
+), v AS (
+  SELECT msg_id, b FROM p
+  WHERE b IS NOT NULL AND json_type(b) = 'OBJECT'
+    AND list_sort(json_keys(b)) = ['category', 'id', 'price', 'status', 'timestamp']
+    AND json_type(b, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+), t AS (
+  SELECT msg_id, b->>'$.id' AS id, CAST(b->>'$.price' AS DOUBLE) AS price, b->>'$.category' AS category,
+         b->>'$.status' AS status, b->>'$.timestamp' AS ts
+  FROM v
+), r1 AS (
+  SELECT *, coalesce(status = 'discontinued', false) AS f1 FROM t
+), r2 AS (
+  SELECT msg_id, id, CASE WHEN f1 THEN 0.0 ELSE price END AS price, category, status, ts, f1 FROM r1
+), r3 AS (
+  SELECT *, coalesce(price > 150, false) AS f2 FROM r2
+), r4 AS (
+  SELECT msg_id, id, price, CASE WHEN f2 THEN 'premium' ELSE category END AS category, status, ts, f1, f2 FROM r3
+), r5 AS (
+  SELECT *, coalesce(category = 'spare', false) AS f3 FROM r4
+)
+SELECT msg_id, id, price, category, CASE WHEN f3 THEN 'review' ELSE status END AS status, ts AS timestamp,
+       list_concat(CASE WHEN f1 THEN ['r1'] ELSE []::VARCHAR[] END, CASE WHEN f2 THEN ['r2'] ELSE []::VARCHAR[] END,
+                   CASE WHEN f3 THEN ['r3'] ELSE []::VARCHAR[] END) AS fired_rules
+FROM r5
+"""
+
+# Wide CSV lines split by their file's header, one reading per non-empty sensor cell.
+WIDE_CSV_READINGS = """
+WITH l AS (
+  SELECT DISTINCT file_name, line_no, line FROM csv_lines
+), h AS (
+  SELECT file_name, string_split(line, ';') AS hdr FROM l WHERE line_no = 1
+), d AS (
+  SELECT l.file_name, l.line_no, string_split(l.line, ';') AS cells, h.hdr
+  FROM l JOIN h USING (file_name) WHERE l.line_no > 1
+), v AS (
+  SELECT * FROM d WHERE len(cells) = len(hdr)
+), x AS (
+  SELECT file_name, line_no, hdr[i] AS sensor, cells[i] AS cell,
+         cells[list_position(hdr, 'ID')] AS device_id, cells[list_position(hdr, 'Time')] AS t
+  FROM v, range(1, CAST(len(hdr) + 1 AS BIGINT)) AS r(i)
+)
+SELECT file_name, line_no, sensor, device_id,
+       CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
+            THEN try_cast(t AS TIMESTAMP) END AS ts,
+       CASE WHEN regexp_full_match(cell, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN try_cast(cell AS DOUBLE) END AS value,
+       cell AS value_text
+FROM x
+WHERE sensor NOT IN ('ID', 'Time') AND cell <> ''
+"""
+
 QUERIES: dict[str, str] = {
+    "apply_rules": APPLY_PRODUCT_RULES,
+    "ingest_wide_csv": WIDE_CSV_READINGS,
     "grade_parts": GRADE_PARTS,
     "ingest_opcua_samples": OPCUA_SAMPLE_READINGS,
     "modbus_poll_changes": MODBUS_POLL_CHANGES,
