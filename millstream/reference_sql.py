@@ -183,6 +183,146 @@ FROM x
 WHERE sensor NOT IN ('ID', 'Time') AND cell <> ''
 """
 
+# Envelope readings: each bus record once; valid records only (data is an object of arrays of
+# objects whose timestamps all parse); device from metadata.deviceID, else the unquoted key.
+ENVELOPE_READINGS_CTES = r"""
+rec AS (
+  SELECT topic, kafka_partition, msg_offset, any_value(msg_key) AS msg_key, any_value(value) AS value,
+         min(kafka_ts) AS kafka_ts
+  FROM envelope_msgs GROUP BY topic, kafka_partition, msg_offset
+), parsed AS (
+  SELECT *, try_cast(value AS JSON) AS j FROM rec WHERE value IS NOT NULL AND value <> ''
+), objs AS (
+  SELECT *, json_transform(j->'data', '"MAP(VARCHAR, JSON)"') AS m
+  FROM parsed WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.data') = 'OBJECT'
+), sensors AS (
+  SELECT topic, kafka_partition, msg_offset, msg_key, kafka_ts, j, unnest(map_keys(m)) AS sensor,
+         unnest(map_values(m)) AS arr
+  FROM objs
+), elems AS (
+  SELECT s.*, json_type(arr) = 'ARRAY' AS is_arr,
+         CASE WHEN json_type(arr) = 'ARRAY' THEN json_transform(arr, '["JSON"]') END AS items
+  FROM sensors s
+), flat AS (
+  SELECT topic, kafka_partition, msg_offset, msg_key, kafka_ts, j, sensor, is_arr,
+         unnest(CASE WHEN is_arr THEN items ELSE [NULL::JSON] END) AS e,
+         generate_subscripts(CASE WHEN is_arr THEN items ELSE [NULL::JSON] END, 1) - 1 AS pos
+  FROM elems
+), typed AS (
+  SELECT *, json_type(e) = 'OBJECT' AS is_obj,
+         CASE WHEN regexp_full_match(e->>'$.timestamp', '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+              THEN try_cast(e->>'$.timestamp' AS TIMESTAMP) END AS ts
+  FROM flat
+), ok_records AS (
+  SELECT topic, kafka_partition, msg_offset FROM typed
+  GROUP BY topic, kafka_partition, msg_offset
+  HAVING bool_and(is_arr AND coalesce(is_obj, false)) AND bool_and(ts IS NOT NULL OR e IS NULL)
+),
+readings AS (
+SELECT t.topic, t.kafka_partition, t.msg_offset AS seq, t.sensor, CAST(t.pos AS INTEGER) AS pos,
+       CASE WHEN json_type(t.j, '$.metadata.deviceID') = 'VARCHAR' AND t.j->>'$.metadata.deviceID' <> ''
+            THEN t.j->>'$.metadata.deviceID'
+            ELSE coalesce(regexp_replace(t.msg_key, '^"(.*)"$', '\1'), '') END AS device_id,
+       t.ts,
+       CASE WHEN json_type(t.e, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(t.e->>'$.value' AS DOUBLE)
+            WHEN json_type(t.e, '$.value') = 'VARCHAR'
+                 AND regexp_full_match(t.e->>'$.value', '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(t.e->>'$.value' AS DOUBLE) END AS value,
+       CASE WHEN json_type(t.e, '$.value') = 'VARCHAR' THEN t.e->>'$.value'
+            WHEN json_type(t.e, '$.value') = 'NULL' OR json_type(t.e, '$.value') IS NULL THEN NULL
+            ELSE CAST(t.e->'$.value' AS VARCHAR) END AS value_text,
+       CAST(t.j->'$.metadata' AS VARCHAR) AS metadata, t.kafka_ts
+FROM typed t SEMI JOIN ok_records o USING (topic, kafka_partition, msg_offset)
+WHERE t.e IS NOT NULL
+)
+"""
+
+
+def with_readings(select: str) -> str:
+    """A query over the ``readings`` common table expression."""
+    return "WITH " + ENVELOPE_READINGS_CTES.strip() + "\n" + select
+
+
+READING_KEY = "topic, kafka_partition, seq, sensor, pos"
+NUMERIC = "(SELECT * FROM readings WHERE value IS NOT NULL)"
+ORDER = "ts, topic, kafka_partition, seq, pos"
+
+READINGS_QUERIES = {
+    "ingest_envelopes": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, value, value_text, metadata, kafka_ts "
+        "FROM readings"),
+    "hide_sensors": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, value, value_text FROM readings "
+        "WHERE sensor NOT IN ('axis;x=pos', 'Temperatur Öl')"),
+    "select_sensors": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, value FROM readings "
+        "WHERE sensor IN ('voltage_l1', 'current_l1', 'voltage_l2', 'current_l2')"),
+    "categorize_bins": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, "
+        "CAST(least(greatest(CAST(value > 0 AS INT) + CAST(value > 10 AS INT) + CAST(value > 20 AS INT) "
+        "+ CAST(value > 30 AS INT) + CAST(value > 40 AS INT) + CAST(value > 50 AS INT), 1), 5) AS DOUBLE) AS value, "
+        "NULL::VARCHAR AS value_text FROM " + NUMERIC),
+    "categorize_linspace": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, "
+        "CAST(value > 0 AS INT) + CAST(value > 25 AS INT) + CAST(value > 50 AS INT) + CAST(value > 75 AS INT) "
+        "+ CAST(value > 100 AS INT) AS bin FROM " + NUMERIC),
+    "series_inventory": with_readings(
+        "SELECT device_id, sensor, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS readings, "
+        "count(value) AS numeric, count(DISTINCT (topic, kafka_partition, seq)) AS messages "
+        "FROM readings GROUP BY device_id, sensor"),
+    "daily_device_summary": with_readings(
+        "SELECT device_id, CAST(ts AS DATE) AS day, count(*) AS readings, count(DISTINCT sensor) AS series, "
+        "count(value) / count(*) AS numeric_share, min(ts) AS first_ts, max(ts) AS last_ts "
+        "FROM readings GROUP BY device_id, CAST(ts AS DATE)"),
+    "top_vibration_devices": with_readings(
+        "SELECT CAST(row_number() OVER (ORDER BY mean_vib DESC, device_id) AS INTEGER) AS rank, device_id, mean_vib, n "
+        "FROM (SELECT device_id, avg(value) AS mean_vib, count(value) AS n FROM readings "
+        "WHERE sensor = 'vib/rms' AND value IS NOT NULL GROUP BY device_id) "
+        "ORDER BY mean_vib DESC, device_id LIMIT 10"),
+    "timeseries_points": with_readings(
+        "SELECT 'machine_data' AS measurement, device_id AS device, sensor AS field, ts AS time, "
+        "arg_max(value, (kafka_ts, topic, kafka_partition, seq, pos)) AS value "
+        "FROM " + NUMERIC + " GROUP BY device_id, sensor, ts"),
+    "keep_every_nth": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, value FROM ("
+        "SELECT *, row_number() OVER (PARTITION BY device_id, sensor ORDER BY " + ORDER + ") AS rn FROM " + NUMERIC
+        + ") WHERE rn % 5 = 0"),
+    "count_blocks": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, (rn - 1) // 5 AS block, "
+        "((rn - 1) // 5 + 1) * 5 <= n AS complete FROM ("
+        "SELECT *, row_number() OVER (PARTITION BY device_id, sensor ORDER BY " + ORDER + ") AS rn, "
+        "count(*) OVER (PARTITION BY device_id, sensor) AS n FROM readings)"),
+    "reading_deltas": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, value, "
+        "(epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1e6 AS dt_seconds, value - lag(value) OVER w AS dv "
+        "FROM " + NUMERIC + " WINDOW w AS (PARTITION BY device_id, sensor ORDER BY " + ORDER + ")"),
+    "running_totals": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, sum(value) OVER w AS cum_value, "
+        "count(*) OVER w AS cum_count FROM " + NUMERIC
+        + " WINDOW w AS (PARTITION BY device_id, sensor ORDER BY " + ORDER + " ROWS UNBOUNDED PRECEDING)"),
+    "reading_gaps": with_readings(
+        "SELECT device_id, sensor, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)) / 1e6 AS gap_seconds "
+        "FROM (SELECT *, lag(ts) OVER (PARTITION BY device_id, sensor ORDER BY " + ORDER + ") AS prev FROM readings) "
+        "WHERE epoch_us(ts) - epoch_us(prev) > 600000000"),
+    "time_window_aggregation": with_readings(
+        "SELECT device_id, sensor, make_timestamp(t0 + k * w) AS window_start, make_timestamp(t0 + (k + 1) * w) AS window_end, "
+        "method, CASE method WHEN 'median' THEN median(value) "
+        "WHEN 'last' THEN arg_max(value, (ts, topic, kafka_partition, seq, pos)) ELSE avg(value) END AS value, count(*) AS n "
+        "FROM (SELECT *, (epoch_us(ts) - t0) // w AS k FROM ("
+        "SELECT *, min(epoch_us(ts)) OVER s AS t0, max(epoch_us(ts)) OVER s AS tmax, 5000000 AS w, "
+        "CASE sensor WHEN 'spindle.speed' THEN 'median' WHEN 'temp' THEN 'last' ELSE 'mean' END AS method "
+        "FROM " + NUMERIC + " WINDOW s AS (PARTITION BY device_id, sensor))) "
+        "WHERE tmax >= t0 + (k + 1) * w GROUP BY device_id, sensor, t0, k, w, method"),
+    "count_window_aggregation": with_readings(
+        "SELECT device_id, sensor, (rn - 1) // n AS block, arg_max(ts, rn) AS ts, method, "
+        "CASE method WHEN 'median' THEN median(value) WHEN 'last' THEN arg_max(value, rn) ELSE avg(value) END AS value "
+        "FROM (SELECT *, row_number() OVER (PARTITION BY device_id, sensor ORDER BY " + ORDER + ") AS rn, "
+        "count(*) OVER (PARTITION BY device_id, sensor) AS cnt, "
+        "CASE sensor WHEN 'spindle.speed' THEN 'median' WHEN 'pressure' THEN 'last' ELSE 'mean' END AS method, "
+        "CASE sensor WHEN 'pressure' THEN 3 ELSE 5 END AS n FROM " + NUMERIC + ") "
+        "WHERE ((rn - 1) // n + 1) * n <= cnt GROUP BY device_id, sensor, (rn - 1) // n, method"),
+}
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
@@ -196,3 +336,4 @@ QUERIES: dict[str, str] = {
     "latest_node_values": LATEST_NODE_VALUES,
     "opcua_node_paths": OPCUA_NODE_PATHS,
 }
+QUERIES.update(READINGS_QUERIES)
