@@ -323,6 +323,60 @@ READINGS_QUERIES = {
         "WHERE ((rn - 1) // n + 1) * n <= cnt GROUP BY device_id, sensor, (rn - 1) // n, method"),
 }
 
+BLOCKS_ALL = ("SELECT *, (rn - 1) // 5 AS block, ((rn - 1) // 5 + 1) * 5 <= cnt AS complete FROM ("
+              "SELECT *, row_number() OVER (PARTITION BY device_id, sensor ORDER BY " + ORDER + ") AS rn, "
+              "count(*) OVER (PARTITION BY device_id, sensor) AS cnt FROM readings)")
+
+READINGS_QUERIES.update({
+    "fill_empty_windows": with_readings(
+        "SELECT g.device_id, g.sensor, make_timestamp(g.t0 + g.k * 3600000000) AS window_start, a.mean, "
+        "coalesce(a.cnt, 0) AS cnt, coalesce(a.sum, 0.0) AS sum FROM ("
+        "SELECT device_id, sensor, t0, unnest(range(0, (tmax - t0) // 3600000000 + 1)) AS k FROM ("
+        "SELECT device_id, sensor, min(epoch_us(ts)) AS t0, max(epoch_us(ts)) AS tmax FROM " + NUMERIC
+        + " GROUP BY device_id, sensor)) g LEFT JOIN ("
+        "SELECT device_id, sensor, k, avg(value) AS mean, count(value) AS cnt, sum(value) AS sum FROM ("
+        "SELECT *, (epoch_us(ts) - min(epoch_us(ts)) OVER (PARTITION BY device_id, sensor)) // 3600000000 AS k FROM "
+        + NUMERIC + ") GROUP BY device_id, sensor, k) a USING (device_id, sensor, k)"),
+    "threshold_blocks": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, "
+        "CASE WHEN value > 7 THEN 10.0 WHEN value < 3 AND value <> 10 THEN 0.0 ELSE value END AS value, "
+        "NULL::VARCHAR AS value_text FROM (" + BLOCKS_ALL + ") WHERE complete AND value IS NOT NULL"),
+    "threshold_delete_or_mean": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, "
+        "CASE WHEN sensor IN ('oil level', 'humidity') THEN 'delete' ELSE 'mean' END AS mode, "
+        "CASE WHEN sensor NOT IN ('oil level', 'humidity') AND (value > 80 OR value < 20) THEN bmean ELSE value END AS value "
+        "FROM (SELECT *, avg(value) OVER (PARTITION BY device_id, sensor, block) AS bmean FROM (" + BLOCKS_ALL + ")) "
+        "WHERE complete AND value IS NOT NULL "
+        "AND NOT (sensor IN ('oil level', 'humidity') AND (value > 80 OR value < 20))"),
+    "anonymize_time_windows": with_readings(
+        "SELECT topic, kafka_partition, seq, sensor, pos, device_id, ts, "
+        "CASE WHEN value > 7 THEN 10.0 WHEN value < 3 AND value <> 10 THEN 0.0 ELSE value END AS value, "
+        "NULL::VARCHAR AS value_text FROM (SELECT *, min(epoch_us(ts)) OVER s AS t0, max(epoch_us(ts)) OVER s AS tmax "
+        "FROM " + NUMERIC + " WINDOW s AS (PARTITION BY device_id, sensor)) "
+        "WHERE tmax >= t0 + ((epoch_us(ts) - t0) // 60000000 + 1) * 60000000"),
+    "block_features": with_readings(
+        "SELECT device_id, sensor, block, arg_max(ts, rn) AS ts, avg(value) AS mean, stddev_samp(value) AS std, "
+        "var_samp(value) AS var, CASE WHEN stddev_samp(value) > 0 THEN kurtosis(value) END AS kurt FROM ("
+        "SELECT *, (rn - 1) // 10 AS block FROM (SELECT *, row_number() OVER (PARTITION BY device_id, sensor ORDER BY "
+        + ORDER + ") AS rn, count(*) OVER (PARTITION BY device_id, sensor) AS cnt FROM " + NUMERIC + ")) "
+        "WHERE (block + 1) * 10 <= cnt GROUP BY device_id, sensor, block"),
+    "align_sensors": with_readings(
+        "SELECT device_id, ts, voltage_l1, current_l1, voltage_l2, current_l2, piece_counter FROM ("
+        "SELECT device_id, ts, "
+        "last_value(v1 IGNORE NULLS) OVER w AS voltage_l1, last_value(c1 IGNORE NULLS) OVER w AS current_l1, "
+        "last_value(v2 IGNORE NULLS) OVER w AS voltage_l2, last_value(c2 IGNORE NULLS) OVER w AS current_l2, "
+        "last_value(pc IGNORE NULLS) OVER w AS piece_counter FROM ("
+        "SELECT device_id, ts, "
+        "arg_max(value, (topic, kafka_partition, seq, pos)) FILTER (WHERE sensor = 'voltage_l1') AS v1, "
+        "arg_max(value, (topic, kafka_partition, seq, pos)) FILTER (WHERE sensor = 'current_l1') AS c1, "
+        "arg_max(value, (topic, kafka_partition, seq, pos)) FILTER (WHERE sensor = 'voltage_l2') AS v2, "
+        "arg_max(value, (topic, kafka_partition, seq, pos)) FILTER (WHERE sensor = 'current_l2') AS c2, "
+        "arg_max(value, (topic, kafka_partition, seq, pos)) FILTER (WHERE sensor = 'piece_counter') AS pc "
+        "FROM " + NUMERIC + " WHERE sensor IN ('voltage_l1', 'current_l1', 'voltage_l2', 'current_l2', 'piece_counter') "
+        "GROUP BY device_id, ts) WINDOW w AS (PARTITION BY device_id ORDER BY ts ROWS UNBOUNDED PRECEDING)) "
+        "WHERE voltage_l1 IS NOT NULL AND current_l1 IS NOT NULL AND voltage_l2 IS NOT NULL AND current_l2 IS NOT NULL"),
+})
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
