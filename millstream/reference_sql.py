@@ -377,6 +377,43 @@ READINGS_QUERIES.update({
         "WHERE voltage_l1 IS NOT NULL AND current_l1 IS NOT NULL AND voltage_l2 IS NOT NULL AND current_l2 IS NOT NULL"),
 })
 
+# Billing: aligned rows per device, energy and pieces per row, right-closed hourly windows from
+# the first aligned row, closed windows only, empty windows included, running totals.
+_ALIGNED = READINGS_QUERIES["align_sensors"][len("WITH "):]
+_ALIGNED_CTES, _ALIGNED_SELECT = _ALIGNED.rsplit("\nSELECT device_id, ts, voltage_l1", 1)
+_ALIGNED_SELECT = "SELECT device_id, ts, voltage_l1" + _ALIGNED_SELECT
+
+BILLING_CTES = (_ALIGNED_CTES + ",\naligned AS (" + _ALIGNED_SELECT + "),\n"
+                "rows AS (SELECT *, coalesce((epoch_us(ts) - epoch_us(lag(ts) OVER d)) / 1e6, 0.0) AS dt, "
+                "CASE WHEN piece_counter < lag(piece_counter) OVER d THEN 1 ELSE 0 END AS piece "
+                "FROM aligned WINDOW d AS (PARTITION BY device_id ORDER BY ts)),\n"
+                "rows_e AS (SELECT *, (voltage_l1 * current_l1 + voltage_l2 * current_l2) * dt / 3600000.0 AS e FROM rows),\n"
+                "bounds AS (SELECT device_id, min(epoch_us(ts)) AS t0, max(epoch_us(ts)) AS tmax FROM rows_e GROUP BY device_id),\n"
+                "sums AS (SELECT r.device_id, greatest(1, CAST(ceil((epoch_us(r.ts) - b.t0) / 3600000000.0) AS BIGINT)) AS k, "
+                "sum(e) AS E, sum(dt) AS S, sum(piece) AS pieces FROM rows_e r JOIN bounds b USING (device_id) GROUP BY 1, 2),\n"
+                "grid AS (SELECT device_id, t0, unnest(range(1, greatest(1, CAST(ceil((tmax - t0) / 3600000000.0) AS BIGINT)))) AS k "
+                "FROM bounds),\n"
+                "wins AS (SELECT g.device_id, g.k, make_timestamp(g.t0 + (g.k - 1) * 3600000000) AS window_start, "
+                "make_timestamp(g.t0 + g.k * 3600000000) AS window_end, coalesce(s.E, 0.0) AS E, coalesce(s.S, 0.0) AS S, "
+                "coalesce(s.pieces, 0) AS pieces FROM grid g LEFT JOIN sums s USING (device_id, k)),\n"
+                "kpi AS (SELECT *, sum(E) OVER r AS C, CAST(sum(pieces) OVER r AS DOUBLE) AS Q, 0.5 * sum(S) OVER r AS F "
+                "FROM wins WINDOW r AS (PARTITION BY device_id ORDER BY k ROWS UNBOUNDED PRECEDING)),\n"
+                "kpi2 AS (SELECT *, 0.145 * C AS P, CASE WHEN Q < 200 THEN 200 * (1 - Q / 200) ELSE 0.0 END AS R FROM kpi),\n"
+                "kpi3 AS (SELECT *, P + R + F AS T FROM kpi2)")
+
+READINGS_QUERIES.update({
+    "energy_per_window": "WITH " + BILLING_CTES + "\nSELECT device_id, window_end, E AS kwh, S AS seconds FROM kpi3",
+    "count_cycles": "WITH " + BILLING_CTES + "\nSELECT device_id, window_end, pieces, CAST(Q AS BIGINT) AS total_pieces FROM kpi3",
+    "fixed_and_risk_costs": "WITH " + BILLING_CTES
+    + "\nSELECT device_id, window_end, 0.5 * S AS fix_cost, F AS fix_total, R AS risk_cost FROM kpi3",
+    "pay_per_use_billing": "WITH " + BILLING_CTES + """
+SELECT device_id, window_end, window_start, kpi, value FROM kpi3,
+LATERAL (VALUES ('Current Consumption', E), ('Accumulated Consumption', C), ('Quantity', Q),
+                ('Consumption Price', P), ('Fix costs', F), ('Risk costs', R), ('Total Price', T),
+                ('Consumption/Quantity', P / greatest(Q, 1)), ('Fix/Quantity', F / greatest(Q, 1)),
+                ('Risk/Quantity', R / greatest(Q, 1)), ('Price/Unit', T / greatest(Q, 1))) AS u(kpi, value)""",
+})
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
