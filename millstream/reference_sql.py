@@ -414,6 +414,37 @@ LATERAL (VALUES ('Current Consumption', E), ('Accumulated Consumption', C), ('Qu
                 ('Risk/Quantity', R / greatest(Q, 1)), ('Price/Unit', T / greatest(Q, 1))) AS u(kpi, value)""",
 })
 
+_HISTORY_CTES = BILLING_CTES.replace(
+    NUMERIC, "(SELECT * FROM readings WHERE value IS NOT NULL "
+             "AND ts >= TIMESTAMP '2025-03-05 00:00:00' AND ts < TIMESTAMP '2025-03-12 00:00:00')")
+_KPI_ROWS = """
+SELECT device_id, window_end, window_start, kpi, value FROM kpi3,
+LATERAL (VALUES ('Current Consumption', E), ('Accumulated Consumption', C), ('Quantity', Q),
+                ('Consumption Price', P), ('Fix costs', F), ('Risk costs', R), ('Total Price', T),
+                ('Consumption/Quantity', P / greatest(Q, 1)), ('Fix/Quantity', F / greatest(Q, 1)),
+                ('Risk/Quantity', R / greatest(Q, 1)), ('Price/Unit', T / greatest(Q, 1))) AS u(kpi, value)"""
+
+READINGS_QUERIES.update({
+    "daily_energy_per_device": "WITH " + BILLING_CTES + """
+SELECT device_id, CAST(ts AS DATE) AS day, sum(e) AS kwh, CAST(sum(piece) AS BIGINT) AS pieces,
+       sum(e) / greatest(sum(piece), 1) AS kwh_per_piece
+FROM rows_e GROUP BY device_id, CAST(ts AS DATE)""",
+    "pay_per_use_history": "WITH " + _HISTORY_CTES + _KPI_ROWS,
+    "pay_per_use_with_raw": "WITH " + BILLING_CTES + """,
+kpis AS (""" + _KPI_ROWS.strip() + """)
+SELECT 'kpi' AS kind, device_id, kpi AS sensor, window_end AS ts, value FROM kpis
+UNION ALL
+SELECT 'raw', device_id, sensor, ts, value FROM readings
+WHERE sensor IN ('voltage_l1', 'current_l1', 'voltage_l2', 'current_l2', 'piece_counter')
+  AND device_id IN (SELECT device_id FROM kpis)""",
+    "stuck_sensors": with_readings(
+        "SELECT device_id, sensor, min(ts) AS run_start, max(ts) AS run_end, any_value(value) AS value, "
+        "count(*) AS length FROM (SELECT *, sum(chg) OVER (PARTITION BY device_id, sensor ORDER BY " + ORDER
+        + " ROWS UNBOUNDED PRECEDING) AS run FROM (SELECT *, CASE WHEN lag(value) OVER (PARTITION BY device_id, sensor "
+        "ORDER BY " + ORDER + ") = value THEN 0 ELSE 1 END AS chg FROM " + NUMERIC + ")) "
+        "GROUP BY device_id, sensor, run HAVING count(*) >= 5"),
+})
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
