@@ -445,6 +445,51 @@ WHERE sensor IN ('voltage_l1', 'current_l1', 'voltage_l2', 'current_l2', 'piece_
         "GROUP BY device_id, sensor, run HAVING count(*) >= 5"),
 })
 
+# Records, copies and readings per topic and reject reason (checked in order).
+MESSAGE_STATS = r"""
+WITH rec AS (
+  SELECT topic, kafka_partition, msg_offset, any_value(value) AS value, count(*) AS copies
+  FROM envelope_msgs GROUP BY topic, kafka_partition, msg_offset
+), p AS (
+  SELECT *, CASE WHEN value IS NULL OR value = '' THEN NULL ELSE try_cast(value AS JSON) END AS j FROM rec
+), o AS (
+  SELECT *, CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.data') = 'OBJECT'
+                 THEN json_transform(j->'data', '"MAP(VARCHAR, JSON)"') END AS m
+  FROM p
+), s AS (
+  SELECT topic, kafka_partition, msg_offset, unnest(map_values(m)) AS arr FROM o WHERE m IS NOT NULL
+), el AS (
+  SELECT topic, kafka_partition, msg_offset, json_type(arr) = 'ARRAY' AS is_arr,
+         CASE WHEN json_type(arr) = 'ARRAY' THEN json_transform(arr, '["JSON"]') END AS items
+  FROM s
+), ee AS (
+  SELECT topic, kafka_partition, msg_offset, is_arr,
+         unnest(CASE WHEN is_arr THEN items ELSE [NULL::JSON] END) AS e
+  FROM el
+), agg AS (
+  SELECT topic, kafka_partition, msg_offset,
+         bool_and(is_arr AND (e IS NULL OR json_type(e) = 'OBJECT')) AS shape_ok,
+         bool_and(e IS NULL OR coalesce(
+             regexp_full_match(e->>'$.timestamp', '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+             AND try_cast(e->>'$.timestamp' AS TIMESTAMP) IS NOT NULL, false)) AS ts_ok,
+         count(e) AS n
+  FROM ee GROUP BY topic, kafka_partition, msg_offset
+), reasons AS (
+  SELECT o.topic, o.copies, coalesce(a.n, 0) AS n,
+         CASE WHEN o.value IS NULL THEN 'null_value'
+              WHEN o.value = '' THEN 'empty'
+              WHEN o.j IS NULL THEN 'bad_json'
+              WHEN o.m IS NULL OR NOT coalesce(a.shape_ok, true) THEN 'bad_shape'
+              WHEN NOT coalesce(a.ts_ok, true) THEN 'bad_timestamp'
+              ELSE 'ok' END AS reason
+  FROM o LEFT JOIN agg a USING (topic, kafka_partition, msg_offset)
+)
+SELECT topic, reason, count(*) AS records, sum(copies) AS received_copies,
+       sum(CASE WHEN reason = 'ok' THEN n ELSE 0 END) AS readings
+FROM reasons GROUP BY topic, reason
+"""
+READINGS_QUERIES["message_stats"] = MESSAGE_STATS
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
