@@ -490,6 +490,43 @@ FROM reasons GROUP BY topic, reason
 """
 READINGS_QUERIES["message_stats"] = MESSAGE_STATS
 
+ON_CHANGE = """
+SELECT sample_id, node_id, source_ts, value FROM (
+  SELECT *, lag(value) OVER w AS prev, row_number() OVER w AS rn
+  FROM node_samples WINDOW w AS (PARTITION BY node_id ORDER BY source_ts, sample_id))
+WHERE rn = 1 OR value IS DISTINCT FROM prev
+"""
+
+_GRADED = GRADE_PARTS.strip()
+GRADE_RATES = "WITH graded AS (" + _GRADED + r"""),
+dated AS (
+  SELECT g.*, coalesce(
+      CASE WHEN regexp_full_match(g.timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+           THEN CAST(try_cast(g.timestamp AS TIMESTAMP) AS DATE) END,
+      CAST(timezone('UTC', f.kafka_ts) AS DATE)) AS day
+  FROM graded g JOIN fact_msgs f USING (msg_id)
+), counts AS (
+  SELECT machine_id, day, quality_class, count(*) AS parts FROM dated GROUP BY machine_id, day, quality_class
+)
+SELECT machine_id, day, quality_class, parts, parts / sum(parts) OVER (PARTITION BY machine_id, day) AS share
+FROM counts
+"""
+
+SUBSCRIBED_READINGS = ("""
+SELECT s.sample_id, s.pos, s.sensor, p.path, s.ts, s.value
+FROM (
+  SELECT sample_id, node_id, CAST(i - 1 AS INTEGER) AS pos,
+         CASE WHEN len(value) = 1 THEN node_id ELSE node_id || ' ' || CAST(i - 1 AS VARCHAR) END AS sensor,
+         source_ts AS ts, CASE WHEN isnan(value[i]) THEN NULL ELSE value[i] END AS value
+  FROM node_samples, range(1, CAST(coalesce(len(value), 0) + 1 AS BIGINT)) AS r(i)
+) s
+JOIN (""" + SELECT_OPCUA_NODES + """) c USING (node_id)
+JOIN (""" + OPCUA_NODE_PATHS + """) p USING (node_id)
+""")
+
+READINGS_QUERIES.update({"on_change": ON_CHANGE, "grade_rates_per_machine": GRADE_RATES,
+                         "opcua_subscribed_readings": SUBSCRIBED_READINGS})
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
