@@ -527,6 +527,27 @@ JOIN (""" + OPCUA_NODE_PATHS + """) p USING (node_id)
 READINGS_QUERIES.update({"on_change": ON_CHANGE, "grade_rates_per_machine": GRADE_RATES,
                          "opcua_subscribed_readings": SUBSCRIBED_READINGS})
 
+# Value of every node at each quarter-hour tick: each sample covers the ticks from its own
+# time up to the next sample's time.
+SAMPLE_AT_TICKS = """
+WITH v AS (
+  SELECT node_id, sample_id, source_ts, value FROM node_samples WHERE value IS NOT NULL AND len(value) > 0
+), o AS (
+  SELECT *, epoch_us(source_ts) AS us,
+         lead(epoch_us(source_ts)) OVER (PARTITION BY node_id ORDER BY source_ts, sample_id) AS nxt
+  FROM v
+), t AS (
+  SELECT *, us + (((-us) % 900000000) + 900000000) % 900000000 AS a,
+         CASE WHEN nxt IS NULL THEN us - ((us % 900000000) + 900000000) % 900000000
+              ELSE (nxt - 1) - (((nxt - 1) % 900000000) + 900000000) % 900000000 END AS b
+  FROM o
+)
+SELECT node_id, make_timestamp(tick) AS poll_ts, source_ts, value
+FROM t, range(a, b + 1, 900000000) AS r(tick)
+WHERE a <= b
+"""
+READINGS_QUERIES["sample_at_ticks"] = SAMPLE_AT_TICKS
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
