@@ -75,6 +75,11 @@ def ingest_wide_csv(spark: SparkSession, base: str) -> DataFrame:
     return wide_csv.parse_wide_lines(read_table(spark, base, "csv_lines"))[0]
 
 
+def wide_csv_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Wide CSV lines rejected because their cell count differs from the header's (or no header)."""
+    return wide_csv.parse_wide_lines(read_table(spark, base, "csv_lines"))[1]
+
+
 def ingest_foreign_json(spark: SparkSession, base: str) -> DataFrame:
     """Third-party JSON mapped into points."""
     return foreign_json.map_paths(read_table(spark, base, "foreign_msgs"), FOREIGN_SPECS)[0]

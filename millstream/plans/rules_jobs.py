@@ -50,9 +50,15 @@ def graded_parts(facts: DataFrame) -> DataFrame:
 
 
 def part_rejects(facts: DataFrame) -> DataFrame:
+    """Part records failing the field-list or type checks, with the reason."""
     return parsed_parts(facts).where(F.col("reason") != "ok").select("msg_id", "topic", "reason", "body")
 
 
+def part_record_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantine of the quality topics: part records that cannot be graded, with the reason."""
+    return part_rejects(read_table(spark, base, "fact_msgs"))
+
+
 def grade_parts(spark: SparkSession, base: str) -> DataFrame:
     """Graded part records for the output topic."""
     return graded_parts(read_table(spark, base, "fact_msgs")).select(*PART_COLUMNS, "out_topic")

@@ -548,6 +548,18 @@ WHERE a <= b
 """
 READINGS_QUERIES["sample_at_ticks"] = SAMPLE_AT_TICKS
 
+# Invalid envelope records, each once, with their reason.
+ENVELOPE_REJECTS = (MESSAGE_STATS
+                    .replace("any_value(value) AS value, count(*) AS copies",
+                             "any_value(value) AS value, count(*) AS copies, min(kafka_ts) AS kafka_ts")
+                    .replace("SELECT o.topic, o.copies, coalesce(a.n, 0) AS n,",
+                             "SELECT o.topic, o.kafka_partition, o.msg_offset, o.value, o.kafka_ts, o.copies, "
+                             "coalesce(a.n, 0) AS n,")
+                    .split("SELECT topic, reason, count(*) AS records")[0]
+                    + "SELECT topic, kafka_partition, msg_offset, reason, value, kafka_ts FROM reasons "
+                      "WHERE reason <> 'ok'\n")
+READINGS_QUERIES["envelope_rejects"] = ENVELOPE_REJECTS
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
