@@ -560,6 +560,19 @@ ENVELOPE_REJECTS = (MESSAGE_STATS
                       "WHERE reason <> 'ok'\n")
 READINGS_QUERIES["envelope_rejects"] = ENVELOPE_REJECTS
 
+# Wide CSV data lines whose cell count differs from their header's, or whose file has no header.
+WIDE_CSV_REJECTS = """
+WITH l AS (
+  SELECT DISTINCT file_name, line_no, line FROM csv_lines
+), h AS (
+  SELECT file_name, string_split(line, ';') AS hdr FROM l WHERE line_no = 1
+)
+SELECT l.file_name, l.line_no, l.line, CASE WHEN h.hdr IS NULL THEN 'no_header' ELSE 'cell_count' END AS reason
+FROM l LEFT JOIN h USING (file_name)
+WHERE l.line_no > 1 AND (h.hdr IS NULL OR len(string_split(l.line, ';')) <> len(h.hdr))
+"""
+READINGS_QUERIES["wide_csv_rejects"] = WIDE_CSV_REJECTS
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
