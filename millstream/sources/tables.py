@@ -42,10 +42,13 @@ def spread(df: DataFrame) -> DataFrame:
     parsed by a few tasks. With many input files (the normal case on a cluster)
     the frame is returned unchanged and no shuffle is added.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) leave the frame as it is
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
