@@ -573,6 +573,16 @@ WHERE l.line_no > 1 AND (h.hdr IS NULL OR len(string_split(l.line, ';')) <> len(
 """
 READINGS_QUERIES["wide_csv_rejects"] = WIDE_CSV_REJECTS
 
+READINGS_QUERIES["time_window_methods"] = with_readings(
+    "SELECT device_id, sensor, make_timestamp(t0 + k * 3600000000) AS window_start, count(value) AS cnt, "
+    "sum(value) AS sum, avg(value) AS mean, median(value) AS median, min(value) AS min, max(value) AS max, "
+    "arg_min(value, (ts, topic, kafka_partition, seq, pos)) AS first, arg_max(value, (ts, topic, kafka_partition, seq, pos)) AS last, "
+    "stddev_samp(value) AS std, var_samp(value) AS var, stddev_samp(value) / sqrt(count(value)) AS sem, "
+    "product(value) AS prod, count(DISTINCT value) AS nunique, "
+    "CASE WHEN count(value) >= 3 AND stddev_samp(value) > 0 THEN skewness(value) END AS skew "
+    "FROM (SELECT *, (epoch_us(ts) - t0) // 3600000000 AS k FROM (SELECT *, min(epoch_us(ts)) OVER "
+    "(PARTITION BY device_id, sensor) AS t0 FROM " + NUMERIC + ")) GROUP BY device_id, sensor, t0, k")
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
