@@ -583,6 +583,18 @@ READINGS_QUERIES["time_window_methods"] = with_readings(
     "FROM (SELECT *, (epoch_us(ts) - t0) // 3600000000 AS k FROM (SELECT *, min(epoch_us(ts)) OVER "
     "(PARTITION BY device_id, sensor) AS t0 FROM " + NUMERIC + ")) GROUP BY device_id, sensor, t0, k")
 
+ROUTE_RULE_SETS = (
+    "SELECT g.msg_id, f.topic, g.out_topic, g.id, to_json(struct_pack(id := g.id, machine_id := g.machine_id, "
+    "vibration_level_1 := g.vibration_level_1, vibration_level_2 := g.vibration_level_2, "
+    "vibration_level_3 := g.vibration_level_3, quality_class := g.quality_class, timestamp := g.timestamp)) AS record "
+    "FROM (" + GRADE_PARTS + ") g JOIN fact_msgs f USING (msg_id) "
+    "WHERE f.topic IN ('quality.parts.raw.1', 'quality.parts.raw.2', 'quality.parts.raw.3') "
+    "UNION ALL "
+    "SELECT r.msg_id, 'shop.products.raw' AS topic, 'shop.products.checked' AS out_topic, r.id, "
+    "to_json(struct_pack(id := r.id, price := r.price, category := r.category, status := r.status, "
+    "timestamp := r.timestamp)) AS record FROM (" + APPLY_PRODUCT_RULES + ") r")
+READINGS_QUERIES["route_rule_sets"] = ROUTE_RULE_SETS
+
 QUERIES: dict[str, str] = {
     "apply_rules": APPLY_PRODUCT_RULES,
     "ingest_wide_csv": WIDE_CSV_READINGS,
