@@ -9,108 +9,95 @@ from functools import lru_cache
 
 import numpy as np
 
-MARK = "\x00"
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the environment's TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class WordIds(dict):
+    """The ids of a word behind ``lead`` (a space or nothing), as little-endian bytes.
+
+    None if white space borders the word: a piece may then reach beyond it.
+    """
+
+    #: Latin letters with a few marks behind them; these need none of the tokenizer's normalising and splitting.
+    PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|&$#%*]*)")
+
+    def __init__(self, tokenizer, code: str, lead: str):
+        from tokenizers.pre_tokenizers import ByteLevel
+        super().__init__()
+        self.tokenizer, self.code, self.lead, self.plain = tokenizer, code, lead, self.PLAIN.fullmatch
+        self.pieces = tokenizer.model.tokenize
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        latin = [chr(c) for c in range(32, 256) if chr(c).isalpha() or c == 32]
+        probes = ["The", "naïve,", "Ärger!!", "STRASSE", "ça|", "Øre.", "wordlike***"]
+        for self.first, lower in ((lead, False), ("", True)):
+            self.letters = {ord(c): level.pre_tokenize_str(c.lower() if lower else c)[0][0] for c in latin}
+            if all(self[w] == self.whole(lead + w) for w in probes):
+                break
+            self.clear()
+        else:
+            self.plain = lambda word: None
+
+    def whole(self, text: str) -> bytes:
+        """The ids of a text by the tokenizer's full way."""
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes | None:
+        if m := self.plain(word):
+            core, tail = m.groups()
+            ids = [t.id for t in self.pieces((self.first + core).translate(self.letters))]
+            if tail:
+                ids += [t.id for t in self.pieces(tail)]
+            found = array(self.code, ids).tobytes()
+        elif word and not word[0].isspace() and not word[-1].isspace():
+            found = self.whole(self.lead + word)
+        else:
+            found = None
+        self[word] = found
+        return found
+
+    def forget(self) -> None:
+        """Drop long words, which seldom recur."""
+        for word in [w for w in self if len(w) > 7] or list(self):
+            del self[word]
+
+
 class TextEncoder:
     """Equal to ``encode(text, add_special_tokens=False).ids`` of the tokenizer, as little-endian bytes.
 
-    Both supported splitting rules (GPT-2 style, and words without white space) start a new
-    piece at a single space between two visible characters. So a text is cut there and the
-    ids of its words come from a memo. Texts that hold other runs of spaces, the mark or a
-    special token are encoded whole. Ids take two bytes if the vocabulary fits, else four.
+    Both supported splitting rules (GPT-2 style, and words without white space) start new
+    pieces at a single space or line break between two visible characters. So a text is cut
+    there and the ids of its words come from memos; texts with other runs of white space
+    are encoded whole. Ids take two bytes if the vocabulary fits, else four.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 700_000):
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        tokenizer = Tokenizer.from_file(path)
+        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.max_words = max_words
-        self.words: dict[str, bytes | None] = {}
-        self.mark = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._plan_plain_words()
+        self.words, self.heads = (WordIds(tokenizer, "H" if self.dtype.itemsize == 2 else "I", x) for x in (" ", ""))
+        around = self.heads.whole("a\na")
+        self.line_break = around[len(self.heads["a"]):len(around) - len(self.heads["a"])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; an empty text has none."""
-        out = []
-        for i in range(0, len(texts), 256):
-            out += self._encode(texts[i:i + 256])
-        return out
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > self.max_words:  # long words seldom recur
-            self.words = {w: ids for w, ids in self.words.items() if len(w) <= 7}
-            if len(self.words) > self.max_words // 2:
-                self.words = {}
-        split = [t.split(" ") for t in texts]
-        self._learn(set().union(*split).difference(self.words))
-        known, out = self.words.__getitem__, []
-        for text, words in zip(texts, split):
-            first = words[0]
-            words[0] = "a"
-            ids = list(map(known, words)) if first and not first[-1].isspace() and not self._odd(text) else [None]
+        return [self._encode(text) for text in texts]
+
+    def _encode(self, text: str) -> bytes:
+        for memo in (self.words, self.heads):
+            if len(memo) > self.max_words:
+                memo.forget()
+        lines = []
+        for line in text.split("\n"):
+            first, *words = line.split(" ")
+            ids = [self.heads[first], *map(self.words.__getitem__, words)]
             if None in ids:
-                out.append(self._whole(text))
-            else:
-                ids[0] = self._whole(first)
-                out.append(b"".join(ids))
-        return out
-
-    def _odd(self, text: str) -> bool:
-        return MARK in text or any(s in text for s in self.special)
-
-    def _learn(self, words: set[str]) -> None:
-        clean = []
-        for w in words | {"a"}:
-            if m := self.plain(w):
-                core, tail = m.groups()
-                self.words[w] = self._pieces(self.lead + core) + (self._pieces(tail) if tail else b"")
-            elif w and not (w[0].isspace() or w[-1].isspace() or MARK in w or "<|" in w):
-                clean.append(w)
-            else:  # bordered by other white space: not cut there for sure
-                self.words[w] = None
-        for i in range(0, len(clean), 500):
-            part = clean[i:i + 500]
-            joined = "".join(f" {w} {MARK}" for w in part)
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, self.dtype)
-            ends = np.flatnonzero(ids == self.mark[-1]) + 1
-            if len(ends) != len(part):
-                self.words.update((w, self._whole(f" {w}")) for w in part)
-                continue
-            start = 0
-            for w, end in zip(part, ends.tolist()):
-                self.words[w] = ids[start:end - len(self.mark)].tobytes()
-                start = end
-
-    def _pieces(self, piece: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(piece.translate(self.letters))
-        return array(self.code, [t.id for t in tokens]).tobytes()
-
-    def _plan_plain_words(self) -> None:
-        """Latin letters with a few marks behind them go straight to the model, if that agrees with the whole way."""
-        from tokenizers.pre_tokenizers import ByteLevel
-        level = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.code = "H" if self.dtype.itemsize == 2 else "I"
-        self.plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|&$#%*]*)").fullmatch
-        latin = [chr(c) for c in range(32, 256) if chr(c).isalpha() or c == 32]
-        probes = ["The", "naïve,", "Ärger!!", "STRASSE", "ça|", "Øre.", "wordlike***"]
-        for lead, lower in ((" ", False), ("", True)):
-            self.lead = lead
-            self.letters = {ord(c): level.pre_tokenize_str(c.lower() if lower else c)[0][0] for c in latin}
-            self.words = {}
-            self._learn(set(probes))
-            if all(self.words[w] == self._whole(f" {w}") for w in probes):
-                return
-        self.words, self.plain = {}, lambda word: None
+                return self.heads.whole(text)
+            lines.append(b"".join(ids))
+        return self.line_break.join(lines)
 
 
 @lru_cache(maxsize=2)

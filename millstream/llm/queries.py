@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.llm.encoding import tokenizer_file
+from millstream.llm.language_id import identify_language
 from millstream.llm.packing import pack_texts
 from millstream.llm.shared import read_table, run_folder
 from millstream.llm.sharding import assign_shards
@@ -32,3 +33,12 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.octet_length(text).alias("bytes"))
     placed = assign_shards(docs, "doc_id", 40, F.col("bytes") + 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, base, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    found = identify_language(docs.select("doc_id", "held_out", "text"), docs.where("not held_out"),
+                              tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
