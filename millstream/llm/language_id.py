@@ -13,7 +13,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from millstream.llm.shared import extended
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -174,5 +175,4 @@ def identify_language(docs: DataFrame, labelled: DataFrame, vocabulary_path: str
                     [*part.columns, pa.array(names, pa.string()), pa.array(shares, pa.float64())],
                     [*part.schema.names, "lang_pred", "score"])
 
-    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
-    return kept.mapInArrow(run, StructType([*kept.schema.fields, *added]))
+    return kept.mapInArrow(run, extended(kept, "lang_pred string, score double"))

@@ -10,6 +10,7 @@ from millstream.llm.language_id import identify_language
 from millstream.llm.packing import pack_texts
 from millstream.llm.shared import read_table, run_folder
 from millstream.llm.sharding import assign_shards
+from millstream.llm.simhash import near_duplicates
 from millstream.llm.token_files import read_documents, write_token_files
 
 
@@ -42,3 +43,9 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     found = identify_language(docs.select("doc_id", "held_out", "text"), docs.where("not held_out"),
                               tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's fingerprint and the lowest doc_id among its near duplicates."""
+    found = near_duplicates(read_table(spark, base, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

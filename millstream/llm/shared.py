@@ -6,9 +6,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millstream.session import table_path, work_dir
 
+#: Group keys are a few numbers, so this many are a few megabytes.
+BROADCAST_ROWS = 50_000
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in the folder ``base``."""
@@ -20,6 +24,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def extended(df: DataFrame, more: str) -> StructType:
+    """The schema of ``df`` with further columns, given as DDL."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows in the shared checkpoint folder."""
     work_dir(df.sparkSession)
@@ -44,6 +53,8 @@ def in_cells(df: DataFrame, keys: list[str], spread: Column, max_rows: int) -> D
     """
     large = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows)
     large = cut(large.select(*keys, F.ceil(F.col("_rows") / max_rows).cast("int").alias("_parts")))
+    if large.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        large = F.broadcast(large)
     dealt = df.join(large, keys, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(spread, F.col("_parts")).cast("int"))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
