@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millstream.llm.decontamination import benchmark_matches
 from millstream.llm.encoding import tokenizer_file
+from millstream.llm.html_text import main_text
 from millstream.llm.language_id import identify_language
 from millstream.llm.packing import pack_texts
 from millstream.llm.shared import read_table, run_folder
 from millstream.llm.sharding import assign_shards
 from millstream.llm.simhash import near_duplicates
+from millstream.llm.surrogates import replace_private
 from millstream.llm.token_files import read_documents, write_token_files
 
 
@@ -49,3 +54,24 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's fingerprint and the lowest doc_id among its near duplicates."""
     found = near_duplicates(read_table(spark, base, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key of surrogates from the session; without one, a new key that nobody keeps."""
+    key = spark.conf.get("spark.millstream.surrogateKey", None)
+    return key.encode() if key else os.urandom(32)
+
+
+def private_data_replaced(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with surrogates in place of personal data and secrets."""
+    return replace_private(read_table(spark, base, "documents").select("doc_id", "text"), surrogate_key(spark))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Each document that holds a benchmark passage, verbatim or edited, with the item and the score."""
+    return benchmark_matches(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(read_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
