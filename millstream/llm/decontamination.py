@@ -125,7 +125,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.5)
     Rows that repeat a doc_id or item_id are compared one by one and give one row.
     """
     found = find_passages(docs, benchmark)
-    likely = (found.join(rare_seeds(found), "item").where(F.arrays_overlap("grams", "seeds"))
+    likely = (found.join(cut(rare_seeds(found)), "item").where(F.arrays_overlap("grams", "seeds"))
               .select("doc_id", "item_id", "item", "passage"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ class WordIds(dict):
         from tokenizers.pre_tokenizers import ByteLevel
         super().__init__()
         self.tokenizer, self.code, self.lead, self.plain = tokenizer, code, lead, self.PLAIN.fullmatch
-        self.pieces = tokenizer.model.tokenize
+        self.pieces, self.tails = tokenizer.model.tokenize, {}
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         latin = [chr(c) for c in range(32, 256) if chr(c).isalpha() or c == 32]
         probes = ["The", "naïve,", "Ärger!!", "STRASSE", "ça|", "Øre.", "wordlike***"]
@@ -44,13 +44,15 @@ class WordIds(dict):
         """The ids of a text by the tokenizer's full way."""
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _tail(self, marks: str) -> bytes:
+        self.tails[marks] = array(self.code, [t.id for t in self.pieces(marks)]).tobytes() if marks else b""
+        return self.tails[marks]
+
     def __missing__(self, word: str) -> bytes | None:
         if m := self.plain(word):
             core, tail = m.groups()
             ids = [t.id for t in self.pieces((self.first + core).translate(self.letters))]
-            if tail:
-                ids += [t.id for t in self.pieces(tail)]
-            found = array(self.code, ids).tobytes()
+            found = array(self.code, ids).tobytes() + (self.tails[tail] if tail in self.tails else self._tail(tail))
         elif word and not word[0].isspace() and not word[-1].isspace():
             found = self.whole(self.lead + word)
         else:
@@ -73,7 +75,7 @@ class TextEncoder:
     are encoded whole. Ids take two bytes if the vocabulary fits, else four.
     """
 
-    def __init__(self, path: str, max_words: int = 700_000):
+    def __init__(self, path: str, max_words: int = 1_100_000):
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")

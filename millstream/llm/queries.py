@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millstream.llm.backoff import backoff_scores
 from millstream.llm.decontamination import benchmark_matches
+from millstream.llm.embedding_links import similar_vectors
 from millstream.llm.encoding import tokenizer_file
 from millstream.llm.html_text import main_text
 from millstream.llm.language_id import identify_language
@@ -75,3 +77,14 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page."""
     return main_text(read_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector's number of near duplicates under its label and the lowest vec_id of its group."""
+    found = similar_vectors(read_table(spark, base, "embeddings"), least=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's stupid-backoff score under the n-gram counts of all other documents."""
+    return backoff_scores(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,7 +41,7 @@ def cut(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back; later readers take single columns."""
     path = run_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -60,3 +63,25 @@ def in_cells(df: DataFrame, keys: list[str], spread: Column, max_rows: int) -> D
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     cell = F.least("part", "_other").cast("long") * F.lit(1 << 31) + F.greatest("part", "_other")
     return dealt.withColumn("cell", cell).drop("_parts", "_other")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``keys`` (numbers) as tables that end where a group ends, with the borders of the groups."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch]).combine_chunks()
+        borders = _borders(table, keys)
+        if len(borders) > 2:
+            yield table.slice(0, borders[-2]), borders[:-1]
+            table = table.slice(borders[-2])
+        held = table.to_batches()
+    if held:
+        table = pa.Table.from_batches(held).combine_chunks()
+        yield table, _borders(table, keys)
+
+
+def _borders(table: pa.Table, keys: list[str]) -> np.ndarray:
+    new = np.zeros(max(0, len(table) - 1), bool)
+    for key in keys:
+        new |= np.diff(table.column(key).to_numpy()) != 0
+    return np.concatenate([[0], np.flatnonzero(new) + 1, [len(table)]])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millstream.llm.components import connected_components
-from millstream.llm.shared import cut, extended, in_cells
+from millstream.llm.shared import cut, extended, in_cells, whole_groups
 
 SEED = 42
 
@@ -128,19 +128,12 @@ def near_duplicate_links(fingerprints: DataFrame, radius: int = 4, blocks: int =
     order = ["table", "bits", "cell"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = [np.empty(0, np.int64)] * 5
-        for last, batch in _with_last(batches):
-            columns = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)] if batch else held
-            table, bits, cell, values, parts = columns
-            new = (np.diff(table) != 0) | (np.diff(bits) != 0) | (np.diff(cell) != 0)
-            starts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(table)]])
-            if not last:  # the last shard may go on
-                held = [c[starts[-2]:] for c in columns]
-                starts = starts[:-1]
+        for table, borders in whole_groups(batches, order):
+            values, parts = table.column("fingerprint").to_numpy().view(np.uint64), table.column("part").to_numpy()
             links = []
-            for k in np.flatnonzero(np.diff(starts) > 1).tolist():
-                own = slice(starts[k], starts[k + 1])
-                links += links_in_shard(values[own].view(np.uint64), parts[own], radius)
+            for k in np.flatnonzero(np.diff(borders) > 1).tolist():
+                own = slice(borders[k], borders[k + 1])
+                links += links_in_shard(values[own], parts[own], radius)
             found = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
@@ -148,12 +141,6 @@ def near_duplicate_links(fingerprints: DataFrame, radius: int = 4, blocks: int =
     return dealt.mapInArrow(search, "a bigint, b bigint").distinct()
 
 
-def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch | None]]:
-    for batch in batches:
-        yield False, batch
-    yield True, None
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for each row of ``docs(doc_id, text)``.
 

@@ -47,8 +47,8 @@ KINDS = {
     "name": rf"\b(?:{'|'.join(GENDER)}) {_CAPITAL}",
 }
 PRIVATE = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
-#: A text without any of these holds nothing private.
-HINT = f"[0-9@]|password=|token|api_key=|{'|'.join(TITLES)}|{'|'.join(GENDER)}"
+#: A text without digits, @ and these words holds nothing private.
+HINT, CAPITALS, NAMED = re.compile("[0-9@]|password="), re.compile(r"[A-ZА-Я]\w+"), {*TITLES, *GENDER}
 NUMBERS = {"ip", "ssn", "card", "phone"}
 
 
@@ -59,6 +59,8 @@ def find_private(text: str) -> list[tuple[str, str, int, int]]:
     name gives its given and family name, so that either is recognised on its own.
     """
     found = []
+    if not HINT.search(text) and NAMED.isdisjoint(CAPITALS.findall(text)):
+        return found
     for m in PRIVATE.finditer(text):
         kind, raw = m.lastgroup, m[0]
         if kind in ("title", "name"):
@@ -156,14 +158,13 @@ def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
     """
     docs = docs.drop("n_replaced")
     names = docs.columns
-    hinted = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
     spans = "_spans array<struct<kind:string,value:string,start:int,end:int>>"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         fields = ("kind", "value", "start", "end")
         for batch in batches:
-            found = [[dict(zip(fields, x)) for x in find_private(t)] for t in batch.column("text").to_pylist()]
+            found = [[dict(zip(fields, x)) for x in find_private(t or "")] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*batch.schema.names, "_spans"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,14 +181,15 @@ def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
             columns = {**{c: batch.column(c) for c in names}, "text": pa.array(texts, pa.string()), "n_replaced": pa.array(counts, pa.int32())}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    marked = docs.where(hinted).mapInArrow(find, extended(docs, spans)).withColumn("_row", F.monotonically_increasing_id())
+    marked = docs.mapInArrow(find, extended(docs, spans)).withColumn("_row", F.monotonically_increasing_id())
     marked = stored(marked, "private")
+    clean, marked = marked.where(F.size("_spans") == 0), marked.where(F.size("_spans") > 0)
     mentions = marked.select("_row", F.explode("_spans").alias("s")).select("_row", "s.kind", "s.value").distinct()
     made = assign_surrogates(cut(mentions.select("kind", "value").distinct()), key)
     by_row = (mentions.join(made, ["kind", "value"]).groupBy("_row")
               .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("_made")))
     replaced = marked.join(by_row, "_row", "left").drop("_row").mapInArrow(write, extended(docs, "n_replaced int"))
-    return docs.where(~hinted).withColumn("n_replaced", F.lit(0)).unionByName(replaced)
+    return clean.select(*names, F.lit(0).alias("n_replaced")).unionByName(replaced)
 
 
 def _laid_out(raw: str, kind: str, made: str) -> str:
