@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.noise import gaussian, uniform_int
@@ -22,7 +22,8 @@ from millstream.operators.windows import READING_ORDER, SERIES, assign_time_wind
 METHODS = ["threshold", "thresholder", "noise", "randomizer", "win_dist", "skip_n", "skipN",
            "keep_every_nth", "categorize", "categorize_linspace", "hide", "pass_through", None]
 
-IDENTITY = ["topic", "kafka_partition", "seq", "sensor", "pos"]
+# What noise is drawn from: aggregated rows have no record, but a device and a time.
+IDENTITY = ["topic", "kafka_partition", "seq", "sensor", "pos", "device_id", "ts"]
 
 
 def hide(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
@@ -64,12 +65,18 @@ def linspace_bin(v: Column, low: float, high: float, num: int) -> Column:
 
 
 def _method_of(config: Mapping) -> tuple[dict, dict]:
-    overrides = {k: dict(v) for k, v in config.items() if k != "default"}
-    default = dict(config.get("default", {"method": None}))
-    for entry in list(overrides.values()) + [default]:
-        if entry.get("method") not in METHODS:
-            raise ValueError(f"unknown anonymisation method {entry.get('method')!r}")
-    return overrides, default
+    """Entries with their ``method`` (or ``name``); nothing passes unmasked unless that is written out."""
+    if "default" not in config:
+        raise ValueError("a masking configuration needs a 'default' entry")
+    entries = {}
+    for sensor, entry in config.items():
+        if "method" not in entry and "name" not in entry:
+            raise ValueError(f"no anonymisation method for {sensor!r}")
+        method = entry["method"] if "method" in entry else entry["name"]
+        if method not in METHODS:
+            raise ValueError(f"unknown anonymisation method {method!r}")
+        entries[sensor] = {**entry, "method": method}
+    return {k: v for k, v in entries.items() if k != "default"}, entries["default"]
 
 
 def anonymize(readings: DataFrame, sensor_config: Mapping, seed: int = 0,
@@ -107,7 +114,7 @@ def anonymize(readings: DataFrame, sensor_config: Mapping, seed: int = 0,
     def mname(e):
         m = e.get("method")
         return {"thresholder": "threshold", "randomizer": "noise", "skipN": "keep_every_nth",
-                "skip_n": "keep_every_nth", "pass_through": None}.get(m, m)
+                "skip_n": "keep_every_nth", "categorize_linspace": "categorize", "pass_through": None}.get(m, m)
 
     method = pick(lambda e: F.lit(mname(e)))
     win = pick(lambda e: F.lit(int(e.get("window", 1))).cast("long"))
@@ -136,17 +143,12 @@ def anonymize(readings: DataFrame, sensor_config: Mapping, seed: int = 0,
         block = F.floor((F.col("_rn_all") - 1) / win)
         data = data.withColumns({"_block": block,
                                  "_complete": (block + 1) * win <= F.col("_n_all")})
-        needs_block_stats = any(
-            (mname(e) == "threshold" and isinstance(e.get("substitution"), str)) or mname(e) == "win_dist"
-            for e in list(overrides.values()) + [default])
-        if needs_block_stats:
-            stats = (data.where(F.col("_complete"))
-                     .groupBy(*keys, "_block")
-                     .agg(F.avg("value").alias("_bmean"), F.stddev_samp("value").alias("_bstd")))
-            data = data.join(stats, on=[*keys, "_block"], how="left")
-        else:
-            data = data.withColumns({"_bmean": F.lit(None).cast("double"),
-                                     "_bstd": F.lit(None).cast("double")})
+    if any((mname(e) == "threshold" and isinstance(e.get("substitution"), str)) or mname(e) == "win_dist"
+           for e in list(overrides.values()) + [default]):
+        own = Window.partitionBy(*keys, "_block")
+        data = data.withColumns({"_bmean": F.avg("value").over(own), "_bstd": F.stddev_samp("value").over(own)})
+        # a block with one value has no spread to scale noise by, so the value is held back
+        data = data.where(F.coalesce(F.col("_method") != "win_dist", F.lit(True)) | F.col("_bstd").isNotNull())
 
     def out_value(e) -> Column:
         m = mname(e)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,6 @@ from millstream.plans.common import numeric_readings, readings, series_readings
 
 READING_COLUMNS = ["topic", "kafka_partition", "seq", "sensor", "pos", "device_id", "ts", "value", "value_text"]
 
-# Masking seed of the shipped jobs. Anyone holding it can recompute the noise.
-NOISE_SEED = 20250303
-
 # The anonymiser job's mixed configuration.
 ANONYMIZER_CONFIG = {
     "temp": {"method": "keep_every_nth", "N": 5},
@@ -21,13 +20,23 @@ ANONYMIZER_CONFIG = {
     "default": {"method": "threshold", "window": 5, "threshold": [3, 7], "substitution": [3, 7]},
 }
 
+SEED_SETTING = "spark.millstream.noiseSeed"
+
+
+def noise_seed(spark: SparkSession) -> int:
+    """The session's masking seed. Anyone holding it can recompute the noise, so without a setting it is drawn anew."""
+    if not spark.conf.get(SEED_SETTING, None):
+        spark.conf.set(SEED_SETTING, str(secrets.randbits(62)))
+    return int(spark.conf.get(SEED_SETTING))
+
+
 HIDDEN_SENSORS = ["axis;x=pos", "Temperatur Öl"]
 DELETE_SENSORS = ["oil level", "humidity"]
 
 
 def anonymize_readings(spark: SparkSession, base: str) -> DataFrame:
     """Mixed per-sensor masking in one pass."""
-    out = anon.anonymize(series_readings(spark, base), ANONYMIZER_CONFIG, seed=NOISE_SEED)
+    out = anon.anonymize(series_readings(spark, base), ANONYMIZER_CONFIG, seed=noise_seed(spark))
     return out.select("device_id", "sensor", "ts", "topic", "kafka_partition", "seq", "pos", "value", "value_text")
 
 
@@ -57,13 +66,13 @@ def threshold_delete_or_mean(spark: SparkSession, base: str) -> DataFrame:
 def add_integer_noise(spark: SparkSession, base: str) -> DataFrame:
     """Values plus a repeatable integer in 1..99 within complete blocks of 5."""
     cfg = {"default": {"method": "noise", "window": 5, "range": [1, 100]}}
-    return anon.anonymize(series_readings(spark, base), cfg, seed=NOISE_SEED).select(*READING_COLUMNS)
+    return anon.anonymize(series_readings(spark, base), cfg, seed=noise_seed(spark)).select(*READING_COLUMNS)
 
 
 def add_window_noise(spark: SparkSession, base: str) -> DataFrame:
     """Values plus Gaussian noise scaled by the standard deviation of their block of 5."""
     cfg = {"default": {"method": "win_dist", "window": 5, "std": 1.0}}
-    return anon.anonymize(series_readings(spark, base), cfg, seed=NOISE_SEED).select(*READING_COLUMNS)
+    return anon.anonymize(series_readings(spark, base), cfg, seed=noise_seed(spark)).select(*READING_COLUMNS)
 
 
 def categorize_bins(spark: SparkSession, base: str) -> DataFrame:

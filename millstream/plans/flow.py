@@ -17,7 +17,7 @@ from millstream.operators import anonymize as anon
 from millstream.operators import billing, windows
 
 STEPS: dict[str, Callable[[DataFrame, Mapping], DataFrame]] = {}
-SINKS = {"tap", "influx", "influxdb", "mongodb", "webhook", "kafka", "files"}
+SINKS = {"tap", "influx", "influxdb", "influxdbconnector", "mongodb", "webhook", "webhookconnector", "kafka", "files"}
 
 
 def register_step(name: str, fn: Callable[[DataFrame, Mapping], DataFrame]) -> None:
@@ -50,19 +50,22 @@ def run_flow(df: DataFrame, steps: Sequence[Mapping],
              write: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Apply ``steps`` in order; returns (result, taps) where taps maps a sink step to its input.
 
-    With ``write`` each tap is handed to ``writers[name](df, config)``.
+    With ``write`` each tap is handed to ``writers[name](df, config)``; a sink without a writer is an error.
     """
     names = [s["name"] for s in steps]
     unknown = [n for n in names if n not in STEPS and n not in SINKS]
     if unknown:
         raise ValueError(f"unknown flow steps: {unknown}")
+    silent = [n for n in names if n in SINKS and n not in (writers or {})]
+    if write and silent:
+        raise ValueError(f"no writer for the sinks: {silent}")
     taps: dict[str, DataFrame] = {}
     current = df
     for i, step in enumerate(steps):
         name, config = step["name"], step.get("config", {})
         if name in SINKS:
             taps[f"{i}:{name}"] = current
-            if write and writers and name in writers:
+            if write:
                 writers[name](current, config)
             continue
         current = STEPS[name](current, config)

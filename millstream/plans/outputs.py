@@ -48,6 +48,7 @@ def publish_windows(spark: SparkSession, base: str, out: str, kafka_servers: str
 def publish_masked(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
     """Masked readings packed into envelopes on the anonymiser's output topic."""
     masked = anonymize_jobs.anonymize_readings(spark, base).withColumn("metadata", F.lit("{}"))
+    masked = masked.withColumn("value_text", F.coalesce(F.col("value").cast("string"), "value_text"))
     recs = env_sink.to_topic_records(env_sink.pack_envelopes(masked), "edge.anonymized")
     env_sink.write_topic(recs, f"{out}/edge.anonymized", kafka_servers)
 

@@ -17,17 +17,17 @@ from millstream.sources.tables import read_table
 from millstream.streaming import state as st
 from millstream.streaming.replay import per_batch_writer, read_output, replay
 
-DEDUP_DELAY = "10 minutes"
 READING_COLS = ["topic", "kafka_partition", "seq", "sensor", "pos", "device_id", "ts", "value", "value_text",
                 "metadata", "kafka_ts"]
 
 
-def _stream_readings(stream: DataFrame) -> DataFrame:
-    return envelopes.explode_readings(envelopes.classify_records(stream))
+def _dedup(stream: DataFrame) -> DataFrame:
+    """Each bus record once, however late it or its copies arrive; the keys seen stay in the state store."""
+    return stream.dropDuplicates(envelopes.RECORD_KEY)
 
 
-def _dedup(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("kafka_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(envelopes.RECORD_KEY)
+def _stream_readings(stream: DataFrame) -> DataFrame:
+    return envelopes.explode_readings(envelopes.classify_records(_dedup(stream)))
 
 
 def stream_ingest_envelopes(spark: SparkSession, base: str) -> DataFrame:
@@ -87,7 +87,7 @@ def stream_anonymizer(spark: SparkSession, base: str) -> DataFrame:
     schema = ("device_id string, sensor string, ts timestamp, topic string, kafka_partition int, seq bigint, "
               "pos int, value double, value_text string")
     return _state_query(spark, base, "envelope_msgs", "kafka_ts", "anon", _stream_readings, ["device_id", "sensor"],
-                        st.anonymizer_state(anonymize_jobs.ANONYMIZER_CONFIG, anonymize_jobs.NOISE_SEED), schema)
+                        st.anonymizer_state(anonymize_jobs.ANONYMIZER_CONFIG, anonymize_jobs.noise_seed(spark)), schema)
 
 
 def stream_pay_per_use(spark: SparkSession, base: str) -> DataFrame:

@@ -47,6 +47,9 @@ def dedup_records(msgs: DataFrame) -> DataFrame:
 
 def _device_id(metadata: Column, msg_key: Column) -> Column:
     dev = F.get_json_object(metadata, "$.deviceID")
+    # only a text that looks like another JSON type needs the second look
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(metadata), "$.deviceID", "variant"))
+    dev = F.when(~dev.rlike(r"^(-?[0-9]|true$|false$|\{|\[)") | (kind == "STRING"), dev)
     key = F.regexp_replace(msg_key, r'^"(.*)"$', "$1")
     return F.coalesce(F.when(dev != "", dev), key, F.lit(""))
 
@@ -69,6 +72,11 @@ def classify_records(records: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("data", typed)
     bad_shape = data.isNull() | F.exists(
         F.map_values(F.col("data")), lambda a: a.isNull() | F.exists(a, lambda e: e["bad"]))
+    # a missing key and a null look alike in the structs, so records with nulls are looked at again
+    has_null = F.exists(F.map_values(data), lambda a: F.exists(a, lambda e: e["timestamp"].isNull() | e["value"].isNull()))
+    as_maps = F.from_json(F.col("value"), "data map<string, array<map<string, string>>>")["data"]
+    no_key = F.exists(F.map_values(as_maps), lambda a: F.exists(
+        a, lambda e: ~F.map_contains_key(e, "timestamp") | ~F.map_contains_key(e, "value")))
     bad_ts = F.exists(F.map_values(F.col("data")),
                       lambda a: F.exists(a, lambda e: e["ts"].isNull()))
     reason = (F.when(F.col("value").isNull(), "null_value")
@@ -76,6 +84,7 @@ def classify_records(records: DataFrame) -> DataFrame:
               # the second parse only runs for the rare records from_json could not shape
               .when(data.isNull() & F.try_parse_json(F.col("value")).isNull(), "bad_json")
               .when(bad_shape, "bad_shape")
+              .when(F.when(has_null, no_key), "bad_shape")
               .when(bad_ts, "bad_timestamp")
               .otherwise("ok"))
     meta = F.col("_env.metadata")

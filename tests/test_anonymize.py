@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from millstream.operators import anonymize as anon
@@ -60,3 +61,22 @@ def test_time_window_blocks(spark):
     assert _vals(anon.anonymize(df, cfg, time_window="5s")) == [0, 10, 5, 10]
     noisy = anon.anonymize(df, {"default": {"method": "noise", "range": [1, 2]}}, time_window="5s")
     assert _vals(noisy) == [2, 10, 6, 9]
+
+
+def test_nothing_passes_unmasked_by_accident(spark):
+    df = readings(spark, [(0, 1)])
+    for config in ({"s": {"method": "hide"}}, {"default": {}}, {"default": {"window": 5}}):
+        with pytest.raises(ValueError):
+            anon.anonymize(df, config)
+    named = {"default": {"name": "thresholder", "window": 1, "threshold": [3, 7], "substitution": [0, 10]}}
+    assert _vals(anon.anonymize(df, named)) == [0]
+    even = {"default": {"method": "categorize_linspace", "low": 0, "high": 10, "num": 3}}
+    assert _vals(anon.anonymize(readings(spark, [(0, 7)]), even)) == [2]
+
+
+def test_block_statistics_over_time_windows(spark):
+    df = readings(spark, [(0, 4), (1, 6), (2, 20), (6, 5)])
+    cfg = {"default": {"method": "threshold", "threshold": [3, 7], "substitution": "mean"}}
+    assert _vals(anon.anonymize(df, cfg, time_window="5s")) == [4, 6, 10]
+    noisy = _vals(anon.anonymize(df, {"default": {"method": "win_dist"}}, time_window="5s"))
+    assert len(noisy) == 3 and noisy != [4, 6, 20]

@@ -60,3 +60,15 @@ def test_reasons_of_made_up_records(spark):
     r = readings.collect()
     assert len(r) == 1 and r[0]["device_id"] == "dev-q" and r[0]["value"] is None and r[0]["value_text"] == "34,5"
     assert rejects.count() == 5
+
+
+def test_missing_keys_and_device_types_of_made_up_records(spark):
+    # made-up bus records: keys left out, a null value, a number and a numeric text as device
+    ok = '{"timestamp": "2025-03-03T00:00:00", "value": null}'
+    rows = [("t", 0, 1, "k", '{"data": {"a": [{"timestamp": "2025-03-03T00:00:00"}]}}'),
+            ("t", 0, 2, "k", '{"data": {"a": [{"value": 1}]}}'),
+            ("t", 0, 3, "k", '{"metadata": {"deviceID": 17}, "data": {"a": [%s]}}' % ok),
+            ("t", 0, 4, "k", '{"metadata": {"deviceID": "17"}, "data": {"a": [%s]}}' % ok)]
+    msgs = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset bigint, msg_key string, value string")
+    got = {r["msg_offset"]: (r["reason"], r["device_id"]) for r in envelopes.classify_records(msgs).collect()}
+    assert got == {1: ("bad_shape", "k"), 2: ("bad_shape", "k"), 3: ("ok", "k"), 4: ("ok", "17")}

@@ -70,3 +70,20 @@ def test_native_windows_emit_after_watermark(spark, tmp_path):
     rows = spark.sql("SELECT * FROM native_windows_test ORDER BY window_start").collect()
     # the watermark (30 s - 10 s) closes [0, 5) and [5, 10); [30, 35) stays open
     assert [(r["value"], r["n"]) for r in rows] == [(2.0, 2), (5.0, 1)]
+
+
+def test_late_records_and_late_copies_count_once(spark, tmp_path):
+    # made-up bus records, one file a micro-batch: a partition an hour behind, then a copy of the first record
+    from datetime import timedelta
+
+    from tests.helpers import T0
+    src, hour = str(tmp_path / "in"), timedelta(hours=1)
+    schema = "topic string, kafka_partition int, msg_offset bigint, kafka_ts timestamp"
+    for row in (("t", 0, 1, T0 + hour), ("t", 1, 1, T0), ("t", 0, 1, T0 + hour), ("t", 0, 2, T0 + 2 * hour)):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    query = (stream_jobs._dedup(stream).writeStream.format("memory").queryName("late_copies_test")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted((r["kafka_partition"], r["msg_offset"]) for r in spark.table("late_copies_test").collect())
+    assert got == [(0, 1), (0, 2), (1, 1)]

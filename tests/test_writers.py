@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
+import pytest
+
+from millstream.plans import outputs
+from millstream.plans.flow import run_flow
 from millstream.sinks import documents, points
 from millstream.sources.foreign_json import PathSpec, map_paths
 from tests.helpers import T0
@@ -48,3 +53,14 @@ def test_time_list_is_zipped_with_values(spark):
     pts, _ = map_paths(msgs, [PathSpec(source="src", value=("b", "v"), time=("b", "t"), field="x")])
     got = sorted((r["elem"], r["time"].second, r["value"]) for r in pts.collect())
     assert got == [(0, 1, 5.0), (1, 2, 6.0)]
+
+
+def test_masked_values_are_published(spark, small_dir, tmp_path):
+    outputs.publish_masked(spark, small_dir, str(tmp_path))
+    text = "".join(r[0] for r in spark.read.text(f"{tmp_path}/edge.anonymized").limit(50).collect())
+    assert re.search(r'value[\\"]*: ?[\\"]*-?[0-9]', text)
+
+
+def test_a_sink_without_a_writer_is_an_error(spark):
+    with pytest.raises(ValueError):
+        run_flow(spark.range(1), [{"name": "influxdbconnector"}], write=True)
