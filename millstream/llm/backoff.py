@@ -13,7 +13,7 @@ from millstream.llm.encoding import encoder
 from millstream.llm.shared import stored
 
 #: Documents that are counted and scored together.
-BLOCK_ROWS = 4000
+BLOCK_ROWS = 1500
 BACKOFF = 0.4
 
 
@@ -36,8 +36,8 @@ def score_document(ids: np.ndarray, total: int, order: int, count) -> float:
     ``BACKOFF``; one that occurs nowhere else counts as seen once.
     """
     def others(keys: np.ndarray) -> np.ndarray:
-        _, back, own = np.unique(keys, return_inverse=True, return_counts=True)
-        return count(keys) - own[back]
+        distinct, back, own = np.unique(keys, return_inverse=True, return_counts=True)
+        return (count(distinct) - own)[back]
 
     rest = max(1, total - len(ids))
     seen = [others(gram_keys(ids, n)) for n in range(1, order + 1)]
@@ -58,7 +58,7 @@ def backoff_scores(docs: DataFrame, tokenizer: str, order: int = 2) -> DataFrame
     no tokens. Repeated rows are documents of their own and vouch for each other.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc = encoder(tokenizer)
+        enc = encoder(tokenizer, 600_000)
         for batch in batches:
             for at in range(0, len(batch), BLOCK_ROWS):
                 part = batch.slice(at, BLOCK_ROWS)
@@ -71,11 +71,12 @@ def backoff_scores(docs: DataFrame, tokenizer: str, order: int = 2) -> DataFrame
         for batch in batches:
             for block, texts in zip(batch.column("block").to_pylist(), batch.column("ids").to_pylist()):
                 texts = [np.frombuffer(t, np.uint16) for t in texts]
-                keys, n = np.unique(np.concatenate([gram_keys(t, k) for t in texts for k in range(1, order + 1)]), return_counts=True)
-                for at in range(0, len(keys), 100_000):
-                    own = slice(at, at + 100_000)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[own]), block)), pa.array(keys[own]), pa.array(n[own])],
-                                                     ["block", "gram", "n"])
+                for size in range(1, order + 1):
+                    keys, n = np.unique(np.concatenate([gram_keys(t, size) for t in texts]), return_counts=True)
+                    for at in range(0, len(keys), 100_000):
+                        own = slice(at, at + 100_000)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(keys[own]), block)), pa.array(keys[own]), pa.array(n[own])], ["block", "gram", "n"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

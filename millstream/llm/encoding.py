@@ -103,6 +103,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
-    """The worker process's encoder for a tokenizer file."""
-    return TextEncoder(path)
+def encoder(path: str, max_words: int = 1_100_000) -> TextEncoder:
+    """The worker process's encoder for a tokenizer file; a million words take about 200 MB."""
+    return TextEncoder(path, max_words)
