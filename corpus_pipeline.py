@@ -51,7 +51,7 @@ def with_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in training sequences of at most 2048."""
-    return pack_texts(docs, tokenizer_file("word_bpe_49k.json"), end_id=0)
+    return pack_texts(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, max_words=300_000)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

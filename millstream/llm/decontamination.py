@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millstream.llm.shared import cut
+from millstream.llm.shared import cut, slices
 
 WORD = re.compile(r"\w+")
 GRAM = 3
@@ -82,7 +82,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             index, sizes, ids, texts = sent.value
-            for batch in batches:
+            for batch in slices(batches):
                 rows = [(doc, ids[i], texts[i], grams, passage)
                         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()) if text
                         for i, grams, passage in passages(words_of(text), index, sizes)]

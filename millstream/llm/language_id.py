@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millstream.llm.shared import extended
+from millstream.llm.shared import extended, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -167,12 +167,10 @@ def identify_language(docs: DataFrame, labelled: DataFrame, vocabulary_path: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(*model.value, vocabulary(vocabulary_path))
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                names, shares = identifier.identify([t or "" for t in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(names, pa.string()), pa.array(shares, pa.float64())],
-                    [*part.schema.names, "lang_pred", "score"])
+        for batch in slices(batches):
+            names, shares = identifier.identify([t or "" for t in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(names, pa.string()), pa.array(shares, pa.float64())],
+                [*batch.schema.names, "lang_pred", "score"])
 
     return kept.mapInArrow(run, extended(kept, "lang_pred string, score double"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millstream.llm.encoding import encoder
-from millstream.llm.shared import stored
+from millstream.llm.shared import slices, stored
 
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 PLACED = f"{PIECE}, sequence_id bigint, offset bigint"
@@ -91,7 +91,8 @@ def _packed(pieces: Iterator[list[tuple]], capacity: int, first_id: int, last: b
     yield from rows(packer.take(0), last)
 
 
-def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, max_open: int = 1000) -> DataFrame:
+def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, max_open: int = 1000,
+               max_words: int = 1_100_000) -> DataFrame:
     """Sequences of at most ``capacity`` tokens that hold every token of every row of ``docs(doc_id, text)``.
 
     A document is the ids of its text (null: none) and ``end_id``. Only documents over the
@@ -100,11 +101,12 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 204
     unsigned 32-bit), and its ``sequence_id`` and ``offset`` there. Each input partition is
     packed on its own; what is left in its sequences that stay too empty (at most
     ``max_open``) is packed again, 16 partitions at a time, until one partition is left.
-    Repeated rows and ids are documents of their own; other columns are ignored.
+    Repeated rows and ids are documents of their own; other columns are ignored. A worker
+    remembers the ids of up to ``max_words`` words, 200 MB for a million.
     """
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        enc = encoder(tokenizer)
-        for batch in batches:
+        enc = encoder(tokenizer, max_words)
+        for batch in slices(batches, 2500):
             ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
             items = []
             for doc, data in zip(ids, enc.encode([t or "" for t in texts])):

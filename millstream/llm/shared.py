@@ -65,6 +65,13 @@ def in_cells(df: DataFrame, keys: list[str], spread: Column, max_rows: int) -> D
     return dealt.withColumn("cell", cell).drop("_parts", "_other")
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time: Python objects of long texts take several times their size."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Rows sorted by ``keys`` (numbers) as tables that end where a group ends, with the borders of the groups."""
     held: list[pa.RecordBatch] = []

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millstream.llm.components import connected_components
-from millstream.llm.shared import cut, extended, in_cells, whole_groups
+from millstream.llm.shared import cut, extended, in_cells, slices, whole_groups
 
 SEED = 42
 
@@ -42,7 +42,7 @@ def fingerprint(text: str, shingle: int = 4) -> int:
 def with_fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """``docs`` with ``fingerprint``, the 64 bits as a signed bigint; a null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [fingerprint(t or "", shingle) for t in batch.column("text").to_pylist()]
             bits = pa.array(np.array(found, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([*batch.columns, bits], [*batch.schema.names, "fingerprint"])

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millstream.llm.shared import cut, extended, stored
+from millstream.llm.shared import cut, extended, slices, stored
 
 #: Forms of address and the gender they tell.
 TITLES = {"Mr": "m", "Mister": "m", "Sir": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Madam": "f",
@@ -163,12 +163,12 @@ def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         fields = ("kind", "value", "start", "end")
-        for batch in batches:
+        for batch in slices(batches):
             found = [[dict(zip(fields, x)) for x in find_private(t or "")] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*batch.schema.names, "_spans"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, counts = [], []
             for text, found, made in zip(*(batch.column(c).to_pylist() for c in ("text", "_spans", "_made"))):
                 new, at = [], 0
