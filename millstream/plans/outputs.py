@@ -5,33 +5,47 @@ functions add the writes each job is responsible for (tables, quarantine,
 topics, stores). Topic writes go to Kafka when ``kafka_servers`` is given and
 to JSON files under the output folder otherwise.
 
-Tables are appended to, and result folders must not exist yet: nothing under
-the output folder is deleted or overwritten.
+Nothing under the output folder is deleted or overwritten. Tables take only the rows they
+don't hold yet, so a job can run again after a failure or over a capture that has grown.
+Folders of topic records, documents and results must not exist yet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from millstream.plans import anonymize_jobs, envelope_jobs, flow_jobs, ingest_jobs, rules_jobs, sink_jobs, windows_jobs
+from millstream.plans import (anonymize_jobs, billing_jobs, envelope_jobs, flow_jobs, ingest_jobs, rules_jobs,
+                              sink_jobs, stream_jobs, windows_jobs)
 from millstream.plans.flow import run_flow, write_files
 from millstream.plans.common import readings
 from millstream.sinks import envelopes as env_sink
+from millstream.session import table_path
+from millstream.sinks import documents as bodies
 from millstream.sinks import points, tables, topics
-from millstream.sources import wide_csv
-from millstream.sources.tables import read_table
+from millstream.sources import foreign_json, mqtt, wide_csv
+from millstream.sources.envelopes import READING_KEY, RECORD_KEY
+from millstream.sources.tables import read_table, stream_table
 
 
 def ingest_envelopes(spark: SparkSession, base: str, out: str) -> None:
     """Readings table (date-partitioned) and quarantine of the envelope capture."""
-    tables.write_readings_table(envelope_jobs.ingest_envelopes(spark, base), f"{out}/readings")
-    tables.write_quarantine(envelope_jobs.envelope_rejects(spark, base), f"{out}/quarantine")
+    tables.write_readings_table(envelope_jobs.ingest_envelopes(spark, base), f"{out}/readings", READING_KEY)
+    tables.write_quarantine(envelope_jobs.envelope_rejects(spark, base), f"{out}/quarantine", RECORD_KEY)
+
+
+def follow_envelopes(spark: SparkSession, base: str, out: str) -> None:
+    """As ``ingest_envelopes`` for a capture that grows: takes the files added since the last run, 100 at a time."""
+    stream = stream_table(spark, table_path(base, "envelope_msgs"), "envelope_msgs", max_files=100)
+    writer = stream_jobs.ingest_stream(stream, out).option("checkpointLocation", f"{out}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def unified_readings(spark: SparkSession, base: str, out: str) -> None:
     """One date-partitioned readings table from every source."""
-    tables.write_readings_table(ingest_jobs.unified_readings(spark, base), f"{out}/unified_readings")
+    tables.write_readings_table(ingest_jobs.unified_readings(spark, base), f"{out}/unified_readings", ["source", "ref"])
 
 
 def dedup_capture(spark: SparkSession, base: str, out: str) -> None:
@@ -53,13 +67,29 @@ def publish_masked(spark: SparkSession, base: str, out: str, kafka_servers: str
     env_sink.write_topic(recs, f"{out}/edge.anonymized", kafka_servers)
 
 
+def publish_kpis(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
+    """Billing KPIs as envelopes, one for each device and window."""
+    recs = topics.kpi_envelopes(billing_jobs.pay_per_use_billing(spark, base)).withColumn("topic", F.lit("edge.billing"))
+    env_sink.write_topic(recs, f"{out}/edge.billing", kafka_servers)
+
+
 def publish_graded(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
     """Graded parts on their output topic; invalid records to the quarantine."""
     facts = read_table(spark, base, "fact_msgs")
     graded = rules_jobs.graded_parts(facts)
     env_sink.write_topic(topics.record_messages(graded, rules_jobs.PART_COLUMNS[1:], key_col="id"),
                          f"{out}/{rules_jobs.GRADED_TOPIC}", kafka_servers)
-    tables.write_quarantine(rules_jobs.part_rejects(facts), f"{out}/parts_quarantine")
+    tables.write_quarantine(rules_jobs.part_rejects(facts), f"{out}/parts_quarantine", ["msg_id"])
+
+
+def publish_rule_sets(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
+    """Graded parts and checked products, each on its output topic; invalid records of both to the quarantine."""
+    facts = read_table(spark, base, "fact_msgs")
+    recs = rules_jobs.route_rule_sets(spark, base).select(
+        F.col("out_topic").alias("topic"), F.col("id").cast("string").alias("key"), F.col("record").alias("value"))
+    env_sink.write_topic(recs, f"{out}/rule_sets", kafka_servers)
+    rejects = rules_jobs.part_rejects(facts).unionByName(rules_jobs.product_rejects(facts))
+    tables.write_quarantine(rejects, f"{out}/rule_sets_quarantine", ["msg_id"])
 
 
 def publish_envelopes(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
@@ -87,8 +117,35 @@ def node_state(spark: SparkSession, base: str, out: str, current_path: str | Non
 def csv_ingest(spark: SparkSession, base: str, out: str) -> None:
     """Wide CSV readings and the lines rejected for a wrong cell count."""
     good, bad = wide_csv.parse_wide_lines(read_table(spark, base, "csv_lines"))
-    tables.write_readings_table(good, f"{out}/csv_readings")
-    tables.write_quarantine(bad, f"{out}/csv_quarantine")
+    tables.write_readings_table(good, f"{out}/csv_readings", ["file_name", "line_no", "sensor"])
+    tables.write_quarantine(bad, f"{out}/csv_quarantine", ["file_name", "line_no"])
+
+
+def mqtt_ingest(spark: SparkSession, base: str, out: str) -> None:
+    """Metering readings, and the messages that could not be converted."""
+    tables.write_readings_table(ingest_jobs.ingest_mqtt_linemetrics(spark, base), f"{out}/mqtt_readings", ["msg_id"])
+    classified = mqtt.classify_messages(read_table(spark, base, "mqtt_msgs"), read_table(spark, base, "stream_catalog"))
+    tables.write_quarantine(mqtt.rejects(classified), f"{out}/mqtt_quarantine", ["msg_id"])
+
+
+def foreign_ingest(spark: SparkSession, base: str, out: str) -> None:
+    """Points of third-party JSON, and the messages or times that could not be read."""
+    found, bad = foreign_json.map_paths(read_table(spark, base, "foreign_msgs"), ingest_jobs.FOREIGN_SPECS)
+    tables.not_written(found, f"{out}/foreign_points", ["msg_id", "field", "elem"]).write.mode("append").parquet(
+        f"{out}/foreign_points")
+    tables.write_quarantine(bad, f"{out}/foreign_quarantine", ["msg_id"])
+
+
+def post_points(spark: SparkSession, base: str, url: str, sender: Callable[[str, bytes], None] | None = None) -> None:
+    """Post the points in batches to the time-series store at ``url``, into the database ``plant``."""
+    points.write_points_http(sink_jobs.timeseries_points(spark, base), url, "plant", sender=sender)
+
+
+def post_webhook(spark: SparkSession, base: str, url: str, sender: Callable[[str, bytes], None] | None = None) -> None:
+    """Post every valid record to ``url``; an error at the end tells how many posts failed."""
+    failed = bodies.post_bodies(sink_jobs.webhook_bodies(spark, base), url, sender=sender)
+    if failed:
+        raise RuntimeError(f"{failed} posts to {url} failed")
 
 
 def demo_flow(spark: SparkSession, base: str, out: str) -> None:
@@ -104,4 +161,6 @@ RUNNERS = {
     "publish_windows": publish_windows, "publish_masked": publish_masked, "publish_graded": publish_graded,
     "publish_envelopes": publish_envelopes, "line_protocol_files": line_protocol_files, "documents": documents,
     "node_state": node_state, "csv_ingest": csv_ingest, "demo_flow": demo_flow,
+    "follow_envelopes": follow_envelopes, "publish_kpis": publish_kpis, "publish_rule_sets": publish_rule_sets,
+    "mqtt_ingest": mqtt_ingest, "foreign_ingest": foreign_ingest, "post_points": post_points, "post_webhook": post_webhook,
 }

@@ -64,9 +64,19 @@ def grade_parts(spark: SparkSession, base: str) -> DataFrame:
     return graded_parts(read_table(spark, base, "fact_msgs")).select(*PART_COLUMNS, "out_topic")
 
 
+def parsed_products(facts: DataFrame) -> DataFrame:
+    """Product records with validity reason."""
+    return parse_records(facts.where(F.col("topic") == PRODUCT_TOPIC), PRODUCT_FIELDS)
+
+
 def checked_products(facts: DataFrame) -> DataFrame:
-    recs = parse_records(facts.where(F.col("topic") == PRODUCT_TOPIC), PRODUCT_FIELDS)
-    return rules.apply_rules(recs.where(F.col("reason") == "ok"), PRODUCT_RULES)
+    """Valid product records after the user rules."""
+    return rules.apply_rules(parsed_products(facts).where(F.col("reason") == "ok"), PRODUCT_RULES)
+
+
+def product_rejects(facts: DataFrame) -> DataFrame:
+    """Product records failing the field-list or type checks, with the reason."""
+    return parsed_products(facts).where(F.col("reason") != "ok").select("msg_id", "topic", "reason", "body")
 
 
 def apply_rules(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from millstream.functions.time import interval_micros, micros, utc_date, utc_minute
@@ -30,17 +31,20 @@ def _stream_readings(stream: DataFrame) -> DataFrame:
     return envelopes.explode_readings(envelopes.classify_records(_dedup(stream)))
 
 
-def stream_ingest_envelopes(spark: SparkSession, base: str) -> DataFrame:
-    """Envelope topic -> date-partitioned readings table and quarantine, exactly once across restarts."""
+def ingest_stream(stream: DataFrame, out: str) -> DataStreamWriter:
+    """Writes any stream of bus records, live or replayed, as the tables ``readings`` and ``rejects`` in ``out``."""
     def per_batch(batch, _):
         cl = envelopes.classify_records(batch)
         return {"readings": envelopes.explode_readings(cl).withColumn("day", utc_date("ts")),
                 "rejects": cl.where(F.col("reason") != "ok").select(*envelopes.RECORD_KEY, "reason", "value")}
 
-    def start(stream, out, ckpt):
-        return _dedup(stream).writeStream.foreachBatch(per_batch_writer(out, per_batch))
+    return _dedup(stream).writeStream.foreachBatch(per_batch_writer(out, per_batch))
 
-    out = replay(spark, read_table(spark, base, "envelope_msgs"), "kafka_ts", "ingest", start)
+
+def stream_ingest_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """Envelope topic -> date-partitioned readings table and quarantine, exactly once across restarts."""
+    out = replay(spark, read_table(spark, base, "envelope_msgs"), "kafka_ts", "ingest",
+                 lambda stream, out, ckpt: ingest_stream(stream, out))
     return read_output(spark, f"{out}/readings").select(*READING_COLS)
 
 
@@ -184,12 +188,7 @@ def stream_late_readings(spark: SparkSession, base: str) -> DataFrame:
     """Late readings side output and counts per topic and device."""
     def start(stream, out, ckpt):
         def write(batch, batch_id):
-            prev = None
-            if batch_id > 0:
-                try:
-                    prev = spark.read.parquet(f"{out}/watermark/batch_id={batch_id - 1}").first()["max_us"]
-                except Exception:
-                    prev = None
+            prev = spark.read.parquet(f"{out}/watermark/batch_id={batch_id - 1}").first()["max_us"] if batch_id else None
             data = envelopes.explode_readings(envelopes.classify_records(batch)).persist()
             late, new_max = late_readings_of_batch(data, prev)
             late.select("topic", "kafka_partition", "seq", "sensor", "pos", "device_id", "ts", "lag_seconds") \

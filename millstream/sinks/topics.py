@@ -25,3 +25,13 @@ def record_messages(records: DataFrame, columns: Sequence[str], topic_col: str =
     value = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
     key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
     return records.select(F.col(topic_col).alias("topic"), key.alias("key"), value.alias("value"))
+
+
+def kpi_envelopes(kpis: DataFrame) -> DataFrame:
+    """Billing KPIs -> one envelope per device and window, stamped with the window's end."""
+    item = F.struct(format_envelope_ts("window_end").alias("timestamp"), F.col("value").alias("value"))
+    data = F.map_from_entries(F.array_sort(F.collect_list(F.struct("kpi", F.array(item)))))
+    env = F.to_json(F.struct(F.struct(F.col("device_id").alias("deviceID")).alias("metadata"), F.col("data")),
+                    {"ignoreNullFields": "false"})
+    return (kpis.groupBy("device_id", "window_end").agg(data.alias("data"))
+            .select(F.col("device_id").alias("key"), env.alias("value")))

@@ -22,8 +22,8 @@ READING_KEY = ["topic", "kafka_partition", "seq", "sensor", "pos"]
 READING_ORDER = ["ts", "topic", "kafka_partition", "seq", "pos"]
 SERIES = ["device_id", "sensor"]
 
-ENVELOPE_SCHEMA = ("metadata string, "
-                   "data map<string, array<struct<timestamp: string, value: string>>>")
+ENVELOPE_SCHEMA = ("array<struct<metadata: string, "
+                   "data: map<string, array<struct<timestamp: string, value: string>>>>>")
 
 READING_COLUMNS = ["topic", "kafka_partition", "seq", "sensor", "pos", "device_id", "ts",
                    "value", "value_text", "metadata", "kafka_ts"]
@@ -60,7 +60,10 @@ def classify_records(records: DataFrame) -> DataFrame:
     Adds ``metadata`` (JSON text), ``device_id`` and ``data``: a map from sensor
     to the array of (ts, value_text) with timestamps already parsed.
     """
-    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA)
+    # as an array with a null behind the record, so that text behind the object is an error or a third element
+    whole = F.concat(F.lit("["), F.col("value"), F.lit(",null]"))
+    parses = F.filter(F.array(F.from_json(whole, ENVELOPE_SCHEMA)), lambda a: F.size(a) == 2)
+    env = F.get(parses, 0)[0]
     parsed = records.withColumn("_env", env)
     data = F.col("_env.data")
     # timestamps parsed once; the check and the readings both use the result
@@ -82,7 +85,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.col("value") == "", "empty")
               # the second parse only runs for the rare records from_json could not shape
-              .when(data.isNull() & F.try_parse_json(F.col("value")).isNull(), "bad_json")
+              .when(data.isNull() & F.try_parse_json(whole).isNull(), "bad_json")
               .when(bad_shape, "bad_shape")
               .when(F.when(has_null, no_key), "bad_shape")
               .when(bad_ts, "bad_timestamp")

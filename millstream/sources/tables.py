@@ -62,12 +62,12 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files: int | Non
 def read_topic(spark: SparkSession, servers: str, topics: list[str], starting: str = "earliest") -> DataFrame:
     """Stream records of message-bus topics (needs the Spark Kafka connector on the classpath).
 
-    Sink consumers start at the earliest offset; empty values are skipped.
-    The columns match the captured ``envelope_msgs`` table.
+    The columns match the captured ``envelope_msgs`` table. Empty values come too: they are
+    counted and quarantined like other invalid records.
     """
     from pyspark.sql import functions as F
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", ",".join(topics)).option("startingOffsets", starting).load())
     return raw.select(F.col("offset").alias("msg_offset"), F.col("partition").alias("kafka_partition"), "topic",
                       F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"),
-                      F.col("timestamp").alias("kafka_ts")).where(F.col("value").isNull() | (F.col("value") != ""))
+                      F.col("timestamp").alias("kafka_ts"))

@@ -72,3 +72,11 @@ def test_missing_keys_and_device_types_of_made_up_records(spark):
     msgs = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset bigint, msg_key string, value string")
     got = {r["msg_offset"]: (r["reason"], r["device_id"]) for r in envelopes.classify_records(msgs).collect()}
     assert got == {1: ("bad_shape", "k"), 2: ("bad_shape", "k"), 3: ("ok", "k"), 4: ("ok", "17")}
+
+
+def test_text_behind_the_object_of_a_made_up_record(spark):
+    good = '{"metadata": {}, "data": {"a": [{"timestamp": "2025-03-03T00:00:00", "value": 1}]}}'
+    rows = [("t", 0, i, "k", good + more) for i, more in enumerate(["", " \n", " x", good, "," + good, "]"])]
+    msgs = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset bigint, msg_key string, value string")
+    got = {r["msg_offset"]: r["reason"] for r in envelopes.classify_records(msgs).collect()}
+    assert got[0] == got[1] == "ok" and all(got[i] in ("bad_json", "bad_shape") for i in range(2, 6)), got

@@ -8,10 +8,11 @@ import re
 
 import pytest
 
-from millstream.plans import outputs
+from millstream.plans import billing_jobs, envelope_jobs, outputs, sink_jobs
 from millstream.plans.flow import run_flow
 from millstream.sinks import documents, points
 from millstream.sources.foreign_json import PathSpec, map_paths
+from millstream.sources.tables import read_table
 from tests.helpers import T0
 
 
@@ -55,6 +56,16 @@ def test_time_list_is_zipped_with_values(spark):
     assert got == [(0, 1, 5.0), (1, 2, 6.0)]
 
 
+def test_numeric_times_are_read_if_asked_for(spark):
+    # made-up third-party messages for the test: a number and a numeric text as time
+    msgs = spark.createDataFrame([(1, "src", '{"t": 1741000000.5, "v": 1}'), (2, "src", '{"t": "1741000000", "v": 1}')],
+                                 "msg_id long, source string, body string")
+    spec = [PathSpec(source="src", value=("v",), time=("t",), field="x")]
+    got = [(r["msg_id"], r["us"]) for r in map_paths(msgs, spec, epoch_times=True)[0].selectExpr("msg_id", "unix_micros(time) us").collect()]
+    assert got == [(1, 1741000000500000)]
+    assert map_paths(msgs, spec)[0].isEmpty()
+
+
 def test_masked_values_are_published(spark, small_dir, tmp_path):
     outputs.publish_masked(spark, small_dir, str(tmp_path))
     text = "".join(r[0] for r in spark.read.text(f"{tmp_path}/edge.anonymized").limit(50).collect())
@@ -64,3 +75,54 @@ def test_masked_values_are_published(spark, small_dir, tmp_path):
 def test_a_sink_without_a_writer_is_an_error(spark):
     with pytest.raises(ValueError):
         run_flow(spark.range(1), [{"name": "influxdbconnector"}], write=True)
+
+
+def test_jobs_with_tables_add_nothing_when_run_again(spark, small_dir, tmp_path):
+    for job, names in ((outputs.ingest_envelopes, ("readings", "quarantine")), (outputs.csv_ingest, ("csv_readings", "csv_quarantine")),
+                       (outputs.mqtt_ingest, ("mqtt_readings", "mqtt_quarantine")),
+                       (outputs.foreign_ingest, ("foreign_points", "foreign_quarantine"))):
+        counts = []
+        for _ in range(2):
+            job(spark, small_dir, str(tmp_path))
+            counts.append([spark.read.schema("msg_id long").parquet(f"{tmp_path}/{name}").count() for name in names])
+        assert counts[0] == counts[1] and counts[0][0]
+
+
+def test_kpis_are_published_per_device_and_window(spark, small_dir, tmp_path):
+    outputs.publish_kpis(spark, small_dir, str(tmp_path))
+    want = {(r["device_id"], r["kpi"], r["value"]) for r in billing_jobs.pay_per_use_billing(spark, small_dir).collect()}
+    sent = [json.loads(r["value"]) for r in spark.read.json(f"{tmp_path}/edge.billing").collect()]
+    got = {(e["metadata"]["deviceID"], kpi, x["value"]) for e in sent for kpi, xs in e["data"].items() for x in xs}
+    assert got == want and all(len(e["data"]) == 11 for e in sent)
+
+
+def test_rule_sets_are_published_with_rejects_of_both(spark, small_dir, tmp_path):
+    facts = read_table(spark, small_dir, "fact_msgs")
+    # a made-up product without its fields
+    facts.unionByName(facts.limit(1).selectExpr("-1L msg_id", "'shop.products.raw' topic", "'{}' body", "kafka_ts")).write.parquet(
+        f"{tmp_path}/fact_msgs.parquet")
+    outputs.publish_rule_sets(spark, str(tmp_path), str(tmp_path))
+    sent = spark.read.json(f"{tmp_path}/rule_sets")
+    assert {r["topic"] for r in sent.select("topic").distinct().collect()} == {"quality.parts.graded", "shop.products.checked"}
+    topics = {r["topic"] for r in spark.read.parquet(f"{tmp_path}/rule_sets_quarantine").select("topic").distinct().collect()}
+    assert "shop.products.raw" in topics and len(topics) > 1
+
+
+def test_files_added_to_a_capture_are_followed(spark, small_dir, tmp_path):
+    capture, base, out = read_table(spark, small_dir, "envelope_msgs"), str(tmp_path / "in"), str(tmp_path / "out")
+    for half in (0, 1):
+        capture.where(f"msg_offset % 2 = {half}").write.mode("append").parquet(f"{base}/envelope_msgs.parquet")
+        outputs.follow_envelopes(spark, base, out)
+    outputs.follow_envelopes(spark, base, out)
+    assert spark.read.parquet(f"{out}/readings").count() == envelope_jobs.ingest_envelopes(spark, small_dir).count()
+
+
+def test_points_and_bodies_are_posted_by_jobs(spark, small_dir, tmp_path):
+    outputs.post_points(spark, small_dir, "http://store", sender=_file_sender(str(tmp_path)))
+    lines = [ln for f in os.listdir(tmp_path) for ln in (tmp_path / f).read_text().split("\n")[1:] if ln]
+    assert len(lines) == sink_jobs.timeseries_points(spark, small_dir).count()
+
+    def flaky(url, body):
+        raise OSError("made-up network failure for the test")
+    with pytest.raises(RuntimeError):
+        outputs.post_webhook(spark, small_dir, "http://hook", sender=flaky)
