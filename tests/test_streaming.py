@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from millstream.plans import envelope_jobs, ingest_jobs, stream_jobs
+from millstream.plans import envelope_jobs, stream_jobs
+from millstream.sources.tables import read_table
 
 KEY = ["topic", "kafka_partition", "seq", "sensor", "pos"]
 
@@ -16,11 +17,14 @@ def test_stream_ingest_equals_batch(spark, small_dir):
     assert got == want
 
 
-def test_stream_on_change_keeps_first_samples(spark, small_dir):
-    out = stream_jobs.stream_on_change(spark, small_dir)
-    nodes_with_values = ingest_jobs.latest_node_values(spark, small_dir).select("node_id").distinct().count()
-    assert out.select("node_id").distinct().count() >= nodes_with_values
-    assert out.select("sample_id").distinct().count() == out.count()
+def test_stream_on_change_matches_arrival_order_simulation(spark, small_dir):
+    last, want = {}, set()
+    for r in read_table(spark, small_dir, "node_samples").orderBy("server_ts", "sample_id").collect():
+        if last.get(r["node_id"], "none yet") != repr(r["value"]):  # as text, so that NaN equals NaN
+            last[r["node_id"]] = repr(r["value"])
+            want.add(r["sample_id"])
+    got = [r["sample_id"] for r in stream_jobs.stream_on_change(spark, small_dir).collect()]
+    assert len(got) == len(want) and set(got) == want
 
 
 def test_stream_aggregator_matches_arrival_order_simulation(spark, small_dir):
@@ -87,3 +91,17 @@ def test_late_records_and_late_copies_count_once(spark, tmp_path):
     query.awaitTermination()
     got = sorted((r["kafka_partition"], r["msg_offset"]) for r in spark.table("late_copies_test").collect())
     assert got == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_stream_grading_equals_batch(spark, small_dir):
+    from millstream.plans import rules_jobs
+    got, want = (sorted(map(repr, f(spark, small_dir).collect())) for f in (stream_jobs.stream_grade_parts, rules_jobs.grade_parts))
+    assert got == want
+
+
+def test_stream_message_counts_add_up_to_batch(spark, small_dir):
+    from collections import Counter
+    got = Counter()
+    for r in stream_jobs.stream_message_stats(spark, small_dir).collect():
+        got[r["topic"], r["reason"]] += r["records"]
+    assert got == {(r["topic"], r["reason"]): r["records"] for r in envelope_jobs.message_stats(spark, small_dir).collect()}
