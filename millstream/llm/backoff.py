@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from millstream.llm.shared import stored
 
 #: Documents that are counted and scored together.
 BLOCK_ROWS = 1500
+#: N-grams are added up in cells: so many at least, and more once a cell would get over ``CELL_GRAMS``.
+LEAST_CELLS, CELL_GRAMS = 512, 2_000_000
 BACKOFF = 0.4
 
 
@@ -49,11 +52,56 @@ def score_document(ids: np.ndarray, total: int, order: int, count) -> float:
     return float(np.log(score).sum())
 
 
-def backoff_scores(docs: DataFrame, tokenizer: str, order: int = 2) -> DataFrame:
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte: first the lowest byte of each, up to the highest byte that any of them needs."""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers of ``packed``."""
+    numbers = np.zeros((n, 8), np.uint8)
+    numbers[:, :len(data) // n] = np.frombuffer(data, np.uint8).reshape(-1, n).T
+    return numbers.view("<i8").ravel()
+
+
+def texts_of(ids: bytes, sizes: list[int]) -> list[np.ndarray]:
+    """The ids of each document of a block."""
+    whole = np.frombuffer(pa.decompress(ids, 2 * sum(sizes), "zstd", asbytes=True), np.uint16) if sum(sizes) else np.empty(0, np.uint16)
+    return np.split(whole, np.cumsum(sizes)[:-1])
+
+
+def count_grams(texts: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of one to ``order`` ids, in ascending order, and how often each stands in the texts."""
+    found = [np.unique(np.concatenate([gram_keys(t, size) for t in texts]), return_counts=True) for size in range(order, 0, -1)]
+    return np.concatenate([g for g, _ in found]), np.concatenate([n for _, n in found])
+
+
+def in_gram_cells(grams: np.ndarray, cells: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell that has any of the n-grams, with their places."""
+    cell = (grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % cells
+    sort = np.argsort(cell, kind="stable")
+    held, first = np.unique(cell[sort], return_index=True)
+    return zip(held.tolist(), np.split(sort, first[1:]))
+
+
+def merge_cell(rows: pa.Table) -> pa.Table:
+    """To each block that sent n-grams to a cell their counts over all blocks, in the order sent."""
+    sizes = rows.column("size").to_pylist()
+    grams = np.concatenate([unpacked(g, n) for g, n in zip(rows.column("grams").to_pylist(), sizes)])
+    counts = np.concatenate([unpacked(c, n) for c, n in zip(rows.column("counts").to_pylist(), sizes)])
+    distinct, back = np.unique(grams, return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, back, counts)
+    found = [packed(t) for t in np.split(totals[back], np.cumsum(sizes)[:-1])]
+    return pa.Table.from_arrays([rows.column("block"), rows.column("cell"), pa.array(found, pa.binary())], ["block", "cell", "totals"])
+
+
+def backoff_scores(docs: DataFrame, tokenizer: str, order: int = 3) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``log_score`` of each row of ``docs(doc_id, text)``; at most three ids an n-gram.
 
-    Each block of documents sends every n-gram once, with its count, to the table of
-    counts, which is partitioned by the n-gram; the totals come back the same way. So an
+    Each block of documents sends every n-gram once, with its count, to the n-gram's cell,
+    which adds up the counts of all blocks; the totals come back in the order sent. So an
     n-gram that all documents hold is no hot key. Texts that are null or empty score 0 with
     no tokens. Repeated rows are documents of their own and vouch for each other.
     """
@@ -63,43 +111,45 @@ def backoff_scores(docs: DataFrame, tokenizer: str, order: int = 2) -> DataFrame
             for at in range(0, len(batch), BLOCK_ROWS):
                 part = batch.slice(at, BLOCK_ROWS)
                 ids = enc.encode([t or "" for t in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                                                  pa.array([ids], pa.list_(pa.binary())),
-                                                  pa.array([sum(map(len, ids)) // 2])], ["doc_ids", "ids", "tokens"])
+                sizes = [len(t) // 2 for t in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32())),
+                     pa.array([pa.compress(b"".join(ids), "zstd", asbytes=True)]), pa.array([sum(sizes)])], ["doc_ids", "sizes", "ids", "tokens"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # the worker may have encoded before; its memo is as large as all that follows
         for batch in batches:
-            for block, texts in zip(batch.column("block").to_pylist(), batch.column("ids").to_pylist()):
-                texts = [np.frombuffer(t, np.uint16) for t in texts]
-                for size in range(1, order + 1):
-                    keys, n = np.unique(np.concatenate([gram_keys(t, size) for t in texts]), return_counts=True)
-                    for at in range(0, len(keys), 100_000):
-                        own = slice(at, at + 100_000)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(keys[own]), block)), pa.array(keys[own]), pa.array(n[own])], ["block", "gram", "n"])
+            for k in range(len(batch)):
+                block, sizes, ids = (batch.column(c)[k].as_py() for c in ("block", "sizes", "ids"))
+                grams, counts = count_grams(texts_of(ids, sizes), order)
+                parts = in_gram_cells(grams, cells)
+                while some := list(islice(parts, 64)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([c for c, _ in some]), pa.array([block] * len(some)), pa.array([len(p) for _, p in some], pa.int32()),
+                         pa.array([packed(grams[p]) for _, p in some]), pa.array([packed(counts[p]) for _, p in some])],
+                        ["cell", "block", "size", "grams", "counts"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
                 row = batch.slice(k, 1)
-                known = row.column("counts").flatten()
-                grams, totals = known.field("gram").to_numpy(), known.field("total").to_numpy()
-                sort = np.argsort(grams)
-                grams, totals = grams[sort], totals[sort]
-                texts = [np.frombuffer(t, np.uint16) for t in row.column("ids").to_pylist()[0]]
+                texts = texts_of(*(row.column(c)[0].as_py() for c in ("ids", "sizes")))
+                grams, totals = count_grams(texts, order)
+                known = {c["cell"]: c["totals"] for c in row.column("known")[0].as_py() or []}
+                for cell, places in in_gram_cells(grams, cells):
+                    totals[places] = unpacked(known[cell], len(places))
                 scores = [score_document(t, total, order, lambda keys: totals[np.searchsorted(grams, keys)]) if len(t) else 0.0 for t in texts]
                 yield pa.RecordBatch.from_arrays(
                     [row.column("doc_ids").flatten(), pa.array([len(t) for t in texts], pa.int64()), pa.array(scores, pa.float64())],
                     ["doc_id", "n_tokens", "log_score"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    blocks = rows.mapInArrow(encode, "doc_ids array<bigint>, ids array<binary>, tokens bigint")
+    blocks = rows.mapInArrow(encode, "doc_ids array<bigint>, sizes array<int>, ids binary, tokens bigint")
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
     total = blocks.agg(F.sum("tokens")).first()[0] or 0
-    grams = blocks.select("block", "ids").mapInArrow(count, "block bigint, gram bigint, n bigint")
-    table = grams.groupBy("gram").agg(F.sum("n").alias("total"), F.collect_list("block").alias("blocks"))
-    back = (table.select("gram", "total", F.explode("blocks").alias("block"))
-            .groupBy("block").agg(F.collect_list(F.struct("gram", "total")).alias("counts")))
-    scored = blocks.join(back, "block", "left").select("doc_ids", "ids", F.coalesce(
-        "counts", F.array().cast("array<struct<gram:bigint,total:bigint>>")).alias("counts"))
+    cells = max(LEAST_CELLS, total * order // CELL_GRAMS)
+    sent = blocks.select("block", "sizes", "ids").mapInArrow(send, "cell bigint, block bigint, size int, grams binary, counts binary")
+    back = (sent.groupBy("cell").applyInArrow(merge_cell, "block bigint, cell bigint, totals binary")
+            .groupBy("block").agg(F.collect_list(F.struct("cell", "totals")).alias("known")))
+    scored = blocks.join(back, "block", "left").select("doc_ids", "sizes", "ids", "known")
     return scored.mapInArrow(score, "doc_id bigint, n_tokens bigint, log_score double")
