@@ -41,7 +41,7 @@ KINDS = {
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\d-])|(?<![\d-])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\d-])",
+    "card": r"(?<![\d-])[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\d-])|(?<![\d-])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{9,14}(?!\d)",
     "title": rf"\b(?:{'|'.join(TITLES)})\b\.? {_CAPITAL}(?: {_CAPITAL})?",
     "name": rf"\b(?:{'|'.join(GENDER)}) {_CAPITAL}",
@@ -67,6 +67,8 @@ def find_private(text: str) -> list[tuple[str, str, int, int]]:
             found += _names(kind, raw, m.start())
         elif kind == "ip":
             found.append((kind, raw, *m.span()))
+        elif kind == "card" and not _is_card(raw):
+            continue
         elif kind in NUMBERS:
             found.append((kind, re.sub(r"\D", "", raw), *m.span()))
         else:
@@ -104,9 +106,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         same = random.Random(hmac.digest(key, f"host\0{name}".encode(), "sha256"))  # one host stays one host
         return f"{_shuffled(user, draw)}{draw.randint(0, 9) if attempt > 3 else ''}@{_shuffled(name, same)}.{top}"
     if kind in NUMBERS:
-        keep = {"card": 1, "ssn": 0}.get(kind, max(0, len(value) - 10))
+        keep = {"card": 2, "ssn": 0}.get(kind, max(0, len(value) - 10))
         digits = value[:keep] + str(draw.randint(2, 9)) + "".join(str(draw.randint(0, 9)) for _ in value[keep + 1:])
-        return digits[:-1] + _luhn_digit(digits[:-1]) if kind == "card" and _luhn_digit(value[:-1]) == value[-1] else digits
+        return digits[:-1] + _luhn_digit(digits[:-1]) if kind == "card" else digits
     keep = 4 if kind == "iban" or re.match("AKIA|ASIA", value) else 0
     return (value[:2] + f"{draw.randint(2, 98):02d}" if kind == "iban" else value[:keep]) + _shuffled(value[keep:], draw)
 
@@ -118,6 +120,12 @@ def _shuffled(text: str, draw: random.Random) -> str:
                    else draw.choice(lower.upper()) if c.isupper() else c for c in text)
 
 
+def _is_card(raw: str) -> bool:
+    """Whether the check digit is right; other long numbers stay in the text."""
+    digits = re.sub(r"\D", "", raw)
+    return _luhn_digit(digits[:-1]) == digits[-1]
+
+
 def _luhn_digit(digits: str) -> str:
     """The check digit behind ``digits``."""
     total = sum(int(d) if k % 2 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(digits)))
