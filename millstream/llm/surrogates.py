@@ -32,17 +32,28 @@ SYLLABLES = {"latin": "ba be bor da del dor fa fen gar hal hol ka kel lan lin ma
              "cyrillic": "ба бор вал гор дан дор ка кол лан лин мар мел нов пал пет ран ром сав сер тар тор".split()}
 
 _CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+)?"
+#: Words before a secret.
+_LABEL = "password|passwd|passwort|passphrase|api[_-]?key|access[_-]?key|secret[_-]?key|client[_-]?secret|token"
+#: Phone numbers as written in Germany, France, Spain and Russia, and with a country code.
+_NATIONAL = (r"(?<![\w+.,/-])(?:0[1-9](?:[ .-]\d{2}){4}|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))(?:\d{5,8}|\d{2,4}(?: \d{2,4}){1,3})"
+             r"|[6-9]\d{2}(?: \d{2}){3}|9\d \d{3} \d{2} \d{2}|8[ -]?(?:\(\d{3,5}\)|\d{3})[ -]?\d{1,3}-\d{2}-\d{2})(?![\w-])")
+_ABROAD = (r"(?<![\w+])\+1[ .-]?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+           r"|(?<![\w+])(?:\+|00)[1-9]\d{0,2}[ .-]?(?:\(\d\) ?)?(?:\(\d{1,5}\)|\d{1,5})[ ./-]"
+           r"(?:\d{5,9}|\d{2,4}(?:[ .-]\d{2,4}){1,3})(?![\w-]|\.\d)")
 #: What counts as private, in the order of precedence.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])"
               r"|(?<![A-Za-z0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![A-Za-z0-9])"
-              r"|(?<=password=)[^\s\"']+|(?<=token = \")[^\s\"]+|(?<=token=)[^\s\"']+|(?<=api_key=)[^\s\"']+",
+              r"|(?<![A-Za-z0-9_-])eyJ[\w-]{8,}\.[\w-]+\.[\w-]*"
+              r"|-----BEGIN (?:[A-Z]+ )*PRIVATE KEY(?: BLOCK)?-----(?P<key>(?:[^-]|-(?!----))+(?=-----END )|(?:\s+[A-Za-z0-9+/=]{16,})+)"
+              rf"|(?i:{_LABEL})[\"']?[ \t]*[:=][ \t]*[\"']?(?P<value>(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|[^\s\"',;]*[^\s\"',;.)\]}}>])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d-])[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\d-])|(?<![\d-])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{9,14}(?!\d)",
+    "phone": rf"{_ABROAD}|{_NATIONAL}|"
+             r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{9,14}(?!\d)",
     "title": rf"\b(?:{'|'.join(TITLES)})\b\.? {_CAPITAL}(?: {_CAPITAL})?",
     "name": rf"\b(?:{'|'.join(GENDER)}) {_CAPITAL}",
 }
@@ -69,6 +80,9 @@ def find_private(text: str) -> list[tuple[str, str, int, int]]:
             found.append((kind, raw, *m.span()))
         elif kind == "card" and not _is_card(raw):
             continue
+        elif kind == "secret" and (part := "key" if m["key"] else "value" if m["value"] else None):
+            if re.search(r"\w", m[part]):
+                found.append((kind, m[part], *m.span(part)))
         elif kind in NUMBERS:
             found.append((kind, re.sub(r"\D", "", raw), *m.span()))
         else:
@@ -106,10 +120,12 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         same = random.Random(hmac.digest(key, f"host\0{name}".encode(), "sha256"))  # one host stays one host
         return f"{_shuffled(user, draw)}{draw.randint(0, 9) if attempt > 3 else ''}@{_shuffled(name, same)}.{top}"
     if kind in NUMBERS:
-        keep = {"card": 2, "ssn": 0}.get(kind, max(0, len(value) - 10))
+        keep = {"card": 2, "ssn": 0}.get(kind, 2 if value[0] == "0" else max(1, len(value) - 10))
         digits = value[:keep] + str(draw.randint(2, 9)) + "".join(str(draw.randint(0, 9)) for _ in value[keep + 1:])
         return digits[:-1] + _luhn_digit(digits[:-1]) if kind == "card" else digits
-    keep = 4 if kind == "iban" or re.match("AKIA|ASIA", value) else 0
+    keep = 4 if kind == "iban" or re.match("AKIA|ASIA|eyJ", value) else 0
+    if kind == "secret":  # short ones run out of others of their length
+        value += "a" * (attempt // 4)
     return (value[:2] + f"{draw.randint(2, 98):02d}" if kind == "iban" else value[:keep]) + _shuffled(value[keep:], draw)
 
 
