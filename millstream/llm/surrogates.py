@@ -58,8 +58,10 @@ KINDS = {
     "name": rf"\b(?:{'|'.join(GENDER)}) {_CAPITAL}",
 }
 PRIVATE = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
-#: A text without digits, @ and these words holds nothing private.
-HINT, CAPITALS, NAMED = re.compile("[0-9@]|password="), re.compile(r"[A-ZА-Я]\w+"), {*TITLES, *GENDER}
+#: A text without digits, @, long runs of a to f, parts of the labels and starts of secrets, titles and given names
+#: holds nothing private.
+HINT, LONG_HEX, PARTS = re.compile("[0-9@]"), re.compile("[a-fA-F]{32}"), ("pass", "token", "key", "secret", "akia", "asia", "eyj")
+CAPITALS, NAMED = re.compile(r"[A-ZА-Я]\w+"), {*TITLES, *GENDER}
 NUMBERS = {"ip", "ssn", "card", "phone"}
 
 
@@ -70,8 +72,10 @@ def find_private(text: str) -> list[tuple[str, str, int, int]]:
     name gives its given and family name, so that either is recognised on its own.
     """
     found = []
-    if not HINT.search(text) and NAMED.isdisjoint(CAPITALS.findall(text)):
-        return found
+    if not HINT.search(text) and NAMED.isdisjoint(CAPITALS.findall(text)) and not LONG_HEX.search(text):
+        lower = text.lower()
+        if not any(part in lower for part in PARTS):
+            return found
     for m in PRIVATE.finditer(text):
         kind, raw = m.lastgroup, m[0]
         if kind in ("title", "name"):
