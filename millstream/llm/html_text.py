@@ -28,9 +28,9 @@ NAMED = re.compile(r"(?:class|id)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 WORDS = set("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
             "cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
             "popup promo related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-#: Elements whose copies on other pages make them a template. A paragraph within an article isn't one.
-CONTAINERS = BLOCKS - set("article body html main hr li tr tbody thead tfoot dt dd".split())
-PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption caption".split())
+#: Elements whose copies on other pages make them a template. A single paragraph or heading isn't one.
+CONTAINERS = BLOCKS - set("article body html main hr li tr tbody thead tfoot dt dd "
+                          "p h1 h2 h3 h4 h5 h6 blockquote pre figcaption caption".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
@@ -63,8 +63,8 @@ def text_blocks(html: str) -> list[tuple[str, list[int]]]:
     def close(depth: int, end: int) -> None:
         end_block()
         while len(stack) > depth:
-            tag, furniture, in_main, start, first = stack.pop()
-            if tag in CONTAINERS and not furniture and first < len(blocks) and not (in_main and tag in PARAGRAPHS):
+            tag, furniture, _, start, first = stack.pop()
+            if tag in CONTAINERS and not furniture and first < len(blocks):
                 bare = re.sub(r"(<[\w:-]+)[^>]*>|\s+", r"\1 ", html[start:end])
                 for _, within, _ in blocks[first:]:
                     within.append(xxhash.xxh64_intdigest(bare) - (1 << 63))
@@ -112,14 +112,14 @@ def text_blocks(html: str) -> list[tuple[str, list[int]]]:
     return [(text, within) for text, within, in_main in blocks if in_main or not main]
 
 
-def main_text(pages: DataFrame, least_pages: int = 20) -> DataFrame:
+def main_text(pages: DataFrame, least_pages: int = 5, share: float = 0.1) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row of ``pages(page_id, url, html)``.
 
-    A subtree that stands on at least ``least_pages`` pages of a host is its template and
-    goes; copies of one page count once, so copied articles stay. The rest is joined block
+    A subtree that stands on at least ``share`` of a host's pages, and on ``least_pages``, is
+    its template and goes; copies of one page count once, so copied articles stay. The rest is joined block
     by block with line breaks. Null and empty pages give an empty text; rows that repeat a
     page_id are pages of their own; a null url is a host of its own. Only pages that hold
-    candidates for templates are shuffled.
+    candidates for templates are shuffled with their text.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.list_(pa.string()), pa.list_(pa.list_(pa.int64())), pa.int64()
@@ -138,8 +138,10 @@ def main_text(pages: DataFrame, least_pages: int = 20) -> DataFrame:
     subtrees = F.array_distinct(F.flatten("within"))
     held = parsed.where(F.size(subtrees) > 0)
     spots = held.select("row", "host", "copy", F.explode(subtrees).alias("subtree"))
+    sizes = parsed.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     templates = (spots.select("host", "subtree", "copy").distinct().groupBy("host", "subtree").count()
-                 .where(F.col("count") >= least_pages).select("host", "subtree"))
+                 .where(F.col("count") >= least_pages).join(sizes, "host")
+                 .where(F.col("count") >= share * F.col("pages")).select("host", "subtree"))
     gone = spots.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_list("subtree").alias("gone"))
     kept = F.transform(F.filter(F.arrays_zip("blocks", "within"), lambda b: ~F.arrays_overlap(b["within"], "gone")), lambda b: b["blocks"])
     cleaned = held.join(gone, "row", "left").withColumn("blocks", F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(kept))
