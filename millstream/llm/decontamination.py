@@ -101,7 +101,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def rare_seeds(found: DataFrame) -> DataFrame:
     """``item`` and its ``seeds``: of each three neighbouring n-grams the one in the fewest passages.
 
-    So an item always has seeds, however often it was copied, and a copy with five words
+    N-grams that no passage holds don't count: they could never match. So an item always has seeds, however often it was copied, and a copy with five words
     in a row unchanged holds one.
     """
     counts = found.select(F.explode("grams").alias("gram")).groupBy("gram").count()
@@ -109,7 +109,7 @@ def rare_seeds(found: DataFrame) -> DataFrame:
     places = F.sequence(F.lit(1), F.size(words) - GRAM + 1)
     grams = (found.select("item").distinct().select("item", F.posexplode(F.transform(
         places, lambda k: F.array_join(F.slice(words, k, GRAM), " "))).alias("place", "gram"))
-        .join(counts, "gram", "left").withColumn("n", F.coalesce("count", F.lit(0))))
+        .join(counts.withColumnRenamed("count", "n"), "gram"))
     order = Window.partitionBy("item").orderBy("place")
     least = [F.min("n").over(order.rowsBetween(a, a + 2)) for a in (-2, -1, 0)]
     return (grams.withColumn("least", F.greatest(*least)).where("n <= least")
