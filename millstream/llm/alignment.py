@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<b
 STATISTICS = "n_links bigint, n_best bigint, count_sum bigint"
 
 
-def token_ends(spans: Sequence[tuple[int, int]], tokens: list[bytes], borders: Sequence[int]) -> list[int]:
+def token_ends(spans: Sequence[tuple[int, int]], tokens: Sequence[bytes], borders: Sequence[int]) -> list[int]:
     """The byte at which each token ends.
 
     ``spans`` are the tokenizer's own, in units that start at the bytes ``borders``. A span is right where
@@ -39,6 +41,16 @@ def token_ends(spans: Sequence[tuple[int, int]], tokens: list[bytes], borders: S
     return ends
 
 
+class Aligned(NamedTuple):
+    """A word's or text's counts, its groups as text and its links as packed numbers."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    groups: str
+    links: bytes
+
+
 class PairAligner:
     """Aligns the tokens of a byte-level ``tokenizers`` file (A) with those of a ``sentencepiece`` model (B).
 
@@ -49,7 +61,7 @@ class PairAligner:
     #: Before a single space or line break between visible characters.
     WORDS = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
-    def __init__(self, tokenizer_path: str, model_path: str, max_words: int = 300_000):
+    def __init__(self, tokenizer_path: str, model_path: str, max_words: int = 500_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -58,54 +70,62 @@ class PairAligner:
         # letters below 256 stand for the byte of their number, the others in order for the remaining bytes
         letters = sorted(ByteLevel.alphabet())
         own = {c: ord(c) for c in letters if ord(c) < 256}
-        self.letters = own | dict(zip(letters[len(own):], sorted(set(range(256)) - set(own.values()))))
+        own |= dict(zip(letters[len(own):], sorted(set(range(256)) - set(own.values()))))
+        self.bytes_a = {i: bytes(map(own.get, t)) for t, i in self.a.get_vocab().items() if own.keys() >= set(t)}
+        names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        self.bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
+                        for i, name in enumerate(names)]
         self.max_words, self.words = max_words, {}
 
-    def tokens_a(self, word: str) -> tuple[list[int], list[bytes], list[int]]:
-        """Ids, bytes and ends of A's tokens."""
-        found = self.a.encode(word, add_special_tokens=False)
-        tokens = [bytes(map(self.letters.__getitem__, t)) for t in found.tokens]
-        borders = [0, *np.cumsum([len(c.encode()) for c in word]).tolist()]
-        return found.ids, tokens, token_ends(found.offsets, tokens, borders)
-
-    def tokens_b(self, word: str) -> tuple[list[int], list[bytes], list[int]]:
-        """Ids, bytes and ends of B's tokens; a word behind a line break goes without the space that B adds."""
-        text = word[1:] if word[0] == " " else word
-        pieces = list(self.b.encode(text, return_type="proto").pieces)
-        tokens = [bytes([int(p.piece[3:5], 16)]) if self.b.is_byte(p.id) else p.piece.replace("▁", " ").encode()
-                  for p in pieces]
-        ends = token_ends([(p.begin, p.end) for p in pieces], tokens, range(1, len(text.encode()) + 2))
-        if text is word:
-            return [p.id for p in pieces[1:]], tokens[1:], [e - 1 for e in ends[1:]]
-        return [p.id for p in pieces], tokens, ends
-
-    def align(self, word: str) -> tuple[int, int, int, str, list[int]] | None:
-        """Counts of A's tokens, B's tokens and groups, the groups as text, and the links; None if bytes differ."""
-        (ids_a, bytes_a, ends_a), (ids_b, bytes_b, ends_b) = self.tokens_a(word), self.tokens_b(word)
-        if not b"".join(bytes_a) == b"".join(bytes_b) == word.encode():
-            return None
+    def _learn(self, words: list[str]) -> None:
+        """Align words; None for those whose bytes a tokenizer changes."""
+        if len(self.words) > self.max_words:
+            self.words = {w: found for w, found in self.words.items() if len(w) < 8}  # long words seldom recur
+            if len(self.words) > self.max_words // 2:
+                self.words = {}
+        found_a = self.a.encode_batch(words, add_special_tokens=False)
+        # a word behind a line break goes without the space that B adds
+        found_b = self.b.encode([w.removeprefix(" ") for w in words], return_type="proto", num_threads=1)
+        for word, a, b in zip(words, found_a, found_b):
+            pieces, added = list(b.pieces), word[0] != " "
+            ids_a, ids_b = a.ids, [p.id for p in pieces]
+            if word.isascii():
+                ends_a, ends_b = [end for _, end in a.offsets], [p.end + 1 for p in pieces]
+            else:
+                borders = [0, *accumulate(len(c.encode()) for c in word)]
+                ends_a = token_ends(a.offsets, [self.bytes_a[i] for i in ids_a], borders)
+                ends_b = token_ends([(p.begin, p.end) for p in pieces], [self.bytes_b[i] for i in ids_b],
+                                    range(1, borders[-1] + 2))
+            if added:
+                ids_b, ends_b = ids_b[1:], [end - 1 for end in ends_b[1:]]
+            same = b"".join(map(self.bytes_a.get, ids_a)) == b"".join(map(self.bytes_b.__getitem__, ids_b)) == word.encode()
+            self.words[word] = self._grouped(ids_a, ends_a, ids_b, ends_b) if same else None
+
+    @staticmethod
+    def _grouped(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Aligned:
         groups, links, a, b = [], [], 0, 0
-        place = {end: k + 1 for k, end in enumerate(ends_b)}
+        place = {end: k for k, end in enumerate(ends_b, 1)}
         for to_a, end in enumerate(ends_a, 1):
             if to_b := place.get(end):
                 groups.append(f"{','.join(map(str, ids_a[a:to_a]))}|{','.join(map(str, ids_b[b:to_b]))}")
                 links.append(ids_a[to_a - 1] << ID_BITS | ids_b[to_b - 1])
                 a, b = to_a, to_b
-        return len(ids_a), len(ids_b), len(groups), ";".join(groups), links
-
-    def __call__(self, text: str | None) -> tuple[int, int, int, str, list[int]]:
-        """As ``align`` for a whole text; nothing for an empty text or one that a tokenizer doesn't keep."""
-        if len(self.words) > self.max_words:
-            self.words.clear()
-        parts = []
-        for word in self.WORDS.split(" " + text) if text else []:
-            if word not in self.words:
-                self.words[word] = self.align(word)
-            parts.append(self.words[word])
-        if not parts or None in parts:
-            return 0, 0, 0, "", []
-        n_a, n_b, n_groups, groups, links = zip(*parts)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), list(chain.from_iterable(links))
+        return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), array("q", links).tobytes())
+
+    def align(self, texts: list[str | None]) -> list[Aligned]:
+        """Each text's alignment; nothing for an empty text or one that a tokenizer doesn't keep."""
+        split = [self.WORDS.split(" " + text) if text else [] for text in texts]
+        if new := list({w for words in split for w in words if w not in self.words}):
+            self._learn(new)
+        found = []
+        for words in split:
+            parts = list(map(self.words.__getitem__, words))
+            if not parts or None in parts:
+                found.append(Aligned(0, 0, 0, "", b""))
+            else:
+                n_a, n_b, n_groups, groups, links = zip(*parts)
+                found.append(Aligned(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)))
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -127,19 +147,20 @@ def align_tokens(df: DataFrame, tokenizer_path: str, model_path: str, text: str
     schema = extended(df.drop(*new), ALIGNED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, block, held = aligner(tokenizer_path, model_path), TaskContext.get().partitionId() << 32, 0
-        for batch in slices(batches):
-            found, blocks = [], []
-            for value in batch.column(text).to_pylist():
-                found.append(align(value))
-                held += len(found[-1][-1])
+        pair, block, held = aligner(tokenizer_path, model_path), TaskContext.get().partitionId() << 32, 0
+        for batch in slices(batches, 200):
+            found, blocks = pair.align(batch.column(text).to_pylist()), []
+            for one in found:
                 blocks.append(block)
+                held += one.n_groups
                 if held > BLOCK_LINKS:
                     block, held = block + 1, 0
+            borders = pa.array([0, *accumulate(one.n_groups for one in found)], pa.int32())
+            links = pa.ListArray.from_arrays(borders, np.frombuffer(b"".join(one.links for one in found), np.int64))
+            counts = [pa.array([one[k] for one in found], pa.int64()) for k in range(3)]
+            made = *counts, pa.array([one.groups for one in found], pa.string()), links, pa.array(blocks, pa.int64())
             own = {n: batch.column(n) for n in batch.schema.names if n not in new}
-            made = [*map(list, zip(*found)), blocks] if found else [[] for _ in new]
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.int64()]
-            yield pa.RecordBatch.from_pydict(own | {n: pa.array(v, t) for n, v, t in zip(new, made, types)})
+            yield pa.RecordBatch.from_pydict(own | dict(zip(new, made)))
 
     return df.mapInArrow(run, schema)
 

@@ -28,10 +28,8 @@ def _plain(text, aligner):
         return None
     a = aligner.a.encode(" " + text, add_special_tokens=False)
     ids_b = aligner.b.encode(text)
-    bytes_a = [bytes(aligner.letters[c] for c in t) for t in a.tokens]
-    names = map(aligner.b.id_to_piece, ids_b)
-    bytes_b = [bytes([int(p[3:5], 16)]) if aligner.b.is_byte(i) else p.replace("▁", " ").encode()
-               for i, p in zip(ids_b, names)]
+    bytes_a = [aligner.bytes_a[i] for i in a.ids]
+    bytes_b = [aligner.bytes_b[i] for i in ids_b]
     if not b"".join(bytes_a) == b"".join(bytes_b) == (" " + text).encode():
         return None
 
