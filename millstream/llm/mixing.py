@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.llm.shared import stored
 
-#: Rows of a source that one task puts in order.
-RUN_ROWS = 500_000
 #: Rounds of the permutation; each moves about half of the numbers.
 ROUNDS = 40
 
@@ -123,7 +122,7 @@ def mix_sources(df: DataFrame, source: str, size: Column, key: str, weight: Colu
     words = F.coalesce(size, F.lit(0)).cast("bigint")
     rows = stored(df.select(F.struct(*[c for c in df.columns if c not in new]).alias("row"), F.col(source).alias("source"),
                             words.alias("size"), F.xxhash64(F.lit(seed), key, words).alias("order")), "sized")
-    runs = max(1, rows.count() // RUN_ROWS)
+    runs = max(1, isqrt(rows.count()))  # runs and the rows in each grow alike
     rows = rows.withColumn("run", F.pmod("order", F.lit(runs)))
     before = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     by_run = rows.groupBy("source", "run").agg(F.sum("size").alias("words"))
