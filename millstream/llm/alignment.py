@@ -7,7 +7,6 @@ from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +40,9 @@ def token_ends(spans: Sequence[tuple[int, int]], tokens: Sequence[bytes], border
     return ends
 
 
-class Aligned(NamedTuple):
-    """A word's or text's counts, its groups as text and its links as packed numbers."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: bytes
+#: A word's or text's tokens of A and of B, its groups, the groups as text, and the links as packed numbers.
+#: Plain tuples, as Python's garbage collector leaves those alone.
+Aligned = tuple[int, int, int, str, bytes]
 
 
 class PairAligner:
@@ -61,7 +55,7 @@ class PairAligner:
     #: Before a single space or line break between visible characters.
     WORDS = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
-    def __init__(self, tokenizer_path: str, model_path: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_path: str, model_path: str, max_words: int = 900_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -79,10 +73,6 @@ class PairAligner:
 
     def _learn(self, words: list[str]) -> None:
         """Align words; None for those whose bytes a tokenizer changes."""
-        if len(self.words) > self.max_words:
-            self.words = {w: found for w, found in self.words.items() if len(w) < 8}  # long words seldom recur
-            if len(self.words) > self.max_words // 2:
-                self.words = {}
         found_a = self.a.encode_batch(words, add_special_tokens=False)
         # a word behind a line break goes without the space that B adds
         found_b = self.b.encode([w.removeprefix(" ") for w in words], return_type="proto", num_threads=1)
@@ -110,10 +100,14 @@ class PairAligner:
                 groups.append(f"{','.join(map(str, ids_a[a:to_a]))}|{','.join(map(str, ids_b[b:to_b]))}")
                 links.append(ids_a[to_a - 1] << ID_BITS | ids_b[to_b - 1])
                 a, b = to_a, to_b
-        return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), array("q", links).tobytes())
+        return len(ids_a), len(ids_b), len(groups), ";".join(groups), array("q", links).tobytes()
 
     def align(self, texts: list[str | None]) -> list[Aligned]:
         """Each text's alignment; nothing for an empty text or one that a tokenizer doesn't keep."""
+        if len(self.words) > self.max_words:
+            self.words = {w: found for w, found in self.words.items() if len(w) < 8}  # long words seldom recur
+            if len(self.words) > self.max_words // 2:
+                self.words = {}
         split = [self.WORDS.split(" " + text) if text else [] for text in texts]
         if new := list({w for words in split for w in words if w not in self.words}):
             self._learn(new)
@@ -121,16 +115,16 @@ class PairAligner:
         for words in split:
             parts = list(map(self.words.__getitem__, words))
             if not parts or None in parts:
-                found.append(Aligned(0, 0, 0, "", b""))
+                found.append((0, 0, 0, "", b""))
             else:
                 n_a, n_b, n_groups, groups, links = zip(*parts)
-                found.append(Aligned(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)))
+                found.append((sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)))
         return found
 
 
 @lru_cache(maxsize=1)
 def aligner(tokenizer_path: str, model_path: str) -> PairAligner:
-    """The worker process's aligner; its words take about 200 MB at most."""
+    """The worker process's aligner; its words take about 400 MB at most."""
     return PairAligner(tokenizer_path, model_path)
 
 
@@ -152,13 +146,13 @@ def align_tokens(df: DataFrame, tokenizer_path: str, model_path: str, text: str
             found, blocks = pair.align(batch.column(text).to_pylist()), []
             for one in found:
                 blocks.append(block)
-                held += one.n_groups
+                held += one[2]
                 if held > BLOCK_LINKS:
                     block, held = block + 1, 0
-            borders = pa.array([0, *accumulate(one.n_groups for one in found)], pa.int32())
-            links = pa.ListArray.from_arrays(borders, np.frombuffer(b"".join(one.links for one in found), np.int64))
+            borders = pa.array([0, *accumulate(one[2] for one in found)], pa.int32())
+            links = pa.ListArray.from_arrays(borders, np.frombuffer(b"".join(one[4] for one in found), np.int64))
             counts = [pa.array([one[k] for one in found], pa.int64()) for k in range(3)]
-            made = *counts, pa.array([one.groups for one in found], pa.string()), links, pa.array(blocks, pa.int64())
+            made = *counts, pa.array([one[3] for one in found], pa.string()), links, pa.array(blocks, pa.int64())
             own = {n: batch.column(n) for n in batch.schema.names if n not in new}
             yield pa.RecordBatch.from_pydict(own | dict(zip(new, made)))
 

@@ -91,6 +91,12 @@ def test_alignment_equals_whole_texts(spark):
     assert rows[TEXTS.index("keeps ▁ no piece mark")]["n_a"] == 0 < rows[TEXTS.index("<0x41> ok")]["n_a"]
 
 
+def test_forgotten_words_are_learned_again():
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    small, large = PairAligner(*files, max_words=3), PairAligner(*files)
+    assert [small.align([t])[0] for t in TEXTS] == large.align(TEXTS)
+
+
 def test_tables_without_tokens(spark):
     rows = link_statistics(stored(_aligned(spark, [None, ""]), "no-tokens")).collect()
     assert [(r["n_a"], r["n_links"], r["count_sum"]) for r in rows] == [(0, 0, 0)] * 2
