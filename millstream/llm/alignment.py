@@ -55,7 +55,7 @@ class PairAligner:
     #: Before a single space or line break between visible characters.
     WORDS = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
-    def __init__(self, tokenizer_path: str, model_path: str, max_words: int = 900_000):
+    def __init__(self, tokenizer_path: str, model_path: str, max_words: int = 400_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -124,7 +124,7 @@ class PairAligner:
 
 @lru_cache(maxsize=1)
 def aligner(tokenizer_path: str, model_path: str) -> PairAligner:
-    """The worker process's aligner; its words take about 400 MB at most."""
+    """The worker process's aligner; its words take about 250 MB at most."""
     return PairAligner(tokenizer_path, model_path)
 
 
