@@ -59,6 +59,12 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files: int | Non
     return reader.parquet(path)
 
 
+def captured_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Captured table ``name`` in the data folder ``base`` as a stream."""
+    # written as a pattern, because a stream takes a path without one for a folder
+    return stream_table(spark, table_path(base, name).removesuffix(".parquet") + "[.]parquet", name, max_files)
+
+
 def read_topic(spark: SparkSession, servers: str, topics: list[str], starting: str = "earliest") -> DataFrame:
     """Stream records of message-bus topics (needs the Spark Kafka connector on the classpath).
 

@@ -439,32 +439,40 @@ def pack(readings: pd.DataFrame) -> dict:
 ARRIVAL = ["kafka_ts", "topic", "kafka_partition", "seq", "pos"]
 
 
-def stream_time_windows(readings: pd.DataFrame, config: dict, default: str, window_us: int) -> dict:
-    """Per-series windows from the first arriving reading, readings taken one at a time."""
-    out = {}
-    num = readings[readings["value"].notna()].sort_values(ARRIVAL)
+def stream_time_windows(readings: pd.DataFrame, config: dict, default) -> tuple[dict, dict]:
+    """Emitted windows, and for each series the readings received, late and left in open windows.
+
+    ``config`` maps a sensor to (method, microseconds). Straight from the rule: a window is emitted by the first
+    reading that arrives after its first one and lies at or behind its end; what arrives for it later is late.
+    """
+    out, counts = {}, {}
+    num = readings[readings["value"].notna()].assign(_us=readings["ts"].map(_us, na_action="ignore")).sort_values([*ARRIVAL, "_us"])
     for (dev, sen), g in num.groupby(["device_id", "sensor"], sort=False):
-        method = config.get(sen, default)
-        t0, k0, items = None, 0, []
-        for row in g.sort_values(ARRIVAL).itertuples(index=False):
-            us = _us(row.ts)
-            if t0 is None:
-                t0 = us
-            if us < t0:
-                continue
-            k = (us - t0) // window_us
-            if k < k0:
+        method, w = config.get(sen, default)
+        if method is None:
+            continue
+        rows = list(g.itertuples(index=False))
+        times = [int(t) for t in g["_us"]]
+        t0, members = times[0], {}
+        for i, t in enumerate(times):
+            if t >= t0:
+                members.setdefault((t - t0) // w, []).append(i)
+        late, still_open = sum(t < t0 for t in times), 0
+        for k, own in members.items():
+            end = t0 + (k + 1) * w
+            closed = next((j for j in range(own[0] + 1, len(times)) if times[j] >= end), None)
+            taken = [i for i in own if closed is None or i < closed]
+            late += len(own) - len(taken)
+            if closed is None:
+                still_open += len(taken)
                 continue
-            if k > k0:
-                if items:
-                    vals = sorted(v for *_, v in items)
-                    n = len(vals)
-                    med = vals[n // 2] if n % 2 else (vals[n // 2 - 1] + vals[n // 2]) / 2
-                    val = {"mean": sum(vals) / n, "median": med, "last": max(items)[-1]}[method]
-                    out[(dev, sen, t0 + k0 * window_us)] = (val, len(items))
-                k0, items = k, []
-            items.append((us, row.topic, row.kafka_partition, row.seq, row.pos, row.value))
-    return out
+            vals = sorted(rows[i].value for i in taken)
+            n = len(vals)
+            med = vals[n // 2] if n % 2 else (vals[n // 2 - 1] + vals[n // 2]) / 2
+            last = max(taken, key=lambda i: (times[i], rows[i].topic, rows[i].kafka_partition, rows[i].seq, rows[i].pos))
+            out[(dev, sen, t0 + k * w)] = ({"mean": sum(vals) / n, "median": med, "last": rows[last].value}[method], n)
+        counts[(dev, sen)] = (len(times), late, still_open)
+    return out, counts
 
 
 def accepted_billing_readings(readings: pd.DataFrame, sensors) -> pd.DataFrame:

@@ -1,9 +1,18 @@
-"""Streaming jobs equal their batch definitions after chunked replays with restarts."""
+"""Streaming jobs equal their batch definitions or simulations in arrival order, also after restarts."""
 
 from __future__ import annotations
 
-from millstream.plans import envelope_jobs, stream_jobs
-from millstream.sources.tables import read_table
+import os
+
+import numpy as np
+import pandas as pd
+
+from millstream.operators import billing
+from millstream.plans import anonymize_jobs, billing_jobs, envelope_jobs, sink_jobs, stream_jobs
+from millstream.sources.tables import read_table, stream_table
+from millstream.streaming import runs
+from millstream.streaming.topics import table_rows, unique_records
+from tests import brute
 
 KEY = ["topic", "kafka_partition", "seq", "sensor", "pos"]
 
@@ -27,29 +36,133 @@ def test_stream_on_change_matches_arrival_order_simulation(spark, small_dir):
     assert len(got) == len(want) and set(got) == want
 
 
-def test_stream_aggregator_matches_arrival_order_simulation(spark, small_dir):
-    import os
-
-    import pandas as pd
-
-    from tests import brute
-    msgs = pd.read_parquet(os.path.join(small_dir, "envelope_msgs.parquet"))
-    want = brute.stream_time_windows(brute.envelope_readings(msgs), {"spindle.speed": "median", "temp": "last"},
-                                     "mean", 5_000_000)
-    got = {(r["device_id"], r["sensor"], int(pd.Timestamp(r["window_start"]).value // 1000)): (r["value"], r["n"])
-           for r in stream_jobs.stream_time_window_aggregation(spark, small_dir).collect()}
-    assert set(got) == set(want)
-    assert all(abs(got[k][0] - v) < 1e-9 and got[k][1] == n for k, (v, n) in want.items())
+AGGREGATOR = {"spindle.speed": ("median", 5_000_000), "temp": ("last", 5_000_000)}
+
+
+def _simulated(folder, config, default):
+    readings = brute.envelope_readings(pd.read_parquet(os.path.join(folder, "envelope_msgs.parquet")))
+    return brute.stream_time_windows(readings, config, default)
+
+
+def _windows(rows):
+    return {(r["device_id"], r["sensor"], int(pd.Timestamp(r["window_start"]).value // 1000)): (r["value"], r["n"]) for r in rows}
+
+
+def _same(got, want):
+    return set(got) == set(want) and all(abs(got[k][0] - v) < 1e-9 and got[k][1] == n for k, (v, n) in want.items())
+
+
+def test_stream_aggregator_matches_arrival_order_simulation(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        want, counts = _simulated(folder, AGGREGATOR, ("mean", 5_000_000))
+        assert _same(_windows(stream_jobs.stream_time_window_aggregation(spark, folder).collect()), want)
+        found = {(r["device_id"], r["sensor"]): (r["readings"], r["late"])
+                 for r in stream_jobs.stream_aggregator_late_counts(spark, folder).collect()}
+        assert found == {series: c[:2] for series, c in counts.items()}
+        for series, (readings, late, still_open) in counts.items():  # what came is late, in a window or in an open one
+            assert readings - late == sum(n for (d, s, _), (_, n) in want.items() if (d, s) == series) + still_open
+
+
+def _in_pieces(spark, small_dir, folder, jobs, pieces=3):
+    """Run jobs after each of several deliveries; every delivery repeats some records of the one before."""
+    msgs = read_table(spark, small_dir, "envelope_msgs").toPandas().sort_values(["kafka_ts", "topic", "kafka_partition", "msg_offset"])
+    size = -(-len(msgs) // pieces)
+    for at in range(0, len(msgs), size):
+        part = pd.concat([msgs.iloc[max(0, at - 20):at], msgs.iloc[at:at + size]])
+        part["kafka_ts"] = part["kafka_ts"].astype("datetime64[us]")
+        os.makedirs(f"{folder}/in", exist_ok=True)
+        part.to_parquet(f"{folder}/in/{at:09}.parquet", index=False)
+        stream_jobs.follow_records(stream_table(spark, f"{folder}/in", "envelope_msgs"), f"{folder}/out", jobs)
+
+
+def test_jobs_go_on_after_restarts(spark, small_dir, tmp_path):
+    config = anonymize_jobs.ANONYMIZER_CONFIG
+    jobs = {"windows": stream_jobs.time_windows, "blocks": stream_jobs.count_windows,
+            "masked": lambda r: stream_jobs.masked(r, config, anonymize_jobs.noise_seed(spark))}
+    _in_pieces(spark, small_dir, str(tmp_path), jobs)
+    found = table_rows(spark, f"{tmp_path}/out/windows", stream_jobs.WINDOW_SCHEMA)
+    want, counts = _simulated(small_dir, AGGREGATOR, ("mean", 5_000_000))
+    assert _same(_windows(found.where("kind = 'window'").collect()), want)
+    late = {(r["device_id"], r["sensor"]): (r["readings"], r["late"]) for r in stream_jobs.late_counts(found).collect()}
+    assert late == {series: c[:2] for series, c in counts.items()}
+    for name, schema, whole in (("blocks", stream_jobs.COUNT_SCHEMA, stream_jobs.stream_count_windows),
+                                ("masked", stream_jobs.MASKED_SCHEMA, stream_jobs.stream_anonymizer)):
+        assert (sorted(map(repr, table_rows(spark, f"{tmp_path}/out/{name}", schema).collect()))
+                == sorted(map(repr, whole(spark, small_dir).collect())))
+
+
+def test_stream_blocks_and_masks_follow_arrival(spark, small_dir):
+    readings = brute.envelope_readings(pd.read_parquet(os.path.join(small_dir, "envelope_msgs.parquet")))
+    readings = readings.assign(us=readings["ts"].map(lambda t: pd.Timestamp(t).value // 1000)).sort_values([*brute.ARRIVAL, "us"])
+    numeric = readings[readings["value"].notna()]
+    blocks = {}
+    for (device, sensor), g in numeric.groupby(["device_id", "sensor"]):
+        method, n = {"spindle.speed": ("median", 5), "pressure": ("last", 3)}.get(sensor, ("mean", 5))
+        for k in range(len(g) // n):
+            own = g["value"].tolist()[k * n:(k + 1) * n]
+            blocks[device, sensor, k] = own[-1] if method == "last" else getattr(np, method)(own)
+    got = {(r["device_id"], r["sensor"], r["block"]): r["value"] for r in stream_jobs.stream_count_windows(spark, small_dir).collect()}
+    assert got.keys() == blocks.keys() and all(abs(got[k] - v) < 1e-9 for k, v in blocks.items())
+
+    key = ["topic", "kafka_partition", "seq", "sensor", "pos"]
+    original = {tuple(getattr(r, c) for c in key): r.value for r in readings.itertuples()}
+    rows = {tuple(r[c] for c in key): r for r in stream_jobs.stream_anonymizer(spark, small_dir).collect()}
+    noisy = [(r["value"] - original[k]) for k, r in rows.items() if r["sensor"] == "pressure"]
+    assert noisy and all(abs(d - round(d)) < 1e-6 and 1 <= round(d) <= 99 for d in noisy) and len({round(d) for d in noisy}) > 5
+    kept = {k for k in rows if k[3] == "temp"}
+    want = set()
+    for _, g in numeric[numeric["sensor"] == "temp"].groupby("device_id"):
+        want |= {tuple(getattr(r, c) for c in key) for r in list(g.itertuples())[4::5]}
+    assert kept == want
+    # the batch job gives a reading the same noise, so that comparing the two outputs reveals nothing
+    batch = {tuple(r[c] for c in key): r["value"] for r in anonymize_jobs.anonymize_readings(spark, small_dir).collect()}
+    both = [k for k in rows if k in batch and k[3] == "pressure"]
+    assert both and all(rows[k]["value"] == batch[k] for k in both)
+
+
+def test_edge_flow_stores_readings_and_windows(spark, small_dir):
+    found = stream_jobs.stream_edge_flow(spark, small_dir).collect()
+    raw = sorted(repr(tuple(r)[1:]) for r in sink_jobs.timeseries_points(spark, small_dir).collect())
+    assert sorted(repr(tuple(r)[1:]) for r in found if r["measurement"] == "influx_flow") == raw
+    want, _ = _simulated(small_dir, {"temp": ("last", 10_000_000), "humidity": (None, 0)}, ("mean", 5_000_000))
+    aggregated = {(r["device"], r["field"], int(pd.Timestamp(r["time"]).value // 1000)): (r["value"], 0) for r in found
+                  if r["measurement"] == "influx_flow_agg" and r["field"] != "humidity"}
+    assert _same(aggregated, {k: (v, 0) for k, (v, _) in want.items()})
+    humidity = {m: {(r["device"], r["time"], r["value"]) for r in found if r["field"] == "humidity" and r["measurement"] == m}
+                for m in ("influx_flow", "influx_flow_agg")}
+    assert humidity["influx_flow"] == humidity["influx_flow_agg"] != set()
+
+
+def test_bills_differ_only_where_readings_came_late(spark, small_dir):
+    rows = stream_jobs.billing_late_impact(spark, small_dir).collect()
+    full = {r["device_id"] for r in billing_jobs.pay_per_use_billing(spark, small_dir).collect()}
+    readings = brute.envelope_readings(pd.read_parquet(os.path.join(small_dir, "envelope_msgs.parquet")))
+    sensors = billing.billing_sensors(billing_jobs.BILLING_CONFIG)
+    accepted = brute.accepted_billing_readings(readings, sensors).groupby("device_id").size()
+    came = readings[readings.sensor.isin(sensors) & readings.value.notna()].groupby("device_id").size()
+    assert full <= {r["device_id"] for r in rows}
+    for r in rows:
+        assert r["dropped"] == came[r["device_id"]] - accepted[r["device_id"]]
+        if not r["dropped"]:
+            assert r["live_end"] == r["full_end"] and abs(r["live_total"] - r["full_total"]) < 1e-6 * r["full_total"]
+
+
+def test_runs_hold_what_was_added():
+    import random
+    rng, held, numbers = random.Random(5), [], set()
+    for _ in range(300):
+        first = rng.randrange(100)
+        end = first + rng.randrange(1, 6)
+        runs.add(held, first, end)
+        numbers |= set(range(first, end))
+        assert [k for k in range(-2, 110) if runs.holds(held, k)] == sorted(numbers)
+        assert runs.held(held, np.arange(110)).nonzero()[0].tolist() == sorted(numbers) and held == sorted(set(held))
+    runs.add_all(held, np.array([200, 202, 201, 300]))
+    assert held[-4:] == [200, 203, 300, 301]
 
 
 def test_stream_billing_equals_batch_over_accepted_readings(spark, small_dir):
-    import os
-
-    import pandas as pd
-
-    from millstream.operators import billing
     from millstream.plans.billing_jobs import BILLING_CONFIG
-    from tests import brute
     msgs = pd.read_parquet(os.path.join(small_dir, "envelope_msgs.parquet"))
     acc = brute.accepted_billing_readings(brute.envelope_readings(msgs), billing.billing_sensors(BILLING_CONFIG))
     acc = acc.assign(ts=pd.to_datetime(acc["ts"]).dt.tz_convert("UTC").dt.tz_localize(None))
@@ -86,7 +199,7 @@ def test_late_records_and_late_copies_count_once(spark, tmp_path):
     for row in (("t", 0, 1, T0 + hour), ("t", 1, 1, T0), ("t", 0, 1, T0 + hour), ("t", 0, 2, T0 + 2 * hour)):
         spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(src)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-    query = (stream_jobs._dedup(stream).writeStream.format("memory").queryName("late_copies_test")
+    query = (unique_records(stream).writeStream.format("memory").queryName("late_copies_test")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     got = sorted((r["kafka_partition"], r["msg_offset"]) for r in spark.table("late_copies_test").collect())
