@@ -9,9 +9,9 @@ from millstream.sources.envelopes import clustered_readings, envelope_readings
 from millstream.sources.tables import read_table, spread
 
 
-def readings(spark: SparkSession, base: str) -> DataFrame:
-    """Readings of the envelope capture, each bus record once."""
-    return envelope_readings(spread(read_table(spark, base, "envelope_msgs")))
+def readings(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """Readings of the envelope capture, each bus record once; only ``columns``, for jobs that read them in several branches."""
+    return envelope_readings(spread(read_table(spark, base, "envelope_msgs")), columns)
 
 
 def numeric_readings(spark: SparkSession, base: str) -> DataFrame:

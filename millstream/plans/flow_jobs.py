@@ -6,7 +6,9 @@ import json
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millstream.plans import anonymize_jobs, windows_jobs
 from millstream.plans.common import readings
 from millstream.plans.flow import run_flow
 from millstream.sources import envelopes
@@ -29,6 +31,18 @@ def edge_flow_demo(spark: SparkSession, base: str) -> DataFrame:
     return result
 
 
+def sharing_flow(spark: SparkSession) -> list[dict]:
+    """Aggregates of every series, masked for third parties."""
+    return [{"name": "aggregator_ts", "config": windows_jobs.TIME_WINDOW_CONFIG},
+            {"name": "anonymizer", "config": anonymize_jobs.ANONYMIZER_CONFIG | {"seed": anonymize_jobs.noise_seed(spark)}}]
+
+
+def share_masked_aggregates(spark: SparkSession, base: str) -> DataFrame:
+    """Masked window aggregates of every series, as a third party gets them."""
+    result, _ = run_flow(readings(spark, base), sharing_flow(spark))
+    return result.select("device_id", "sensor", F.col("ts").alias("window_start"), "value")
+
+
 def celsius_to_kelvin_step(message: dict) -> dict | None:
     """Example user step: drop messages without a device, convert 'temp' readings to kelvin.
 

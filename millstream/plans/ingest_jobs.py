@@ -35,7 +35,7 @@ def _mqtt_classified(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_mqtt_linemetrics(spark: SparkSession, base: str) -> DataFrame:
     """Metering MQTT messages converted into readings."""
-    return mqtt.convert_messages(_mqtt_classified(spark, base)).drop("topic")
+    return mqtt.convert_messages(_mqtt_classified(spark, base)).drop("topic", "provider_id", "stream_id")
 
 
 def mqtt_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -6,18 +6,19 @@ topics, stores). Topic writes go to Kafka when ``kafka_servers`` is given and
 to JSON files under the output folder otherwise.
 
 Nothing under the output folder is deleted or overwritten. Tables take only the rows they
-don't hold yet, so a job can run again after a failure or over a capture that has grown.
-Folders of topic records, documents and results must not exist yet.
+don't hold yet, and a ledger beside each topic and store names what was sent. So a job can run
+again after a failure or over a capture that has grown, and sends only the rest.
+Folders of results must not exist yet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.plans import (anonymize_jobs, billing_jobs, envelope_jobs, flow_jobs, ingest_jobs, rules_jobs,
+from millstream.plans import (anonymize_jobs, billing_jobs, bus_jobs, envelope_jobs, flow_jobs, ingest_jobs, rules_jobs,
                               sink_jobs, stream_jobs, windows_jobs)
 from millstream.plans.flow import run_flow, write_files
 from millstream.plans.common import readings
@@ -25,6 +26,7 @@ from millstream.sinks import envelopes as env_sink
 from millstream.session import table_path
 from millstream.sinks import documents as bodies
 from millstream.sinks import points, tables, topics
+from millstream.sinks.ledger import send_once
 from millstream.sources import foreign_json, mqtt, wide_csv
 from millstream.sources.envelopes import READING_KEY, RECORD_KEY
 from millstream.sources.tables import read_table, stream_table
@@ -53,10 +55,26 @@ def dedup_capture(spark: SparkSession, base: str, out: str) -> None:
     envelope_jobs.dedup_envelope_records(spark, base).write.parquet(f"{out}/capture")
 
 
+def _publish(records: DataFrame, out: str, name: str, kafka_servers: str | None) -> None:
+    """Records a topic doesn't hold yet. ``ref`` tells equal records apart; without it, equal ones are the same record."""
+    ref = F.col("ref") if "ref" in records.columns else F.sha2(F.to_json(F.struct("topic", "key", "value")), 256)
+    send_once(records.withColumn("ref", ref), ["ref"], f"{out}/{name}_sent",
+              lambda part: env_sink.write_topic(part.drop("ref"), f"{out}/{name}", kafka_servers), parts=20 if kafka_servers else 1)
+
+
+def publish_field_data(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
+    """Modbus, OPC UA and metering data as envelopes on the input topic; metering messages without a stream to the quarantine."""
+    found = bus_jobs.producers_to_bus(spark, base).select(
+        F.lit("edge.raw").alias("topic"), F.col("msg_key").alias("key"), "value", F.concat_ws(":", "source", "ref").alias("ref"))
+    _publish(found, out, "edge.raw", kafka_servers)
+    classified = mqtt.classify_messages(read_table(spark, base, "mqtt_msgs"), read_table(spark, base, "stream_catalog"))
+    tables.write_quarantine(mqtt.rejects(classified), f"{out}/mqtt_quarantine", ["msg_id"])
+
+
 def publish_windows(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
     """Window results as envelopes on the aggregator's output topic."""
     recs = topics.window_envelopes(windows_jobs.time_window_aggregation(spark, base))
-    env_sink.write_topic(recs.withColumn("topic", F.lit("edge.aggregated")), f"{out}/edge.aggregated", kafka_servers)
+    _publish(recs.withColumn("topic", F.lit("edge.aggregated")), out, "edge.aggregated", kafka_servers)
 
 
 def publish_masked(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
@@ -64,21 +82,21 @@ def publish_masked(spark: SparkSession, base: str, out: str, kafka_servers: str
     masked = anonymize_jobs.anonymize_readings(spark, base).withColumn("metadata", F.lit("{}"))
     masked = masked.withColumn("value_text", F.coalesce(F.col("value").cast("string"), "value_text"))
     recs = env_sink.to_topic_records(env_sink.pack_envelopes(masked), "edge.anonymized")
-    env_sink.write_topic(recs, f"{out}/edge.anonymized", kafka_servers)
+    _publish(recs, out, "edge.anonymized", kafka_servers)
 
 
 def publish_kpis(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
     """Billing KPIs as envelopes, one for each device and window."""
     recs = topics.kpi_envelopes(billing_jobs.pay_per_use_billing(spark, base)).withColumn("topic", F.lit("edge.billing"))
-    env_sink.write_topic(recs, f"{out}/edge.billing", kafka_servers)
+    _publish(recs, out, "edge.billing", kafka_servers)
 
 
 def publish_graded(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
     """Graded parts on their output topic; invalid records to the quarantine."""
     facts = read_table(spark, base, "fact_msgs")
     graded = rules_jobs.graded_parts(facts)
-    env_sink.write_topic(topics.record_messages(graded, rules_jobs.PART_COLUMNS[1:], key_col="id"),
-                         f"{out}/{rules_jobs.GRADED_TOPIC}", kafka_servers)
+    recs = topics.record_messages(graded, rules_jobs.PART_COLUMNS[1:], key_col="id", ref_col="msg_id")
+    _publish(recs, out, rules_jobs.GRADED_TOPIC, kafka_servers)
     tables.write_quarantine(rules_jobs.part_rejects(facts), f"{out}/parts_quarantine", ["msg_id"])
 
 
@@ -86,15 +104,16 @@ def publish_rule_sets(spark: SparkSession, base: str, out: str, kafka_servers: s
     """Graded parts and checked products, each on its output topic; invalid records of both to the quarantine."""
     facts = read_table(spark, base, "fact_msgs")
     recs = rules_jobs.route_rule_sets(spark, base).select(
-        F.col("out_topic").alias("topic"), F.col("id").cast("string").alias("key"), F.col("record").alias("value"))
-    env_sink.write_topic(recs, f"{out}/rule_sets", kafka_servers)
+        F.col("out_topic").alias("topic"), F.col("id").cast("string").alias("key"), F.col("record").alias("value"),
+        F.col("msg_id").cast("string").alias("ref"))
+    _publish(recs, out, "rule_sets", kafka_servers)
     rejects = rules_jobs.part_rejects(facts).unionByName(rules_jobs.product_rejects(facts))
     tables.write_quarantine(rejects, f"{out}/rule_sets_quarantine", ["msg_id"])
 
 
 def publish_envelopes(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
     """Packed envelopes keyed by device."""
-    env_sink.write_topic(sink_jobs.publish_envelopes(spark, base), f"{out}/{sink_jobs.PACKED_TOPIC}", kafka_servers)
+    _publish(sink_jobs.publish_envelopes(spark, base), out, sink_jobs.PACKED_TOPIC, kafka_servers)
 
 
 def line_protocol_files(spark: SparkSession, base: str, out: str) -> None:
@@ -104,7 +123,8 @@ def line_protocol_files(spark: SparkSession, base: str, out: str) -> None:
 
 def documents(spark: SparkSession, base: str, out: str) -> None:
     """One JSON document per line for the document store."""
-    tables.write_documents(sink_jobs.document_store_docs(spark, base), f"{out}/documents")
+    send_once(sink_jobs.document_store_docs(spark, base), RECORD_KEY, f"{out}/documents_sent",
+              lambda docs: tables.write_documents(docs, f"{out}/documents"), parts=1)
 
 
 def node_state(spark: SparkSession, base: str, out: str, current_path: str | None = None) -> None:
@@ -141,11 +161,37 @@ def post_points(spark: SparkSession, base: str, url: str, sender: Callable[[str,
     points.write_points_http(sink_jobs.timeseries_points(spark, base), url, "plant", sender=sender)
 
 
-def post_webhook(spark: SparkSession, base: str, url: str, sender: Callable[[str, bytes], None] | None = None) -> None:
+def _post(rows: DataFrame, keys: list[str], url: str, sender: Callable[[str, bytes], None] | None, ledger: str | None) -> None:
+    """Post bodies; with a ``ledger``, only those it doesn't name. Failed ones aren't tried again but counted in an error."""
+    failed: list[int] = []
+
+    def post(part: DataFrame) -> None:
+        failed.append(bodies.post_bodies(part, url, sender=sender))
+
+    if ledger:
+        send_once(rows, keys, ledger, post)
+    else:
+        post(rows)
+    if sum(failed):
+        raise RuntimeError(f"{sum(failed)} posts to {url} failed")
+
+
+def post_webhook(spark: SparkSession, base: str, url: str, sender: Callable[[str, bytes], None] | None = None,
+                 ledger: str | None = None) -> None:
     """Post every valid record to ``url``; an error at the end tells how many posts failed."""
-    failed = bodies.post_bodies(sink_jobs.webhook_bodies(spark, base), url, sender=sender)
-    if failed:
-        raise RuntimeError(f"{failed} posts to {url} failed")
+    _post(sink_jobs.webhook_bodies(spark, base), RECORD_KEY, url, sender, ledger)
+
+
+def share_masked(spark: SparkSession, base: str, url: str, sender: Callable[[str, bytes], None] | None = None,
+                 ledger: str | None = None) -> None:
+    """Post the masked aggregates, and nothing else, to the third party's webhook at ``url``."""
+    def webhook(rows: DataFrame, config: Mapping) -> None:
+        found = rows.withColumn("nested", env_sink.reading_envelope(
+            F.to_json(F.struct(F.col("device_id").alias("deviceID"))), F.col("value")))
+        _post(found.select("device_id", "sensor", "ts", "nested"), ["device_id", "sensor", "ts"], config["url"], sender, ledger)
+
+    steps = [*flow_jobs.sharing_flow(spark), {"name": "webhook", "config": {"url": url}}]
+    run_flow(readings(spark, base), steps, writers={"webhook": webhook}, write=True)
 
 
 def demo_flow(spark: SparkSession, base: str, out: str) -> None:
@@ -163,4 +209,5 @@ RUNNERS = {
     "node_state": node_state, "csv_ingest": csv_ingest, "demo_flow": demo_flow,
     "follow_envelopes": follow_envelopes, "publish_kpis": publish_kpis, "publish_rule_sets": publish_rule_sets,
     "mqtt_ingest": mqtt_ingest, "foreign_ingest": foreign_ingest, "post_points": post_points, "post_webhook": post_webhook,
+    "publish_field_data": publish_field_data, "share_masked": share_masked,
 }

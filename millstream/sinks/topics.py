@@ -20,11 +20,12 @@ def window_envelopes(results: DataFrame, ts_col: str = "window_start") -> DataFr
 
 
 def record_messages(records: DataFrame, columns: Sequence[str], topic_col: str = "out_topic",
-                    key_col: str | None = None) -> DataFrame:
-    """Flat records -> (topic, key, value) with the record as a JSON object."""
+                    key_col: str | None = None, ref_col: str | None = None) -> DataFrame:
+    """Flat records -> (topic, key, value) with the record as a JSON object, and ``ref``, which tells equal records apart."""
     value = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
     key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
-    return records.select(F.col(topic_col).alias("topic"), key.alias("key"), value.alias("value"))
+    ref = [F.col(ref_col).cast("string").alias("ref")] if ref_col else []
+    return records.select(F.col(topic_col).alias("topic"), key.alias("key"), value.alias("value"), *ref)
 
 
 def kpi_envelopes(kpis: DataFrame) -> DataFrame:

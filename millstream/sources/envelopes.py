@@ -130,31 +130,39 @@ def parse_envelopes(msgs: DataFrame, dedup: bool = True) -> tuple[DataFrame, Dat
     return explode_readings(classified), rejects
 
 
-def envelope_readings(msgs: DataFrame) -> DataFrame:
+def envelope_readings(msgs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Readings of all valid records, each bus record counted once.
 
+    A job that reads the result in several branches names the ``columns`` they need together.
+    Each branch then has the same shuffle below it, so that the records are parsed only once.
+
     Records are parsed where they are read and copies are removed afterwards,
     on the reading key: copies are identical, so they give identical readings.
     The de-duplicating shuffle then carries only the reading columns a query
     uses (Catalyst prunes the rest) instead of the raw JSON with its
     kilobyte-long notes.
     """
-    return explode_readings(classify_records(msgs)).dropDuplicates(READING_KEY)
+    rows = explode_readings(classify_records(msgs))
+    return rows.select(*columns).distinct() if columns else rows.dropDuplicates(READING_KEY)
 
 
-def clustered_readings(msgs: DataFrame, keys: list[str], bucket_seconds: int = 3600) -> DataFrame:
+def clustered_readings(msgs: DataFrame, keys: list[str], bucket_seconds: int = 3600,
+                       columns: tuple[str, ...] = ("device_id", "ts", "value", "value_text")) -> DataFrame:
     """Readings de-duplicated by one shuffle that also serves later per-series work.
 
     Rows are hash-partitioned by ``keys`` plus the event-time bucket used by
     :func:`millstream.operators.ordered.series_scan`. Device and bucket are
     fixed per reading, so adding them to the de-duplication key changes
     nothing, but it lets the de-duplication, the bucketed windows and any
-    grouping that contains these columns share this single exchange.
+    grouping that contains these columns share this single exchange. All ``columns`` besides the
+    reading key take part in the de-duplication. So no branch of a plan can leave one out, and
+    branches that use different columns still read the same exchange: records are parsed once.
     """
     from millstream.operators.ordered import BUCKET, add_bucket
-    rows = add_bucket(explode_readings(classify_records(msgs)), "ts", bucket_seconds)
-    extra = [k for k in keys if k not in READING_KEY] + [BUCKET]
-    return rows.repartition(*keys, BUCKET).dropDuplicates(READING_KEY + extra)
+    rows = explode_readings(classify_records(msgs)).select(*READING_KEY, *columns)
+    # never null for a valid reading; saying so keeps joins from filtering one branch only
+    bucketed = add_bucket(rows, "ts", bucket_seconds).withColumn(BUCKET, F.coalesce(BUCKET, F.lit(0)))
+    return bucketed.repartition(*keys, BUCKET).distinct()
 
 
 def message_stats(msgs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from millstream.plans import flow_jobs
+from millstream.plans import flow_jobs, windows_jobs
 from millstream.plans.flow import run_flow
 from tests.helpers import readings
 
@@ -45,3 +45,57 @@ def test_user_step_matches_plain_python(spark):
             want[off] = res
     assert got == want and set(got) == {1, 3}
     assert got[1]["data"]["temp"][0]["value"] == 293.15
+
+
+STEPS = [{"name": "aggregator_ts", "config": {"default": {"method": "mean", "window_size": "5s"}}},
+         {"name": "aggregator", "config": {"default": ["mean", 2]}},
+         {"name": "anonymizer", "config": {"default": {"method": "keep_every_nth", "N": 2}}},
+         {"name": "payperuse", "config": {"window_size": "60s"}},
+         {"name": "messages", "config": {"step": flow_jobs.celsius_to_kelvin_step}}]
+
+
+@pytest.mark.parametrize("first", STEPS, ids=lambda s: s["name"])
+def test_any_step_can_follow_any_other(spark, first):
+    points = [(t, t % 7 + 1) for t in range(0, 600, 3)]
+    df = readings(spark, points, sensor="temp")
+    for sensor in ("voltage_l1", "current_l1", "voltage_l2", "current_l2", "piece_counter"):
+        df = df.unionByName(readings(spark, points, sensor=sensor))
+    for second in STEPS:
+        found, _ = run_flow(df, [first, second])
+        # bills need the original sensors, which a bill no longer has
+        assert found.count() > 0 or (first["name"], second["name"]) == ("payperuse", "payperuse")
+
+
+def test_messages_step_changes_and_drops_readings(spark):
+    df = readings(spark, [(0, 20), (1, 30)], sensor="temp").unionByName(readings(spark, [(0, 5)], sensor="x", device=""))
+    found, _ = run_flow(df, [{"name": "messages", "config": {"step": flow_jobs.celsius_to_kelvin_step}}])
+    assert sorted((r["sensor"], r["value"], r["seq"]) for r in found.collect()) == [("temp", 293.15, 0), ("temp", 303.15, 1)]
+
+
+def test_shared_aggregates_are_masked(spark, small_dir):
+    windows = {(r["device_id"], r["sensor"], r["window_start"]): r["value"]
+               for r in windows_jobs.time_window_aggregation(spark, small_dir).collect()}
+    series = {}
+    for (device, sensor, start), value in sorted(windows.items(), key=lambda kv: kv[0]):
+        series.setdefault((device, sensor), []).append((start, value))
+    want = {}
+    for (device, sensor), own in series.items():
+        for i, (start, value) in enumerate(own):
+            if sensor == "temp":
+                masked = value if i % 5 == 4 else None
+            elif sensor == "vib/rms":
+                masked = min(max(sum(c < value for c in range(0, 51, 10)), 1), 5)
+            elif i >= len(own) // 5 * 5:
+                masked = None
+            elif sensor == "pressure":
+                masked = "noise"
+            else:
+                masked = min(max(value, 3), 7)
+            if masked is not None:
+                want[device, sensor, start] = masked
+    got = {(r["device_id"], r["sensor"], r["window_start"]): r["value"]
+           for r in flow_jobs.share_masked_aggregates(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    noise = {k: got[k] - windows[k] for k, v in want.items() if v == "noise"}
+    assert all(abs(got[k] - v) < 1e-9 for k, v in want.items() if v != "noise")
+    assert all(abs(d - round(d)) < 1e-6 and 1 <= round(d) <= 99 for d in noise.values()) and len({round(d) for d in noise.values()}) > 3
