@@ -96,5 +96,4 @@ def apply_user_step(records: DataFrame, step, value_col: str = "value") -> DataF
 def user_step_flow(spark: SparkSession, base: str) -> DataFrame:
     """Valid envelope records after the example user step."""
     recs = envelopes.classify_records(envelopes.dedup_records(spread(read_table(spark, base, "envelope_msgs"))))
-    ok = recs.where(recs.reason == "ok").select("topic", "kafka_partition", "msg_offset", "value")
-    return apply_user_step(ok, celsius_to_kelvin_step)
+    return apply_user_step(envelopes.picked(recs, True, [*envelopes.RECORD_KEY, "value"]), celsius_to_kelvin_step)

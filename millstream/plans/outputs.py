@@ -38,6 +38,22 @@ def ingest_envelopes(spark: SparkSession, base: str, out: str) -> None:
     tables.write_quarantine(envelope_jobs.envelope_rejects(spark, base), f"{out}/quarantine", RECORD_KEY)
 
 
+def recover_envelopes(spark: SparkSession, base: str, out: str) -> None:
+    """Readings of repaired records go to the readings table; ``recovered`` names their records, the rest stays quarantined.
+
+    Nothing is deleted from the quarantine: a record is still open if ``recovered`` doesn't name it (``open_quarantine``).
+    """
+    found = envelope_jobs.recovered_readings(read_table(spark, base, "envelope_msgs"))
+    tables.write_readings_table(found.drop("fault"), f"{out}/readings", READING_KEY)
+    records = found.select("topic", "kafka_partition", F.col("seq").alias("msg_offset"), "fault").distinct()
+    tables.not_written(records, f"{out}/recovered", RECORD_KEY).write.mode("append").parquet(f"{out}/recovered")
+
+
+def open_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Quarantined records that haven't been recovered."""
+    return tables.not_written(spark.read.parquet(f"{out}/quarantine"), f"{out}/recovered", RECORD_KEY)
+
+
 def follow_envelopes(spark: SparkSession, base: str, out: str) -> None:
     """As ``ingest_envelopes`` for a capture that grows: takes the files added since the last run, 100 at a time."""
     stream = stream_table(spark, table_path(base, "envelope_msgs"), "envelope_msgs", max_files=100)
@@ -209,5 +225,5 @@ RUNNERS = {
     "node_state": node_state, "csv_ingest": csv_ingest, "demo_flow": demo_flow,
     "follow_envelopes": follow_envelopes, "publish_kpis": publish_kpis, "publish_rule_sets": publish_rule_sets,
     "mqtt_ingest": mqtt_ingest, "foreign_ingest": foreign_ingest, "post_points": post_points, "post_webhook": post_webhook,
-    "publish_field_data": publish_field_data, "share_masked": share_masked,
+    "publish_field_data": publish_field_data, "recover_envelopes": recover_envelopes, "share_masked": share_masked,
 }

@@ -97,8 +97,17 @@ def classify_records(records: DataFrame) -> DataFrame:
             .drop("_env"))
 
 
-def explode_readings(classified: DataFrame) -> DataFrame:
-    """Valid records -> one row per reading, in the canonical readings layout."""
+def picked(classified: DataFrame, valid: bool, columns: list[str]) -> DataFrame:
+    """``columns`` of the valid or of the invalid records.
+
+    A plain filter on ``reason`` would be pushed below the parse and repeat it, so the records pass a generator first.
+    """
+    chosen = F.when((F.col("reason") == "ok") == valid, F.struct(*columns))
+    return classified.select(F.explode_outer(F.array(chosen)).alias("_p")).where("_p is not null").select("_p.*")
+
+
+def explode_readings(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid records -> one row per reading, in the canonical readings layout, with the record's columns ``keep``."""
     # No filter on the parsed columns: Catalyst would push it below the projection
     # and re-evaluate from_json inside it. Invalid records explode a null map, and
     # explode_outer keeps the optimizer from inferring such a filter itself; the
@@ -106,7 +115,7 @@ def explode_readings(classified: DataFrame) -> DataFrame:
     valid_data = F.when(F.col("reason") == "ok", F.col("data"))
     per_sensor = classified.select(
         "topic", "kafka_partition", F.col("msg_offset").alias("seq"), "device_id", "metadata",
-        "kafka_ts", F.explode_outer(valid_data).alias("sensor", "_readings")).where(F.col("sensor").isNotNull())
+        "kafka_ts", *keep, F.explode_outer(valid_data).alias("sensor", "_readings")).where(F.col("sensor").isNotNull())
     rows = per_sensor.select(
         "*", F.posexplode("_readings").alias("pos", "_r")).drop("_readings")
     return rows.select(
@@ -114,7 +123,7 @@ def explode_readings(classified: DataFrame) -> DataFrame:
         F.col("_r.ts").alias("ts"),
         to_double(F.col("_r.value_text")).alias("value"),
         F.col("_r.value_text").alias("value_text"),
-        "metadata", "kafka_ts")
+        "metadata", "kafka_ts", *keep)
 
 
 def parse_envelopes(msgs: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -125,9 +134,7 @@ def parse_envelopes(msgs: DataFrame, dedup: bool = True) -> tuple[DataFrame, Dat
     """
     records = dedup_records(msgs) if dedup else msgs
     classified = classify_records(records)
-    rejects = (classified.where(F.col("reason") != "ok")
-               .select(*RECORD_KEY, "reason", "value", "kafka_ts"))
-    return explode_readings(classified), rejects
+    return explode_readings(classified), picked(classified, False, [*RECORD_KEY, "reason", "value", "kafka_ts"])
 
 
 def envelope_readings(msgs: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -166,13 +173,17 @@ def clustered_readings(msgs: DataFrame, keys: list[str], bucket_seconds: int = 3
 
 
 def message_stats(msgs: DataFrame) -> DataFrame:
-    """Records, copies received and readings produced per topic and reject reason."""
-    classified = classify_records(dedup_records(msgs))
+    """Records, copies received and readings produced per topic and reject reason.
+
+    Records are classified where they are read; copies are then counted on a few numbers instead of the raw JSON.
+    """
     n_readings = F.when(
         F.col("reason") == "ok",
         F.aggregate(F.map_values("data"), F.lit(0).cast("bigint"),
                     lambda acc, a: acc + F.size(a))).otherwise(F.lit(0).cast("bigint"))
-    return (classified.groupBy("topic", "reason")
+    records = (classify_records(msgs).select(*RECORD_KEY, "reason", n_readings.alias("readings"))
+               .groupBy(*RECORD_KEY, "reason", "readings").agg(F.count(F.lit(1)).alias("copies")))
+    return (records.groupBy("topic", "reason")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum("copies").cast("bigint").alias("received_copies"),
-                 F.sum(n_readings).cast("bigint").alias("readings")))
+                 F.sum("readings").cast("bigint").alias("readings")))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import re
 
 import pandas as pd
 
-from millstream.plans import envelope_jobs
+from millstream.plans import envelope_jobs, outputs
 from millstream.sources import envelopes
 from tests import brute
+from tests.helpers import T0
 
 KEY = ["topic", "kafka_partition", "seq", "sensor", "pos"]
 
@@ -80,3 +83,66 @@ def test_text_behind_the_object_of_a_made_up_record(spark):
     msgs = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset bigint, msg_key string, value string")
     got = {r["msg_offset"]: r["reason"] for r in envelopes.classify_records(msgs).collect()}
     assert got[0] == got[1] == "ok" and all(got[i] in ("bad_json", "bad_shape") for i in range(2, 6)), got
+
+
+def _recovered(msgs):
+    """Readings of repaired records by plain Python, over the brute-force parser."""
+    rows, faults = [], {}
+    for r in msgs.drop_duplicates(["topic", "kafka_partition", "msg_offset"]).itertuples(index=False):
+        try:
+            obj = json.loads(r.value)
+            data, listed = obj["data"], isinstance(obj["data"], list)
+            if listed:
+                joined = {}
+                for part in data:
+                    for sensor, own in part.items():
+                        joined[sensor] = joined.get(sensor, []) + own
+                data = joined
+            wrong = 0
+            for own in data.values():
+                for reading in own:
+                    new = re.sub(r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d):(\d{1,6})$", r"\1.\2", reading["timestamp"])
+                    wrong += new != reading["timestamp"]
+                    reading["timestamp"] = new
+        except (TypeError, ValueError, KeyError, AttributeError):
+            continue
+        if listed or wrong:
+            faults[r.topic, r.kafka_partition, r.msg_offset] = "both" if listed and wrong else "data_list" if listed else "timestamp"
+            rows.append(r._replace(value=json.dumps({**obj, "data": data})))
+    found = brute.envelope_readings(pd.DataFrame(rows, columns=msgs.columns)) if rows else []
+    return {(r.topic, r.kafka_partition, r.seq, r.sensor, r.pos): (r.device_id, None if pd.isna(r.value) else r.value, faults[r.topic, r.kafka_partition, r.seq])
+            for r in found.itertuples(index=False)} if rows else {}
+
+
+def test_repaired_records_give_their_readings(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        got = envelope_jobs.recover_rejected_envelopes(spark, folder)
+        want = _recovered(pd.read_parquet(os.path.join(folder, "envelope_msgs.parquet")))
+        assert {tuple(r[c] for c in KEY): (r["device_id"], r["value"], r["fault"]) for r in got.collect()} == want
+        assert want and got.join(envelope_jobs.ingest_envelopes(spark, folder), KEY, "left_semi").isEmpty()
+
+
+def test_only_known_faults_are_repaired(spark):
+    # made-up records for the test: both faults, a colon elsewhere, text behind the object, a list with a number, a missing key
+    values = ['{"data": [{"a": [{"timestamp": "2025-03-03T10:00:00:5", "value": 1}]}, {"a": [{"timestamp": "2025-03-03 10:00:01", "value": "x"}]}]}',
+              '{"data": {"a": [{"timestamp": "2025-03-03 10:00:00:5", "value": 1}]}}',
+              '{"data": [{"a": [{"timestamp": "2025-03-03T10:00:00", "value": 1}]}]} and more',
+              '{"data": [{"a": [{"timestamp": "2025-03-03T10:00:00", "value": 1}]}, 7]}',
+              '{"data": [{"a": [{"timestamp": "2025-03-03T10:00:00"}]}]}', None, "", "[1]"]
+    rows = [("t", 0, i, '"dev"', v, T0) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset bigint, msg_key string, value string, kafka_ts timestamp")
+    found = envelope_jobs.recovered_readings(df.union(df)).orderBy("pos").collect()
+    assert [(r["seq"], r["pos"], r["ts"].microsecond, r["value_text"], r["fault"], r["device_id"]) for r in found] == [
+        (0, 0, 500_000, "1", "both", "dev"), (0, 1, 0, "x", "both", "dev")]
+
+
+def test_recovered_records_leave_the_quarantine(spark, small_dir, tmp_path):
+    outputs.ingest_envelopes(spark, small_dir, str(tmp_path))
+    before = outputs.open_quarantine(spark, str(tmp_path)).count()
+    counts = set()
+    for _ in range(2):
+        outputs.recover_envelopes(spark, small_dir, str(tmp_path))
+        counts.add((spark.read.parquet(f"{tmp_path}/readings").count(), outputs.open_quarantine(spark, str(tmp_path)).count()))
+    recovered = envelope_jobs.recover_rejected_envelopes(spark, small_dir)
+    assert counts == {(envelope_jobs.ingest_envelopes(spark, small_dir).count() + recovered.count(),
+                       before - spark.read.parquet(f"{tmp_path}/recovered").count())}
