@@ -23,9 +23,15 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those as likely in another language."""
-    found = identify_language(docs, docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return found.where("lang_pred != 'und' and score >= 0.5").select(docs.columns)
+    """Drop documents without a letter (null and empty ones too), and those as likely in another language.
+
+    If no document has a language label, there is nothing to compare with, and all with a letter stay. Repeated rows stay.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text", "lang")
+    if rows.where("lang is not null and text is not null").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(rows, rows, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return found.where("lang_pred != 'und' and score >= 0.5").select("_row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from millstream.llm.shared import stored
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.I | re.S)
+    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.I | re.S)
 #: Elements that start a block of text; text runs on through all others.
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
              "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section "
@@ -28,6 +28,8 @@ NAMED = re.compile(r"(?:class|id)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 WORDS = set("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
             "cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
             "popup promo related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Names that tell what an element has beside it, not what it is.
+LAYOUT = re.compile("(?:has|with|without|no)[-_]")
 #: Elements whose copies on other pages make them a template. A single paragraph or heading isn't one.
 CONTAINERS = BLOCKS - set("article body html main hr li tr tbody thead tfoot dt dd "
                           "p h1 h2 h3 h4 h5 h6 blockquote pre figcaption caption".split())
@@ -42,7 +44,9 @@ def is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
         return False
     if ROLES.search(attributes):
         return True
-    return any(w in WORDS for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower()))
+    names = (name for m in NAMED.finditer(attributes) for name in m[1].strip("\"'").lower().split())
+    words = {w for name in names if not LAYOUT.match(name) for w in re.split(r"[^a-z]+", name)}
+    return not words.isdisjoint(WORDS - {"header", "masthead"} if in_main else WORDS)
 
 
 def text_blocks(html: str) -> list[tuple[str, list[int]]]:

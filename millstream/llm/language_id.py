@@ -97,8 +97,8 @@ def fit_pieces(words: list[bytes], counts: np.ndarray, pieces: dict[bytes, int],
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters, lower case."""
-    return WORD.findall(text.lower())
+    """Runs of letters, lower case; signs such as ½ and ② aren't letters on their own."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def learn_languages(labelled: DataFrame, vocabulary_path: str, per_language: int = 400) -> tuple[list[str], np.ndarray]:

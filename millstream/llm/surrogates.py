@@ -42,7 +42,7 @@ _ABROAD = (r"(?<![\w+])\+1[ .-]?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!
            r"(?:\d{5,9}|\d{2,4}(?:[ .-]\d{2,4}){1,3})(?![\w-]|\.\d)")
 #: What counts as private, in the order of precedence.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])"
               r"|(?<![A-Za-z0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![A-Za-z0-9])"
               r"|(?<![A-Za-z0-9_-])eyJ[\w-]{8,}\.[\w-]+\.[\w-]*"
@@ -104,6 +104,23 @@ def _names(kind: str, raw: str, start: int) -> Iterator[tuple[str, str, int, int
         yield "family", name, *span
 
 
+def _other_host(key: bytes, network: str, host: int, bits: int) -> int:
+    """Another host of a private network; different hosts get different ones, even if all of them occur.
+
+    The step to the next host in an order that the key decides. Rounds of halves give a host's place in that order.
+    """
+    half = bits // 2
+
+    def mixed(number: int, rounds: range) -> int:
+        left, right = number >> half, number & (1 << half) - 1
+        for k in rounds:
+            digest = hmac.digest(key, f"{network}\0{k}\0{right}".encode(), "sha256")
+            left, right = right, left ^ int.from_bytes(digest[:4]) & (1 << half) - 1
+        return right << half | left  # halves changed places, so the same rounds backwards undo this
+
+    return mixed((mixed(host, range(4)) + 1) % (1 << bits), range(3, -1, -1))
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The ``attempt``-th surrogate of a value, decided by the key; without the key it tells nothing."""
     draw = random.Random(hmac.digest(key, f"{kind}\0{value}\0{attempt}".encode(), "sha256"))
@@ -115,9 +132,12 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == "family":
         return "".join(draw.choice(SYLLABLES[script]) for _ in range(3 + attempt // 4)).capitalize()
     if kind == "ip":
-        first, *rest = value.split(".")
-        keep = {"10": 1, "127": 1, "192": 2 if rest[0] == "168" else 0}.get(first, 0)
-        return ".".join([*value.split(".")[:keep], *(str(draw.randint(11 if k == 0 else 1, 126 if k == 0 else 254)) for k in range(keep, 4))])
+        parts = list(map(int, value.split(".")))
+        keep = 1 if parts[0] in (10, 127) else 2 if parts[:2] == [192, 168] else 0
+        if not keep:
+            return ".".join(str(draw.randint(11 if k == 0 else 1, 126 if k == 0 else 254)) for k in range(4))
+        other = _other_host(key, ".".join(map(str, parts[:keep])), int.from_bytes(parts[keep:]), 8 * (4 - keep))
+        return ".".join(map(str, [*parts[:keep], *other.to_bytes(4 - keep)]))
     if kind == "email":
         user, host = value.rsplit("@", 1)
         name, top = host.rsplit(".", 1)
@@ -156,7 +176,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """``kind``, ``value``, ``surrogate`` for distinct ``entities(kind, value)``.
 
     No two values of a kind get the same surrogate, and none gets a value that occurs:
-    values whose draw is taken draw again, with more letters in the end.
+    values whose draw is taken draw again, with more letters in the end. Only hosts of private
+    networks may get one that occurs, as all of them can; they still differ from each other.
     """
     def draw(attempt: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +187,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         return run
 
     schema = "kind string, value string, surrogate string"
-    taken, todo, done, attempt = entities.select("kind", F.col("value").alias("surrogate")), entities, None, 0
+    free_to_all = r"^(10|127|192\.168)\."
+    taken = entities.where(~((F.col("kind") == "ip") & F.col("value").rlike(free_to_all))).select("kind", F.col("value").alias("surrogate"))
+    todo, done, attempt = entities, None, 0
     while True:
         drawn = todo.mapInArrow(draw(attempt), schema)
         free = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("value")).join(taken, ["kind", "surrogate"], "left_anti")
