@@ -36,7 +36,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Folder for streaming checkpoints, replay files and lineage cuts.
+    """Folder for streaming checkpoints, streamed tables and lineage cuts.
 
     Uses the cluster's shared ``spark.checkpoint.dir``. Only when the session
     has none (local runs and tests) a fresh local folder is created and
