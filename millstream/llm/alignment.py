@@ -55,7 +55,7 @@ class PairAligner:
     #: Before a single space or line break between visible characters.
     WORDS = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
-    def __init__(self, tokenizer_path: str, model_path: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_path: str, model_path: str, max_words: int = 600_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -69,7 +69,8 @@ class PairAligner:
         names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
-        self.max_words, self.words = max_words, {}
+        # words in use move on from the older half, the others go with it
+        self.max_words, self.words, self.older = max_words // 2, {}, {}
 
     def _learn(self, words: list[str]) -> None:
         """Align words; None for those whose bytes a tokenizer changes."""
@@ -105,11 +106,12 @@ class PairAligner:
     def align(self, texts: list[str | None]) -> list[Aligned]:
         """Each text's alignment; nothing for an empty text or one that a tokenizer doesn't keep."""
         if len(self.words) > self.max_words:
-            self.words = {w: found for w, found in self.words.items() if len(w) < 8}  # long words seldom recur
-            if len(self.words) > self.max_words // 2:
-                self.words = {}
+            self.older, self.words = self.words, {}
         split = [self.WORDS.split(" " + text) if text else [] for text in texts]
-        if new := list({w for words in split for w in words if w not in self.words}):
+        new = {w for words in split for w in words if w not in self.words}
+        known = new & self.older.keys()
+        self.words.update((w, self.older[w]) for w in known)
+        if new := list(new - known):
             self._learn(new)
         found = []
         for words in split:
