@@ -19,11 +19,12 @@ from millstream.functions.noise import uniform_int
 from millstream.functions.time import interval_micros, micros, utc_date, utc_minute
 from millstream.operators import billing
 from millstream.operators.anonymize import IDENTITY
-from millstream.plans import anonymize_jobs, billing_jobs, rules_jobs, sink_jobs, windows_jobs
+from millstream.plans import anonymize_jobs, billing_jobs, ingest_jobs, rules_jobs, sink_jobs, windows_jobs
 from millstream.session import new_run_dir
 from millstream.sinks import points
 from millstream.sources import envelopes, mqtt
 from millstream.sources.tables import captured_stream, read_table
+from millstream.streaming import polling
 from millstream.streaming import state as st
 from millstream.streaming.topics import (TABLE_SCHEMA, append_to_table, followed_readings, reading_rows, table_rows,
                                          unique_records)
@@ -237,6 +238,13 @@ def stream_on_change(spark: SparkSession, base: str) -> DataFrame:
     return table_rows(spark, folder, CHANGE_SCHEMA)
 
 
+def stream_poll_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """Value of every subscribed node at each quarter hour, also while it sends nothing new."""
+    nodes = ingest_jobs.select_opcua_nodes(spark, base)
+    out = _written(spark, base, "node_samples", lambda samples, out: polling.poll_stream(samples, nodes, out))
+    return polling.polled_values(spark, out)
+
+
 def stream_grade_parts(spark: SparkSession, base: str) -> DataFrame:
     """Continuous grading of part records; invalid records quarantined."""
     def per_batch(batch, _):
