@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from millstream.functions.stats import sample_excess_kurtosis, sample_skewness
 from millstream.functions.time import from_micros, interval_micros, micros
+from millstream.operators.joins import join_small
 from millstream.operators.ordered import series_scan
 
 SERIES = ["device_id", "sensor"]
@@ -148,18 +149,42 @@ def aggregate_time(readings: DataFrame, sensor_config: Mapping, keys: Sequence[s
     size_col = _by_sensor(overrides, default, "size", lambda s: interval_micros(s) if s is not None else None)
     data = readings.withColumn("method", method_col).where(F.col("method").isNotNull())
     data = assign_time_windows(data, size_col, keys, closed_only, origin)
-    used = sorted({e["method"] for e in list(overrides.values()) + [default] if e["method"]})
+    return _aggregate_by_method(data, [*keys, "window_start", "window_end"], _methods(overrides, default), order)
+
+
+def _methods(overrides: dict, default: dict) -> list[str]:
+    return sorted({e["method"] for e in [*overrides.values(), default] if e["method"]})
+
+
+def _aggregate_by_method(data: DataFrame, by: Sequence[str], used: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per group and ``method`` (a column of ``data``) with the method's ``value`` and the number of rows."""
     order_struct = F.struct(*[F.col(c) for c in order])
     aggs = [method_aggregate(m, F.when(F.col("method") == m, F.col("value")), order_struct).alias(f"_m_{m}")
             for m in used]
-    grouped = data.groupBy(*keys, "window_start", "window_end", "method").agg(
+    grouped = data.groupBy(*by, "method").agg(
         F.count(F.lit(1)).alias("n"), *aggs)
     value = None
     for m in used:
         value = (F.when(F.col("method") == m, F.col(f"_m_{m}")) if value is None
                  else value.when(F.col("method") == m, F.col(f"_m_{m}")))
-    return grouped.select(*keys, "window_start", "window_end", "method",
-                          value.cast("double").alias("value"), "n")
+    return grouped.select(*by, "method", value.cast("double").alias("value"), "n")
+
+
+def aggregate_again(readings: DataFrame, wanted: DataFrame, sensor_config: Mapping, keys: Sequence[str] = SERIES,
+                    order: Sequence[str] = READING_ORDER) -> DataFrame:
+    """The windows in ``wanted`` (keys and ``window_start``, each once) aggregated anew over all their readings.
+
+    A series' grid is taken from its wanted windows, so the anchor isn't needed. Readings of other windows are
+    left out where they are read, before anything is shuffled, as long as the wanted windows can be broadcast.
+    """
+    overrides, default = normalise_config(sensor_config)
+    size = _by_sensor(overrides, default, "size", lambda s: interval_micros(s) if s is not None else None).cast("long")
+    grid = wanted.groupBy(*keys).agg(F.min(micros("window_start")).alias("_t0")).withColumn("_w", size)
+    placed = join_small(readings.withColumn("method", _by_sensor(overrides, default, "method", lambda m: m)), grid, keys)
+    start = micros("ts") - F.pmod(micros("ts") - F.col("_t0"), F.col("_w"))
+    placed = placed.withColumn("window_start", from_micros(start)).drop("_t0", "_w")
+    mine = join_small(placed, wanted.select(*keys, "window_start"), [*keys, "window_start"], "left_semi")
+    return _aggregate_by_method(mine, [*keys, "window_start"], _methods(overrides, default), order)
 
 
 def pass_through(readings: DataFrame, sensor_config: Mapping) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.operators import anonymize as anon
+from millstream.operators.ranks import MIDDLE, middle_value, values_at_ranks
 from millstream.plans.common import numeric_readings, readings, series_readings
+from millstream.session import new_run_dir
 
 READING_COLUMNS = ["topic", "kafka_partition", "seq", "sensor", "pos", "device_id", "ts", "value", "value_text"]
 
@@ -92,3 +94,28 @@ def anonymize_time_windows(spark: SparkSession, base: str) -> DataFrame:
     """Thresholding within closed 60 s windows per series."""
     out = anon.anonymize_time_windows(numeric_readings(spark, base), "60s", 3, 7, 0, 10)
     return out.select(*READING_COLUMNS)
+
+
+def propose_threshold_limits(spark: SparkSession, base: str) -> DataFrame:
+    """Limits for every sensor that leave out about a hundredth of its readings at each end, and its exact median."""
+    # read several times, so written once without the JSON around it
+    path = f"{new_run_dir(spark, 'sensor-values')}/values"
+    numeric_readings(spark, base).select("sensor", "value").write.parquet(path)
+    values = spark.read.schema("sensor string, value double").parquet(path)
+    tail = {"_low": lambda n: F.ceil(n / 100), "_high": lambda n: n - F.ceil(n / 100) + 1}
+    found = values_at_ranks(values, ["sensor"], "value", {**tail, **MIDDLE})
+    return found.select("sensor", "n", F.col("_low.value").alias("low"), middle_value().alias("median"), F.col("_high.value").alias("high"),
+                        (F.col("_low.below") + F.col("n") - F.col("_high.upto")).alias("outside"))
+
+
+def limits_config(limits: DataFrame) -> DataFrame:
+    """Proposed limits as configuration entries of the anonymiser: values beyond a limit are replaced by it."""
+    both = F.array("low", "high")
+    return limits.select("sensor", F.lit("threshold").alias("method"), F.lit(1).alias("window"), both.alias("threshold"),
+                         both.alias("substitution"))
+
+
+def read_config(spark: SparkSession, path: str) -> dict:
+    """The anonymiser's configuration from such entries, written as JSON. Sensors without an entry are held back."""
+    rows = spark.read.schema("sensor string, method string, window int, threshold array<double>, substitution array<double>").json(path)
+    return {"default": {"method": "hide"}} | {r["sensor"]: {k: v for k, v in r.asDict().items() if k != "sensor"} for r in rows.toLocalIterator()}

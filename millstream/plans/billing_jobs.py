@@ -13,6 +13,10 @@ BILLING_CONFIG = dict(billing.DEFAULT_CONFIG, window_size="3600s")
 HISTORY_START = "2025-03-05T00:00:00Z"
 HISTORY_END = "2025-03-12T00:00:00Z"
 
+# What billing needs of the stored readings, which lie in a folder for each UTC day.
+STORED_SCHEMA = ("topic string, kafka_partition int, seq bigint, sensor string, pos int, device_id string, ts timestamp, "
+                 "value double, day date")
+
 
 def _billing_readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings shuffled once by device and hour bucket (alignment and scans reuse it)."""
@@ -38,6 +42,13 @@ def pay_per_use_history(spark: SparkSession, base: str) -> DataFrame:
     return billing.pay_per_use_history(_billing_readings(spark, base), HISTORY_START, HISTORY_END, BILLING_CONFIG)
 
 
+def bill_stored(spark: SparkSession, table: str, start: str = HISTORY_START, end: str = HISTORY_END) -> DataFrame:
+    """As ``pay_per_use_history``, from the readings table that ingestion keeps. Only the folders of the days billed are read."""
+    days = [F.to_date(F.lit(t[:10])) for t in (start, end)]
+    rows = spark.read.schema(STORED_SCHEMA).parquet(table).where(F.col("day").between(*days)).drop("day")
+    return billing.pay_per_use_history(rows, start, end, BILLING_CONFIG)
+
+
 def pay_per_use_with_raw(spark: SparkSession, base: str) -> DataFrame:
     """KPIs together with the raw billing readings of the billed devices."""
     data = _billing_readings(spark, base)

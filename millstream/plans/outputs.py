@@ -29,7 +29,10 @@ from millstream.sinks import points, tables, topics
 from millstream.sinks.ledger import send_once
 from millstream.sources import foreign_json, mqtt, wide_csv
 from millstream.sources.envelopes import READING_KEY, RECORD_KEY
-from millstream.sources.tables import read_table, stream_table
+from millstream.sources.tables import captured_stream, read_table, stream_table
+from millstream.streaming.topics import TABLE_SCHEMA, table_rows
+
+HOURLY_KEY = ["device_id", "sensor", "window_start"]
 
 
 def ingest_envelopes(spark: SparkSession, base: str, out: str) -> None:
@@ -78,6 +81,32 @@ def _publish(records: DataFrame, out: str, name: str, kafka_servers: str | None)
               lambda part: env_sink.write_topic(part.drop("ref"), f"{out}/{name}", kafka_servers), parts=20 if kafka_servers else 1)
 
 
+def hourly_windows(spark: SparkSession, base: str, out: str) -> None:
+    """Hourly aggregates as the stream gives them, and again where late readings have changed them since.
+
+    Nothing is rewritten: a correction is a further row with more readings, and ``stored_windows`` takes the one with most.
+    """
+    folder = f"{out}/hourly"
+    stream_jobs.follow_records(captured_stream(spark, base, "envelope_msgs"), folder, {"windows": stream_jobs.hourly_windows})
+    found = table_rows(spark, f"{folder}/windows", stream_jobs.WINDOW_SCHEMA)
+    stored = [*HOURLY_KEY, "method", "value", "n"]
+    taken = table_rows(spark, f"{folder}/readings", TABLE_SCHEMA).where("reason = 'ok'")
+    for rows in (found.where("kind = 'window'"), stream_jobs.corrected_windows(taken, found)):
+        tables.not_written(rows.select(*stored), f"{out}/hourly_windows", [*HOURLY_KEY, "n"]).write.mode("append").parquet(f"{out}/hourly_windows")
+
+
+def stored_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The hourly aggregates as last corrected."""
+    rows = spark.read.parquet(f"{out}/hourly_windows")
+    last = rows.groupBy(*HOURLY_KEY).agg(F.max_by(F.struct("method", "value", "n"), "n").alias("_w"))
+    return last.select(*HOURLY_KEY, "_w.*")
+
+
+def threshold_limits(spark: SparkSession, base: str, out: str) -> None:
+    """Proposed limits of every sensor as configuration entries of the anonymiser (``anonymize_jobs.read_config``)."""
+    anonymize_jobs.limits_config(anonymize_jobs.propose_threshold_limits(spark, base)).write.json(f"{out}/threshold_limits")
+
+
 def publish_field_data(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
     """Modbus, OPC UA and metering data as envelopes on the input topic; metering messages without a stream to the quarantine."""
     found = bus_jobs.producers_to_bus(spark, base).select(

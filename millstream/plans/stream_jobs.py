@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from millstream.functions.noise import uniform_int
 from millstream.functions.time import interval_micros, micros, utc_date, utc_minute
-from millstream.operators import billing
+from millstream.operators import billing, windows
 from millstream.operators.anonymize import IDENTITY
 from millstream.plans import anonymize_jobs, billing_jobs, ingest_jobs, rules_jobs, sink_jobs, windows_jobs
 from millstream.session import new_run_dir
@@ -156,9 +156,9 @@ def stream_time_window_aggregation(spark: SparkSession, base: str) -> DataFrame:
     return _followed(spark, base, time_windows, WINDOW_SCHEMA).where("kind = 'window'").drop("kind", "late")
 
 
-def late_counts(windows: DataFrame) -> DataFrame:
+def late_counts(found: DataFrame) -> DataFrame:
     """How many readings the aggregator received and dropped as late, from its output table."""
-    return (windows.where("kind = 'received'").groupBy("device_id", "sensor")
+    return (found.where("kind = 'received'").groupBy("device_id", "sensor")
             .agg(F.sum("n").alias("readings"), F.sum("late").alias("late")))
 
 
@@ -167,6 +167,36 @@ def stream_aggregator_late_counts(spark: SparkSession, base: str) -> DataFrame:
     return late_counts(_followed(spark, base, time_windows, WINDOW_SCHEMA))
 
 
+# The aggregator's methods over whole hours.
+HOURLY_CONFIG = {sensor: {**entry, "window_size": "1h"} for sensor, entry in windows_jobs.TIME_WINDOW_CONFIG.items()}
+
+
+def hourly_windows(readings: DataFrame) -> DataFrame:
+    """The streaming aggregator with windows of an hour."""
+    return time_windows(readings, HOURLY_CONFIG)
+
+
+def corrected_windows(readings: DataFrame, found: DataFrame, config: Mapping = HOURLY_CONFIG) -> DataFrame:
+    """The windows that missed late readings, with the value they have with them.
+
+    ``found`` is the aggregator's output table, ``readings`` the table it followed. ``live_value`` is null where the
+    aggregator gave no window, because all its readings came late.
+    """
+    key = ["device_id", "sensor", "window_start"]
+    late = found.where("kind = 'late'").groupBy(*key).agg(F.sum("late").alias("late"))
+    live = found.where("kind = 'window'").select(*key, F.col("value").alias("live_value"))
+    whole = windows.aggregate_again(readings.where(F.col("value").isNotNull()), late, config)
+    return whole.join(late.join(live, key, "left"), key).select(*key, "method", "live_value", "value", "n", "late")
+
+
+def correct_late_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly aggregates of the streaming aggregator that late readings change, before and after."""
+    folder = new_run_dir(spark, "hourly")
+    follow_records(captured_stream(spark, base, "envelope_msgs"), folder, {"windows": hourly_windows})
+    readings = table_rows(spark, f"{folder}/readings", TABLE_SCHEMA).where("reason = 'ok'")
+    return corrected_windows(readings, table_rows(spark, f"{folder}/windows", WINDOW_SCHEMA))
+
+
 def stream_count_windows(spark: SparkSession, base: str) -> DataFrame:
     """Streaming count windows with the remainder carried in state."""
     return _followed(spark, base, count_windows, COUNT_SCHEMA)
@@ -208,13 +238,13 @@ EDGE_FLOW_CONFIG = {
 }
 
 
-def edge_flow_points(readings: DataFrame, windows: DataFrame, config: Mapping = EDGE_FLOW_CONFIG) -> DataFrame:
+def edge_flow_points(readings: DataFrame, aggregated: DataFrame, config: Mapping = EDGE_FLOW_CONFIG) -> DataFrame:
     """The store's points of both stages, with their ``order`` of writing: readings, then aggregates and what passed unchanged."""
     raw = points.to_points(readings, "influx_flow", {"device": F.col("device_id")}).withColumn(
         "order", F.struct("kafka_ts", "topic", "kafka_partition", "seq", "pos"))
     raw = raw.select("measurement", "device", "field", "time", "value", "order")
     passed = raw.where(F.col("field").isin([s for s, e in config.items() if e["method"] is None]))
-    found = windows.where("kind = 'window'").select(
+    found = aggregated.where("kind = 'window'").select(
         F.lit("influx_flow_agg").alias("measurement"), F.col("device_id").alias("device"), F.col("sensor").alias("field"),
         F.col("window_start").alias("time"), "value", F.lit(None).cast(raw.schema["order"].dataType).alias("order"))
     return raw.unionByName(passed.withColumn("measurement", F.lit("influx_flow_agg"))).unionByName(found)
