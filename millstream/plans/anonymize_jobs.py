@@ -42,6 +42,16 @@ def anonymize_readings(spark: SparkSession, base: str) -> DataFrame:
     return out.select("device_id", "sensor", "ts", "topic", "kafka_partition", "seq", "pos", "value", "value_text")
 
 
+def masking_report(spark: SparkSession, base: str) -> DataFrame:
+    """For each sensor the readings there are, those the anonymiser publishes, and those that still show their value."""
+    rows = series_readings(spark, base)
+    masked = anon.anonymize(rows.withColumn("original", F.col("value")), ANONYMIZER_CONFIG, seed=noise_seed(spark))
+    published = masked.groupBy("sensor").agg(F.count(F.lit(1)).alias("published"), F.count_if(F.col("value") == F.col("original")).alias("unchanged"))
+    both = rows.groupBy("sensor").agg(F.count(F.lit(1)).alias("readings")).join(published, "sensor", "left")
+    return both.select("sensor", "readings", F.coalesce("published", F.lit(0)).alias("published"),
+                       F.coalesce("unchanged", F.lit(0)).alias("unchanged"), (F.col("unchanged") / F.col("published")).alias("unchanged_share"))
+
+
 def hide_sensors(spark: SparkSession, base: str) -> DataFrame:
     """All readings except those of the hidden sensors."""
     return anon.hide(readings(spark, base), HIDDEN_SENSORS).select(*READING_COLUMNS)

@@ -44,6 +44,11 @@ def mqtt_rejects(spark: SparkSession, base: str) -> DataFrame:
     return rej.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def metering_stream_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Silent, unlisted and never-converted metering streams."""
+    return mqtt.stream_audit(_mqtt_classified(spark, base), read_table(spark, base, "stream_catalog"))
+
+
 def derive_tags(spark: SparkSession, base: str) -> DataFrame:
     """Metering points with location and provider tags."""
     classified = _mqtt_classified(spark, base)
@@ -95,6 +100,11 @@ def opcua_node_paths(spark: SparkSession, base: str) -> DataFrame:
     return opcua.node_paths(read_table(spark, base, "node_tree"))
 
 
+def plant_area_status(spark: SparkSession, base: str) -> DataFrame:
+    """Which halls, lines and machines report, and which are silent."""
+    return opcua.area_status(read_table(spark, base, "node_tree"), select_opcua_nodes(spark, base), read_table(spark, base, "node_samples"))
+
+
 def opcua_subscribed_readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings of subscribable variables with their browse path."""
     tree = read_table(spark, base, "node_tree")

@@ -132,7 +132,7 @@ def publish_masked(spark: SparkSession, base: str, out: str, kafka_servers: str
 
 def publish_kpis(spark: SparkSession, base: str, out: str, kafka_servers: str | None = None) -> None:
     """Billing KPIs as envelopes, one for each device and window."""
-    recs = topics.kpi_envelopes(billing_jobs.pay_per_use_billing(spark, base)).withColumn("topic", F.lit("edge.billing"))
+    recs = sink_jobs.billing_kpi_envelopes(spark, base).select(F.lit("edge.billing").alias("topic"), F.col("device_id").alias("key"), "value")
     _publish(recs, out, "edge.billing", kafka_servers)
 
 

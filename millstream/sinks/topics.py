@@ -35,4 +35,4 @@ def kpi_envelopes(kpis: DataFrame) -> DataFrame:
     env = F.to_json(F.struct(F.struct(F.col("device_id").alias("deviceID")).alias("metadata"), F.col("data")),
                     {"ignoreNullFields": "false"})
     return (kpis.groupBy("device_id", "window_end").agg(data.alias("data"))
-            .select(F.col("device_id").alias("key"), env.alias("value")))
+            .select(F.col("device_id").alias("key"), env.alias("value"), "window_end"))

@@ -86,3 +86,27 @@ def node_paths(nodes: DataFrame, root: str = ROOT_ID, sep: str = "/") -> DataFra
           FROM walk w JOIN {view} c ON c.parent_id = w.node_id
         )
         SELECT node_id, path, CAST(depth AS INT) AS depth FROM walk""")
+
+
+def area_status(nodes: DataFrame, variables: DataFrame, samples: DataFrame, root: str = ROOT_ID) -> DataFrame:
+    """For each node with some of the ``variables`` below it, how many there are, how many report, and since when.
+
+    Samples are first reduced to a row for each variable, so the walk up the tree never sees them. A sample with
+    a null or empty value doesn't count as a report. Without reports both times are null.
+    """
+    spark = nodes.sparkSession
+    own = (samples.where(F.size("value") > 0).groupBy("node_id")
+           .agg(F.count(F.lit(1)).alias("_samples"), F.max("source_ts").alias("_last")))
+    nodes.createOrReplaceTempView("_ms_area_nodes")
+    variables.select("node_id", "parent_id").createOrReplaceTempView("_ms_area_variables")
+    above = spark.sql("""
+        WITH RECURSIVE above(variable, area) AS (
+          SELECT node_id, parent_id FROM _ms_area_variables
+          UNION ALL
+          SELECT a.variable, n.parent_id FROM above a JOIN _ms_area_nodes n ON n.node_id = a.area
+        )
+        SELECT DISTINCT variable AS node_id, area FROM above WHERE area IS NOT NULL""")
+    counts = above.join(own, "node_id", "left").groupBy(F.col("area").alias("node_id")).agg(
+        F.count(F.lit(1)).alias("variables"), F.count("_samples").alias("reporting"),
+        F.coalesce(F.sum("_samples"), F.lit(0)).alias("samples"), F.max("_last").alias("last_ts"), F.min("_last").alias("stalest_ts"))
+    return node_paths(nodes, root).drop("depth").join(counts, "node_id")

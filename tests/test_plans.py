@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from millstream.plans import anonymize_jobs, series_jobs, windows_jobs
+from millstream.plans import anonymize_jobs, series_jobs, sink_jobs, windows_jobs
 
 JOBS = [windows_jobs.count_window_aggregation, windows_jobs.block_features, series_jobs.count_blocks, series_jobs.keep_every_nth,
         series_jobs.running_totals, anonymize_jobs.anonymize_readings, anonymize_jobs.threshold_blocks,
-        anonymize_jobs.threshold_delete_or_mean, anonymize_jobs.add_integer_noise, anonymize_jobs.add_window_noise]
+        anonymize_jobs.threshold_delete_or_mean, anonymize_jobs.add_integer_noise, anonymize_jobs.add_window_noise,
+        anonymize_jobs.masking_report, series_jobs.linked_sensors, sink_jobs.pack_envelopes]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
