@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,18 @@ def sign_keys(vectors: np.ndarray, tables: int, bits: int) -> np.ndarray:
     return (sides @ (1 << np.arange(bits))).astype(np.int32)
 
 
+def search_size(rows: int, least: float, missed: float = 0.0015, bucket_rows: int = 100, least_bits: int = 10) -> tuple[int, int]:
+    """Tables and bits for ``rows`` vectors with the same label.
+
+    The bits keep a table's buckets at about ``bucket_rows``, so that a vector is compared with as many others however
+    many there are. More bits part more pairs, so there are as many tables as leave at most the share ``missed`` of the
+    pairs at cosine ``least`` apart in all of them.
+    """
+    bits = min(31, max(least_bits, math.ceil(math.log2(max(rows, 1) / bucket_rows))))
+    together = (1 - math.acos(least) / math.pi) ** bits
+    return math.ceil(math.log(missed) / math.log1p(-together)), bits
+
+
 def links_in_cell(vectors: np.ndarray, keys: np.ndarray, parts: np.ndarray, copies: np.ndarray,
                   table: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links counted for each vector of a cell, and the lowest row that each is joined to.
@@ -45,13 +58,14 @@ def links_in_cell(vectors: np.ndarray, keys: np.ndarray, parts: np.ndarray, copi
         lowest = new
 
 
-def similar_vectors(table: DataFrame, least: float, tables: int = 20, bits: int = 10, cell_rows: int = 1000) -> DataFrame:
+def similar_vectors(table: DataFrame, least: float, tables: int | None = None, bits: int | None = None,
+                    cell_rows: int = 1000) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` for each row of ``table(vec_id, embedding, label)``.
 
     Vectors with equal labels and a cosine of at least ``least`` are linked. ``n_links``
-    counts a vector's links, ``component_id`` is the lowest vec_id reachable by them. A pair
-    at cosine 0.93 is found with probability 0.998, closer ones more surely. Equal vectors are
-    searched once. Vectors without a label, null, empty, zero or with null or non-finite
+    counts a vector's links, ``component_id`` is the lowest vec_id reachable by them. A pair at
+    that cosine is found with probability 0.998, closer ones more surely; ``search_size`` chooses ``tables`` and
+    ``bits`` for that, unless both are given. Equal vectors are searched once. Vectors without a label, null, empty, zero or with null or non-finite
     components link with nothing. Vectors of different dimension are never linked.
     """
     rows = table.select(F.col("vec_id").cast("bigint"), F.col("label").cast("bigint"),
@@ -61,6 +75,10 @@ def similar_vectors(table: DataFrame, least: float, tables: int = 20, bits: int
     distinct = cut(rows.where("usable").groupBy("label", "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("lowest"))
                    .withColumn("node", F.monotonically_increasing_id()))
 
+    if tables is None or bits is None:
+        largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+        tables, bits = search_size(largest or 0, least)
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array([len(v) for v in batch.column("vector")])
@@ -95,7 +113,8 @@ def similar_vectors(table: DataFrame, least: float, tables: int = 20, bits: int
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     nodes = (distinct.join(counts, "node", "left").join(connected_components(links), "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
-    lowest = nodes.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    # kept first, so that the join can split a large component
+    lowest = cut(nodes.groupBy("component").agg(F.min("lowest").alias("component_id")))
     found = cut(nodes.join(lowest, "component").select(
         "label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"))
     linked = rows.where("usable").join(found, ["label", "vector"]).select("vec_id", "n_links", "component_id")

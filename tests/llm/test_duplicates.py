@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from millstream.llm.components import connected_components
-from millstream.llm.embedding_links import similar_vectors
+from millstream.llm.embedding_links import search_size, sign_keys, similar_vectors
 from millstream.llm.simhash import fingerprint, near_duplicate_links, near_duplicates
 
 
@@ -71,3 +71,20 @@ def test_similar_vectors_equal_all_pairs(spark):
     for cell_rows in (1000, 10):
         got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(df, 0.93, tables=40, bits=6, cell_rows=cell_rows).collect()}
         assert got == {i: (sum(a == i for a, _ in near), g) for i, g in groups.items()}
+    assert similar_vectors(df.limit(0), 0.93).count() == 0
+
+
+def test_vector_search_grows_with_the_rows():
+    assert search_size(0, 0.93) == search_size(50_000, 0.93) == (20, 10)
+    draw = np.random.default_rng(8)
+    x = draw.standard_normal((3000, 32))
+    away = draw.standard_normal(x.shape)
+    away -= (away * x).sum(axis=1, keepdims=True) / (x * x).sum(axis=1, keepdims=True) * x
+    away *= np.linalg.norm(x, axis=1, keepdims=True) / np.linalg.norm(away, axis=1, keepdims=True)
+    y = 0.931 * x + (1 - 0.931 ** 2) ** 0.5 * away  # each at cosine 0.931 of its x
+    compared = []
+    for rows in (10**5, 10**6, 10**7):
+        tables, bits = search_size(rows, 0.93)
+        assert (sign_keys(x, tables, bits) == sign_keys(y, tables, bits)).any(axis=1).mean() > 0.99
+        compared.append(tables * rows / 2**bits)
+    assert max(compared) < 4 * min(compared)  # for each vector, while the rows grow a hundredfold
