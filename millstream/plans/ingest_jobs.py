@@ -29,6 +29,9 @@ FOREIGN_SPECS = [
 ]
 
 
+METERING_SPEC = PathSpec(source="metering", value=("body", "value", "val"), time=("body", "timestamp"), meta_path=("body",))
+
+
 def _mqtt_classified(spark: SparkSession, base: str) -> DataFrame:
     return mqtt.classify_messages(read_table(spark, base, "mqtt_msgs"), read_table(spark, base, "stream_catalog"))
 
@@ -44,6 +47,19 @@ def mqtt_rejects(spark: SparkSession, base: str) -> DataFrame:
     return rej.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def metering_points(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Points of all metering messages, listed in the catalogue or not, and the messages that aren't JSON or have a bad time."""
+    msgs = read_table(spark, base, "mqtt_msgs").select("msg_id", F.lit("metering").alias("source"), mqtt.decode_payload(F.col("payload")).alias("body"))
+    found, bad = foreign_json.map_paths(msgs, [METERING_SPEC], epoch_millis=True, dot_decimal=True)
+    ids = [F.get_json_object("tags", f"$.{key}").alias(name) for key, name in (("dataProviderId", "provider_id"), ("id", "stream_id"))]
+    return found.where(F.col("value").isNotNull()).select("msg_id", "elem", "time", "value", *ids), bad
+
+
+def metering_points_by_path(spark: SparkSession, base: str) -> DataFrame:
+    """Metering messages as points without a look at the stream catalogue."""
+    return metering_points(spark, base)[0]
+
+
 def metering_stream_audit(spark: SparkSession, base: str) -> DataFrame:
     """Silent, unlisted and never-converted metering streams."""
     return mqtt.stream_audit(_mqtt_classified(spark, base), read_table(spark, base, "stream_catalog"))

@@ -193,6 +193,13 @@ def mqtt_ingest(spark: SparkSession, base: str, out: str) -> None:
     tables.write_quarantine(mqtt.rejects(classified), f"{out}/mqtt_quarantine", ["msg_id"])
 
 
+def metering_ingest(spark: SparkSession, base: str, out: str) -> None:
+    """Points of all metering messages, and the messages that could not be read."""
+    found, bad = ingest_jobs.metering_points(spark, base)
+    tables.not_written(found, f"{out}/metering_points", ["msg_id", "elem"]).write.mode("append").parquet(f"{out}/metering_points")
+    tables.write_quarantine(bad, f"{out}/metering_quarantine", ["msg_id"])
+
+
 def foreign_ingest(spark: SparkSession, base: str, out: str) -> None:
     """Points of third-party JSON, and the messages or times that could not be read."""
     found, bad = foreign_json.map_paths(read_table(spark, base, "foreign_msgs"), ingest_jobs.FOREIGN_SPECS)
@@ -255,4 +262,5 @@ RUNNERS = {
     "follow_envelopes": follow_envelopes, "publish_kpis": publish_kpis, "publish_rule_sets": publish_rule_sets,
     "mqtt_ingest": mqtt_ingest, "foreign_ingest": foreign_ingest, "post_points": post_points, "post_webhook": post_webhook,
     "publish_field_data": publish_field_data, "recover_envelopes": recover_envelopes, "share_masked": share_masked,
+    "hourly_windows": hourly_windows, "threshold_limits": threshold_limits, "metering_ingest": metering_ingest,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 from collections import Counter, defaultdict
 
@@ -91,6 +92,47 @@ def test_metering_stream_audit(spark, folder):
     assert {tuple(r)[:3]: tuple(r)[3:] for r in ingest_jobs.metering_stream_audit(spark, folder).collect()} == want
 
 
+def _metering_points(messages):
+    """msg_id, position -> milliseconds, value and ids, for (msg_id, text) messages."""
+    want = {}
+    for msg_id, text in messages:
+        try:
+            body = json.loads(text)["body"]
+            t, val = body["timestamp"], body["value"]["val"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        ms = brute.parse_ts(t).timestamp() * 1000 if isinstance(t, str) and brute.parse_ts(t) else math.floor(t) if type(t) in (int, float) else None
+        for i, v in enumerate(val if isinstance(val, list) else [val]):
+            if ms is not None and brute.value_of(v) is not None:
+                want[msg_id, i] = (ms, brute.value_of(v), *(None if body.get(k) is None else str(body[k]) for k in ("dataProviderId", "id")))
+    return want
+
+
+def _found_points(rows):
+    return {(r["msg_id"], r["elem"]): (r["ms"], r["value"], r["provider_id"], r["stream_id"])
+            for r in rows.selectExpr("*", "unix_micros(time) / 1000 ms").collect()}
+
+
+def test_metering_points_by_path(spark, folder):
+    msgs = _table(folder, "mqtt_msgs")
+    want = _metering_points((r.msg_id, bytes(r.payload).decode("utf-8", errors="ignore")) for r in msgs.itertuples())
+    assert want and _found_points(ingest_jobs.metering_points_by_path(spark, folder)) == want
+
+
+def test_metering_points_of_odd_messages(spark, tmp_path):
+    # made-up messages: lists, missing keys and ids, times as text, out of range or of another type, values that aren't numbers
+    bodies = [{"timestamp": 1700000000123, "value": {"val": [1, "2.5", None, "x", True]}, "id": 7}, {"timestamp": 1700000000123.9, "value": {"val": "3"}},
+              {"timestamp": "2024-01-01T00:00:00.5", "value": {"val": 4}, "dataProviderId": "p"}, {"timestamp": "soon", "value": {"val": 4}},
+              {"timestamp": True, "value": {"val": 4}}, {"value": {"val": 4}}, {"timestamp": 5, "value": {}}, {"timestamp": 5, "value": 3}, None]
+    texts = [*(json.dumps({"body": b}) for b in bodies), "[]", "no json", ""]
+    rows = [(i, "t", bytearray(t.encode()), None) for i, t in enumerate(texts)]
+    far = (99, "t", bytearray(b'{"body": {"timestamp": 1e300, "value": {"val": 1}}}'), None)
+    spark.createDataFrame([*rows, far], "msg_id bigint, topic string, payload binary, received_at timestamp").write.parquet(f"{tmp_path}/mqtt_msgs.parquet")
+    assert _found_points(ingest_jobs.metering_points_by_path(spark, str(tmp_path))) == _metering_points(enumerate(texts))
+    bad = {(r["msg_id"], r["reason"]) for r in ingest_jobs.metering_points(spark, str(tmp_path))[1].collect()}
+    assert {(3, "bad_time"), (10, "not_json"), (99, "bad_time")} <= bad
+
+
 def test_plant_area_status(spark, folder):
     parent = {r["node_id"]: r["parent_id"] for r in read_table(spark, folder, "node_tree").collect()}
     times = defaultdict(list)
