@@ -206,6 +206,18 @@ def test_late_records_and_late_copies_count_once(spark, tmp_path):
     assert got == [(0, 1), (0, 2), (1, 1)]
 
 
+def test_records_of_one_partition_are_taken_in_blocks(spark, tmp_path):
+    # made-up bus records of a single partition
+    src = str(tmp_path / "in")
+    spark.range(35_000).selectExpr("'t' topic", "0 kafka_partition", "id msg_offset").write.parquet(src)
+    stream = spark.readStream.schema("topic string, kafka_partition int, msg_offset bigint").parquet(src)
+    query = (unique_records(stream.union(stream)).writeStream.format("memory").queryName("offset_blocks_test")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("offset_blocks_test").count() == spark.table("offset_blocks_test").distinct().count() == 35_000
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) == 4
+
+
 def test_stream_grading_equals_batch(spark, small_dir):
     from millstream.plans import rules_jobs
     got, want = (sorted(map(repr, f(spark, small_dir).collect())) for f in (stream_jobs.stream_grade_parts, rules_jobs.grade_parts))
