@@ -10,7 +10,7 @@ import pandas as pd
 from millstream.operators import billing
 from millstream.plans import anonymize_jobs, billing_jobs, envelope_jobs, sink_jobs, stream_jobs
 from millstream.sources.tables import read_table, stream_table
-from millstream.streaming import runs
+from millstream.streaming import runs, state
 from millstream.streaming.topics import table_rows, unique_records
 from tests import brute
 
@@ -218,6 +218,24 @@ def test_records_of_one_partition_are_taken_in_blocks(spark, tmp_path):
     assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) == 4
 
 
+def test_a_long_series_passes_piece_by_piece():
+    # made-up readings of a single series in many frames
+    taken = []
+
+    def frames():
+        for i in range(50):
+            taken.append(i)
+            yield pd.DataFrame({"device_id": "d", "sensor": "s", "state": None, "ts_us": range(i * 5001, (i + 1) * 5001), "value": 1.0 * i})
+
+    columns = ["device_id", "sensor", "block", "ts", "method", "value"]
+    found = state.in_order(state.count_window_state({}, ("last", 2)), ["device_id", "sensor"], columns)(frames())
+    parts = [next(found)]
+    assert len(taken) < 10  # what is complete leaves before the series has ended
+    rows = pd.concat([*parts, *found])
+    blocks = rows[rows["state"].isna()]
+    assert blocks["block"].tolist() == list(range(50 * 5001 // 2)) and rows["state"].notna().sum() == 1
+
+
 def test_stream_grading_equals_batch(spark, small_dir):
     from millstream.plans import rules_jobs
     got, want = (sorted(map(repr, f(spark, small_dir).collect())) for f in (stream_jobs.stream_grade_parts, rules_jobs.grade_parts))
