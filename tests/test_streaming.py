@@ -11,7 +11,7 @@ from millstream.operators import billing
 from millstream.plans import anonymize_jobs, billing_jobs, envelope_jobs, sink_jobs, stream_jobs
 from millstream.sources.tables import read_table, stream_table
 from millstream.streaming import runs, state
-from millstream.streaming.topics import table_rows, unique_records
+from millstream.streaming.topics import TABLE_SCHEMA, table_rows, unique_records
 from tests import brute
 
 KEY = ["topic", "kafka_partition", "seq", "sensor", "pos"]
@@ -218,6 +218,14 @@ def test_records_of_one_partition_are_taken_in_blocks(spark, tmp_path):
     assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) == 4
 
 
+def test_readings_are_stored_without_a_sort_by_reason(spark, small_dir, tmp_path):
+    stream_jobs.follow_records(stream_table(spark, f"{small_dir}/envelope_msgs[.]parquet", "envelope_msgs"), str(tmp_path), {})
+    rows = table_rows(spark, f"{tmp_path}/readings", TABLE_SCHEMA)
+    assert not [f for f in os.listdir(f"{tmp_path}/readings/rows") if f.startswith("reason=")]
+    assert rows.where("reason = 'ok'").count() == envelope_jobs.ingest_envelopes(spark, small_dir).count()
+    assert rows.where("reason <> 'ok' and raw is not null").count() > 0
+
+
 def test_a_long_series_passes_piece_by_piece():
     # made-up readings of a single series in many frames
     taken = []
