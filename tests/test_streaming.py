@@ -256,3 +256,10 @@ def test_stream_message_counts_add_up_to_batch(spark, small_dir):
     for r in stream_jobs.stream_message_stats(spark, small_dir).collect():
         got[r["topic"], r["reason"]] += r["records"]
     assert got == {(r["topic"], r["reason"]): r["records"] for r in envelope_jobs.message_stats(spark, small_dir).collect()}
+
+
+def test_message_counts_keep_texts_out_of_the_state(spark, small_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(stream_jobs, "unique_records", lambda records: seen.append(records.columns) or unique_records(records))
+    assert stream_jobs.stream_message_stats(spark, small_dir).count() > 0
+    assert seen == [["topic", "kafka_partition", "msg_offset", "kafka_ts", "reason"]]
