@@ -263,3 +263,10 @@ def test_message_counts_keep_texts_out_of_the_state(spark, small_dir, monkeypatc
     monkeypatch.setattr(stream_jobs, "unique_records", lambda records: seen.append(records.columns) or unique_records(records))
     assert stream_jobs.stream_message_stats(spark, small_dir).count() > 0
     assert seen == [["topic", "kafka_partition", "msg_offset", "kafka_ts", "reason"]]
+
+
+def test_late_readings_are_kept_without_metadata(spark, small_dir, monkeypatch):
+    seen, late = set(), stream_jobs.late_readings_of_batch
+    monkeypatch.setattr(stream_jobs, "late_readings_of_batch", lambda rows, most: seen.update(rows.columns) or late(rows, most))
+    assert stream_jobs.stream_late_readings(spark, small_dir).count() > 0
+    assert "device_id" in seen and not seen & {"metadata", "value_text"}
