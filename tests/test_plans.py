@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from millstream.plans import anonymize_jobs, series_jobs, sink_jobs, windows_jobs
@@ -18,3 +20,13 @@ def test_envelopes_are_parsed_once(spark, small_dir, job):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Generate posexplode(_readings") == 1  # follows each parse; a reused shuffle doesn't repeat it
+
+
+def _planned(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+
+
+@pytest.mark.parametrize("job", [sink_jobs.pack_envelopes], ids=lambda job: job.__name__)
+def test_envelopes_are_packed_after_one_shuffle(spark, small_dir, job):
+    shuffles = set(re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#", _planned(job(spark, small_dir))))
+    assert shuffles == {("device_id", "_bkt")}
