@@ -26,7 +26,7 @@ def _planned(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
 
 
-@pytest.mark.parametrize("job", [sink_jobs.pack_envelopes], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [sink_jobs.pack_envelopes, sink_jobs.publish_envelopes], ids=lambda job: job.__name__)
 def test_envelopes_are_packed_after_one_shuffle(spark, small_dir, job):
     shuffles = set(re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#", _planned(job(spark, small_dir))))
     assert shuffles == {("device_id", "_bkt")}
