@@ -30,3 +30,7 @@ def _planned(df) -> str:
 def test_envelopes_are_packed_after_one_shuffle(spark, small_dir, job):
     shuffles = set(re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#", _planned(job(spark, small_dir))))
     assert shuffles == {("device_id", "_bkt")}
+
+
+def test_points_are_shuffled_once(spark, small_dir):
+    assert _planned(sink_jobs.timeseries_points(spark, small_dir)).count("Exchange hashpartitioning") == 1
