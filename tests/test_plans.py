@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from millstream.plans import anonymize_jobs, series_jobs, sink_jobs, windows_jobs
+from millstream.plans import anonymize_jobs, common, series_jobs, sink_jobs, windows_jobs
 
 JOBS = [windows_jobs.count_window_aggregation, windows_jobs.block_features, series_jobs.count_blocks, series_jobs.keep_every_nth,
         series_jobs.running_totals, anonymize_jobs.anonymize_readings, anonymize_jobs.threshold_blocks,
@@ -34,3 +34,8 @@ def test_envelopes_are_packed_after_one_shuffle(spark, small_dir, job):
 
 def test_points_are_shuffled_once(spark, small_dir):
     assert _planned(sink_jobs.timeseries_points(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_readings_are_not_sorted_before_copies_meet(spark, small_dir):
+    before = _planned(common.readings(spark, small_dir)).split("Exchange hashpartitioning")
+    assert len(before) == 2 and "Aggregate" in before[0] and "Aggregate" not in before[1] and "Sort" not in before[1]
