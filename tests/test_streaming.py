@@ -6,6 +6,8 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from millstream.operators import billing
 from millstream.plans import anonymize_jobs, billing_jobs, envelope_jobs, sink_jobs, stream_jobs
@@ -13,6 +15,7 @@ from millstream.sources.tables import read_table, stream_table
 from millstream.streaming import runs, state
 from millstream.streaming.topics import TABLE_SCHEMA, table_rows, unique_records
 from tests import brute
+from tests.helpers import readings
 
 KEY = ["topic", "kafka_partition", "seq", "sensor", "pos"]
 
@@ -244,6 +247,19 @@ def test_a_long_series_passes_piece_by_piece():
     assert blocks["block"].tolist() == list(range(50 * 5001 // 2)) and rows["state"].notna().sum() == 1
 
 
+def _shuffled(job, rows) -> str:
+    """The columns that a job's shuffle carries."""
+    plan = job(rows.withColumn("state", F.lit(None).cast("string")))._jdf.queryExecution().optimizedPlan().toString()
+    return plan.split("RepartitionByExpression")[1].splitlines()[1]
+
+
+@pytest.mark.parametrize("job", [stream_jobs.count_windows, stream_jobs.time_windows, stream_jobs.hourly_windows],
+                         ids=lambda job: job.__name__)
+def test_windows_are_found_without_the_readings_texts(spark, job):
+    columns = _shuffled(job, readings(spark, [(0, 1)]))
+    assert "value#" in columns and "value_text" not in columns
+
+
 def test_stream_grading_equals_batch(spark, small_dir):
     from millstream.plans import rules_jobs
     got, want = (sorted(map(repr, f(spark, small_dir).collect())) for f in (stream_jobs.stream_grade_parts, rules_jobs.grade_parts))
