@@ -260,6 +260,15 @@ def test_windows_are_found_without_the_readings_texts(spark, job):
     assert "value#" in columns and "value_text" not in columns
 
 
+def test_only_unmasked_readings_keep_their_text(spark):
+    rows = readings(spark, [(0, 1)])
+    assert "value_text" not in _shuffled(lambda r: stream_jobs.masked(r, anonymize_jobs.ANONYMIZER_CONFIG, 1), rows)
+    some = rows.unionByName(readings(spark, [(0, 2)], sensor="t")).withColumn("state", F.lit(None).cast("string"))
+    for config in ({"t": {"method": "keep_every_nth", "N": 1}}, {"s": {"method": None}, "default": {"method": "keep_every_nth", "N": 1}}):
+        found = stream_jobs.masked(some, config, 1).where("state is null")
+        assert {r["sensor"]: r["value_text"] for r in found.collect()} == {"s": "1", "t": None}
+
+
 def test_stream_grading_equals_batch(spark, small_dir):
     from millstream.plans import rules_jobs
     got, want = (sorted(map(repr, f(spark, small_dir).collect())) for f in (stream_jobs.stream_grade_parts, rules_jobs.grade_parts))
