@@ -269,6 +269,17 @@ def test_only_unmasked_readings_keep_their_text(spark):
         assert {r["sensor"]: r["value_text"] for r in found.collect()} == {"s": "1", "t": None}
 
 
+def test_late_windows_are_written_in_pieces(monkeypatch):
+    monkeypatch.setattr(state, "OUT_ROWS", 10)
+    # made up: after the first reading all others are older, each in a window of its own
+    us = [0, *range(-1, -100, -1)]
+    rows = pd.DataFrame({"device_id": "d", "sensor": "s", "topic": "t", "kafka_partition": 0, "seq": range(100), "pos": 0, "ts_us": us,
+                         "value": 1.0, "state": None})
+    columns = ["kind", "device_id", "sensor", "window_start", "method", "value", "n", "late"]
+    found = list(state.in_order(state.time_window_state({}, ("mean", 1)), ["device_id", "sensor"], columns)(iter([rows])))
+    assert sum((f["kind"] == "late").sum() for f in found) == 99 and max(map(len, found)) < 20
+
+
 def test_stream_grading_equals_batch(spark, small_dir):
     from millstream.plans import rules_jobs
     got, want = (sorted(map(repr, f(spark, small_dir).collect())) for f in (stream_jobs.stream_grade_parts, rules_jobs.grade_parts))
