@@ -7,6 +7,9 @@ import re
 import pytest
 
 from millstream.plans import anonymize_jobs, common, series_jobs, sink_jobs, windows_jobs
+from millstream.sources import envelopes
+from millstream.sources.tables import SCHEMAS
+from tests.helpers import T0
 
 JOBS = [windows_jobs.count_window_aggregation, windows_jobs.block_features, series_jobs.count_blocks, series_jobs.keep_every_nth,
         series_jobs.running_totals, anonymize_jobs.anonymize_readings, anonymize_jobs.threshold_blocks,
@@ -32,6 +35,24 @@ def test_envelopes_are_packed_after_one_shuffle(spark, small_dir, job):
     assert shuffles == {("device_id", "_bkt")}
 
 
+def test_published_envelopes_are_read_once(spark, small_dir):
+    result = sink_jobs.publish_envelopes(spark, small_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # whatever columns the metadata and the data need
+    assert plan.count("FileScan") == 1
+
+
+def test_metadata_is_carried_once_for_each_record_and_minute(spark):
+    # made-up record: readings of two minutes, the first sensor without any in the second one
+    reading = '{{"timestamp": "2024-01-01T00:0{}:00", "value": 1}}'.format
+    value = f'{{"metadata": {{"deviceID": "d"}}, "data": {{"a": [{reading(0)}, {reading(0)}], "b": [{reading(0)}, {reading(1)}]}}}}'
+    msgs = spark.createDataFrame([(0, 0, "t", "d", value, T0)], SCHEMAS["envelope_msgs"])
+    rows = envelopes.clustered_readings(msgs, ["device_id"], 60, ("device_id", "ts", "metadata")).collect()
+    assert sorted((r["sensor"], r["pos"], r["metadata"] is not None) for r in rows) == [
+        ("a", 0, True), ("a", 1, False), ("b", 0, False), ("b", 1, True)]
+
+
 def test_points_are_shuffled_once(spark, small_dir):
     assert _planned(sink_jobs.timeseries_points(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
