@@ -98,6 +98,11 @@ def _by_sensor(overrides: dict, default: dict, field: str, convert) -> Column:
     return dflt if expr is None else expr.otherwise(dflt)
 
 
+def sensor_method(sensor_config: Mapping) -> Column:
+    """The method that a configuration gives the row's ``sensor``."""
+    return _by_sensor(*normalise_config(sensor_config), "method", lambda m: m)
+
+
 def series_bounds(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """First and last reading time (microseconds) of every series: a small table."""
     return readings.groupBy(*keys).agg(F.min(micros("ts")).alias("_t0"),

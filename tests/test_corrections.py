@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,8 @@ from millstream.operators.anonymize import anonymize
 from millstream.plans import anonymize_jobs, billing_jobs, outputs, stream_jobs
 from millstream.plans.common import readings
 from tests import brute
+from tests.helpers import T0
+from tests.helpers import readings as made_up
 
 HOUR = 3_600_000_000
 METHODS = {"spindle.speed": ("median", HOUR), "temp": ("last", HOUR)}
@@ -54,6 +57,19 @@ def test_late_windows_are_corrected(spark, small_dir, odd_dir):
     assert rows  # the first folder has none that are an hour late
 
 
+def test_windows_are_dealt_by_their_number(spark, monkeypatch):
+    # made-up windows of one series: all of the hour before its anchor came late, and one of two readings of its second hour
+    hours = [T0 + timedelta(hours=h) for h in range(-1, 9)]
+    found = [("window", "d", "s", start, "mean", 1.0, 1, 0) for start in hours[1:]]
+    found += [("late", "d", "s", start, "mean", None, 1, 1) for start in (hours[0], hours[2])]
+    rows = made_up(spark, [*((3600 * h, 1) for h in range(-1, 9)), (3601, 4)])
+    monkeypatch.setattr(stream_jobs, "WINDOWS_PER_TASK", 4)
+    result = stream_jobs.corrected_windows(rows, spark.createDataFrame(found, stream_jobs.WINDOW_SCHEMA))
+    assert [tuple(r)[2:] for r in sorted(result.collect(), key=lambda r: r["window_start"])] == [
+        (hours[0], "mean", None, 1.0, 1, 1), (hours[2], "mean", 1.0, 2.5, 2, 1)]
+    assert result.rdd.getNumPartitions() == 3  # for 11 rows, however well they compress
+
+
 def test_stored_windows_take_corrections_once(spark, odd_dir, tmp_path):
     outputs.hourly_windows(spark, odd_dir, str(tmp_path))
     written = spark.read.parquet(f"{tmp_path}/hourly_windows").count()
