@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.stats import sample_excess_kurtosis, sample_skewness
@@ -201,19 +201,31 @@ def pass_through(readings: DataFrame, sensor_config: Mapping) -> DataFrame:
 
 def time_window_methods(readings: DataFrame, window, keys: Sequence[str] = SERIES,
                         closed_only: bool = False, order: Sequence[str] = READING_ORDER) -> DataFrame:
-    """Every aggregator method at once per series and window (non-null values)."""
+    """Every aggregator method at once per series and window (non-null values).
+
+    Each window's values are sorted once, which gives the median and the number of distinct values. So the windows
+    are aggregated as they pass, and no task keeps values or counts of many windows at a time.
+    """
     data = assign_time_windows(readings, interval_micros(window), keys, closed_only)
     v = F.col("value")
+    by_value = Window.partitionBy(*keys, "window_start").orderBy(v.asc_nulls_last())
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    twice = 2 * F.row_number().over(by_value)
+    size = F.count(v).over(whole)
+    data = data.withColumns({"_middle": F.when(twice.between(size, size + 2), v),
+                             "_new": v.isNotNull() & ~v.eqNullSafe(F.lag(v).over(by_value))})
+    low, high = F.min("_middle"), F.max("_middle")
     order_struct = F.struct(*[F.col(c) for c in order])
     n = F.count(v)
     return data.groupBy(*keys, "window_start").agg(
-        n.alias("cnt"), F.sum(v).alias("sum"), F.avg(v).alias("mean"), F.median(v).alias("median"),
+        n.alias("cnt"), F.sum(v).alias("sum"), F.avg(v).alias("mean"),
+        F.when(low == high, low).otherwise(low / 2 + high / 2).alias("median"),
         F.min(v).alias("min"), F.max(v).alias("max"),
         method_aggregate("first", v, order_struct).alias("first"),
         method_aggregate("last", v, order_struct).alias("last"),
         F.stddev_samp(v).alias("std"), F.var_samp(v).alias("var"),
         (F.stddev_samp(v) / F.sqrt(n)).alias("sem"), F.product(v).alias("prod"),
-        F.count_distinct(v).alias("nunique"), sample_skewness(v, n).alias("skew"))
+        F.count_if("_new").alias("nunique"), sample_skewness(v, n).alias("skew"))
 
 
 def fill_time_windows(readings: DataFrame, window, keys: Sequence[str] = SERIES) -> DataFrame:

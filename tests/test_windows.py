@@ -34,6 +34,18 @@ def test_window_grid_and_methods(spark):
     assert m[0]["skew"] is None and m[1]["std"] is None
 
 
+def test_all_methods_take_one_sorted_pass(spark):
+    values = [4, 1, None, 4, 2, 2.5, 0, -3]
+    df = readings(spark, [*enumerate(values), *((3600 + i, v) for i, v in enumerate([5, 5, 1])), (7200, None)])
+    found = windows.time_window_methods(df, "1h")
+    rows = [(r["cnt"], r["median"], r["nunique"], r["first"], r["last"], r["sum"]) for r in found.orderBy("window_start").collect()]
+    assert rows == [(7, 2, 6, 4, -3, 10.5), (3, 5, 2, 5, 1, 11), (0, None, 0, None, None, None)]
+    even = windows.time_window_methods(readings(spark, [(0, 7), (1, 1), (2, 2), (3, 4)]), "1h").first()
+    assert even["median"] == 3 and even["nunique"] == 4
+    # an aggregate that holds the values of many windows at once would spill them
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ordered_scan_crosses_buckets(spark):
     # readings three hours apart land in different buckets; totals and lags still run through
     df = readings(spark, [(0, 1), (3 * 3600, 2), (6 * 3600, 3), (6 * 3600 + 1, 4)])
